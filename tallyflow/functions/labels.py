@@ -83,7 +83,7 @@ def parse_date_label(text: Column | str) -> Column:
     yy = F.regexp_extract(t, DATE_PATTERN, 3).cast("int")
     year = F.when(yy <= CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def parse_time_label(text: Column | str) -> Column:
