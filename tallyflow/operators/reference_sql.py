@@ -335,3 +335,8 @@ SELECT channel_id, count(*) AS rows, CAST(sum(intensity) AS BIGINT) AS intensity
 FROM readings WHERE NOT regexp_matches(channel_id, '(?s)^(.*)-([12])$')
 GROUP BY channel_id
 """
+
+READINGS_FOR_MONTH = r"""
+SELECT channel_id, date_text, slot, category, intensity, epoch_s FROM readings
+WHERE strftime(make_timestamp(epoch_s * 1000000), '%Y-%m') = '2015-10'
+"""

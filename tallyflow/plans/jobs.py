@@ -306,3 +306,15 @@ def save_named_result(spark: SparkSession, tables: str, name: str = presets.RESU
     save_result(spark, result, name, "overwrite")
     save_result(spark, result, name, "append")
     return read_result(spark.newSession(), name)
+
+
+def ingest_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the folder's manifest archives, as unpacked member lines, into the store.
+
+    Returns the per-archive report; the stored tables are replaced only when
+    no archive is missing.
+    """
+    from tallyflow.plans.ingest import ingest_lines
+    from tallyflow.session import store_root
+
+    return ingest_lines(source_list(spark, tables), csv_lines(spark, tables), store_root(spark))

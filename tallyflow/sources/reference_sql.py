@@ -5,17 +5,17 @@ and states what the parser of the same name returns.
 """
 
 
-def _members(suffix: str) -> str:
+def _members(suffix: str, prefix: str = "") -> str:
     return f"""
-chosen AS (
+{prefix}chosen AS (
     SELECT line_id, archive, member, line_no, line, regexp_replace(line, '\\r$', '') AS text
     FROM csv_lines WHERE suffix(member, '{suffix}.csv')
 ),
-headers AS (SELECT archive, member, text AS header_text FROM chosen WHERE line_no = 1),
-data AS (
+{prefix}headers AS (SELECT archive, member, text AS header_text FROM {prefix}chosen WHERE line_no = 1),
+{prefix}data AS (
     SELECT c.line_id, c.archive, c.member, c.line_no, c.line,
            string_split(c.text, ';') AS fields, string_split(h.header_text, ';') AS header
-    FROM chosen c LEFT JOIN headers h ON c.archive = h.archive AND c.member = h.member
+    FROM {prefix}chosen c LEFT JOIN {prefix}headers h ON c.archive = h.archive AND c.member = h.member
     WHERE c.text <> '' AND (h.header_text IS NULL OR c.text <> h.header_text)
 )"""
 
@@ -109,3 +109,31 @@ SELECT fields[1] AS record_code, {_named('MeetpuntRichtingCode')} AS channel_id,
        fields[22] AS owner, fields[29] AS remark
 FROM data WHERE len(fields) >= 29
 """
+
+INGEST_ARCHIVES = f"""
+WITH {_PARSED_COUNTS},
+{_members('_Locatie', 'site_')},
+uris AS (
+    SELECT DISTINCT regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS archive FROM source_list
+),
+listed AS (SELECT archive FROM uris WHERE archive <> ''),
+present AS (SELECT DISTINCT archive FROM csv_lines),
+count_lines AS (
+    SELECT archive, count(*) FILTER (WHERE reason IS NULL) AS ok, count(*) FILTER (WHERE reason IS NOT NULL) AS bad
+    FROM parsed GROUP BY archive
+),
+site_lines AS (
+    SELECT archive, count(*) FILTER (WHERE len(fields) >= 13) AS ok, count(*) FILTER (WHERE len(fields) < 13) AS bad
+    FROM site_data GROUP BY archive
+)
+SELECT l.archive, CASE WHEN p.archive IS NULL THEN 'missing' ELSE 'loaded' END AS status,
+       coalesce(c.ok, 0) AS count_rows, coalesce(s.ok, 0) AS site_records,
+       coalesce(c.bad, 0) + coalesce(s.bad, 0) AS rejected_rows
+FROM listed l LEFT JOIN present p ON l.archive = p.archive
+LEFT JOIN count_lines c ON l.archive = c.archive
+LEFT JOIN site_lines s ON l.archive = s.archive
+"""
+
+UNPACKED_LINES = r"""
+SELECT regexp_extract(archive, '([^/]+)$', 1) AS archive, member, line_no, line FROM csv_lines
+"""
