@@ -46,19 +46,31 @@ def event_date(epoch_s: Column | str) -> Column:
     return F.date_from_unix_date(day_number(epoch_s))
 
 
+def two_digits(n: Column) -> Column:
+    """A number 0-99 as two digits."""
+    return F.lpad(n.cast("string"), 2, "0")
+
+
+def date_text_of(day: Column, month: Column, yy: Column) -> Column:
+    """``dd-mm-yy`` from day, month and two-digit year numbers."""
+    return F.concat_ws("-", two_digits(day), two_digits(month), two_digits(yy))
+
+
+def slot_text_of(hour: Column, minute: Column) -> Column:
+    """``HH:MM`` from hour and minute numbers."""
+    return F.concat_ws(":", two_digits(hour), two_digits(minute))
+
+
 def date_label(epoch_s: Column | str) -> Column:
     """``dd-mm-yy`` label of an epoch."""
     d = event_date(epoch_s)
-    return F.format_string(
-        "%02d-%02d-%02d", F.dayofmonth(d), F.month(d), F.pmod(F.year(d), F.lit(100))
-    )
+    return date_text_of(F.dayofmonth(d), F.month(d), F.pmod(F.year(d), F.lit(100)))
 
 
 def slot_label(epoch_s: Column | str) -> Column:
     """``HH:MM`` time-of-day label of an epoch."""
     second_of_day = F.pmod(_col(epoch_s), F.lit(SECONDS_PER_DAY))
-    return F.format_string(
-        "%02d:%02d",
+    return slot_text_of(
         (second_of_day / 3600).cast("int"),
         (F.pmod(second_of_day, F.lit(3600)) / 60).cast("int"),
     )
@@ -74,16 +86,26 @@ def with_labels(df, epoch_col: str = "epoch_s"):
     return df.withColumns({"date_text": date_label(epoch_col), "slot": slot_label(epoch_col)})
 
 
+def full_year(yy: Column) -> Column:
+    """Two-digit years 00-68 are 20xx, 69-99 are 19xx."""
+    return F.when(yy <= CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
+
+
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of year, month and day numbers, or null when they name no real date."""
+    month_ok = month.between(1, 12)
+    first = F.when(month_ok, F.make_date(year, month, F.lit(1)))
+    day_ok = month_ok & day.between(1, 31) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(day_ok, F.make_date(year, month, day))
+
+
 def parse_date_label(text: Column | str) -> Column:
     """Date of a ``d-m-yy`` label, or null when it is not a real calendar date."""
     t = _col(text)
     ok = t.rlike(DATE_PATTERN)
-    day = F.regexp_extract(t, DATE_PATTERN, 1).cast("int")
-    month = F.regexp_extract(t, DATE_PATTERN, 2).cast("int")
-    yy = F.regexp_extract(t, DATE_PATTERN, 3).cast("int")
-    year = F.when(yy <= CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    parts = F.split(t, "-")
+    day, month, yy = (F.get(parts, i).try_cast("int") for i in range(3))
+    return F.when(ok, calendar_date(full_year(yy), month, day))
 
 
 def parse_time_label(text: Column | str) -> Column:

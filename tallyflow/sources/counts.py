@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from tallyflow import presets, schemas
 from tallyflow.functions.labels import (
-    date_label, event_epoch, is_integer_text, parse_date_label, parse_time_label, slot_label,
-)
-from tallyflow.sources.delimited import (
-    field_at, field_named, select_members, split_fields, with_member_header,
+    CENTURY_PIVOT, DATE_PATTERN, SECONDS_PER_DAY, TIME_PATTERN, date_text_of, is_integer_text,
+    slot_text_of,
 )
+from tallyflow.sources.delimited import member_headers, select_members, with_member_header
 from tallyflow.session import DEFAULT_BROADCAST_ROWS
 
 MIN_COUNT_FIELDS = 5
@@ -34,29 +33,78 @@ class BadLinesError(ValueError):
     """Raised when a load meets lines it cannot parse and no rejects table was requested."""
 
 
+COUNT_HEADERS = {
+    "_channel_pos": presets.COUNT_HEADER_CHANNEL,
+    "_date_pos": presets.COUNT_HEADER_DATE,
+    "_time_pos": presets.COUNT_HEADER_TIME,
+    "_category_pos": presets.COUNT_HEADER_CATEGORY,
+}
+
+
+def count_header_positions(headers: DataFrame) -> DataFrame:
+    """Per member, the 1-based position of each count column in its own header (0 when absent).
+
+    Runs on the small header table, so each line only indexes its fields.
+    """
+    names = F.split(F.col("header_text"), ";", -1)
+    return headers.withColumns(
+        {col: F.array_position(names, F.lit(name)).cast("int") for col, name in COUNT_HEADERS.items()}
+    )
+
+
+def _field(position: str):
+    fields, pos = F.col("fields"), F.col(position)
+    return F.when((pos > 0) & (pos <= F.size(fields)), F.try_element_at(fields, pos))
+
+
 def parse_count_fields(data: DataFrame) -> DataFrame:
-    """Typed columns and a ``reason`` (null for good lines) for data lines with fields and header.
+    """Typed columns and a ``reason`` (null for good lines) for count data lines.
 
-    ``data`` needs the columns ``fields`` and ``header`` (arrays of text).
+    ``data`` needs ``fields`` (the line's fields) and the position columns of
+    :func:`count_header_positions`. The date is validated by Spark's own
+    calendar with a fixed pattern; two-digit years 69-99 are then moved back
+    a century, which never changes whether a day exists.
     """
-    fields, header = F.col("fields"), F.col("header")
-    count_text = field_at(fields, presets.COUNT_INTENSITY_FIELD - 1)
-    date_text = field_named(fields, header, presets.COUNT_HEADER_DATE)
-    time_text = field_named(fields, header, presets.COUNT_HEADER_TIME)
-    epoch = event_epoch(date_text, time_text)
+    fields = F.col("fields")
+    bound = data.withColumns(
+        {
+            "_count_text": F.when(F.size(fields) >= presets.COUNT_INTENSITY_FIELD,
+                                  F.try_element_at(fields, F.lit(presets.COUNT_INTENSITY_FIELD))),
+            "_date_text": _field("_date_pos"),
+            "_time_text": _field("_time_pos"),
+            "channel_id": _field("_channel_pos"),
+            "category": _field("_category_pos"),
+        }
+    )
+    date_text, time_text = F.col("_date_text"), F.col("_time_text")
+    parsed_date = F.when(date_text.rlike(DATE_PATTERN), F.try_to_date(date_text, "d-M-yy"))
+    yy = F.substring(date_text, -2, 2).try_cast("int")
+    time_parts = F.split(time_text, ":")
+    hour, minute = F.get(time_parts, 0).try_cast("int"), F.get(time_parts, 1).try_cast("int")
+    typed = bound.withColumns(
+        {
+            "_date": F.when(yy > CENTURY_PIVOT, F.add_months(parsed_date, -1200)).otherwise(parsed_date),
+            "_time_valid": F.coalesce(time_text.rlike(TIME_PATTERN), F.lit(False)) & (hour <= 23) & (minute <= 59),
+            "_hour": hour,
+            "_minute": minute,
+            "_count_ok": is_integer_text("_count_text", "long"),
+        }
+    )
     reason = (
         F.when(F.size(fields) < MIN_COUNT_FIELDS, F.lit("short_row"))
-        .when(~is_integer_text(count_text, "long"), F.lit("bad_count"))
-        .when(F.coalesce(parse_date_label(date_text).isNull(), F.lit(True)), F.lit("bad_date"))
-        .when(F.coalesce(parse_time_label(time_text).isNull(), F.lit(True)), F.lit("bad_time"))
+        .when(~F.col("_count_ok"), F.lit("bad_count"))
+        .when(F.col("_date").isNull(), F.lit("bad_date"))
+        .when(~F.coalesce(F.col("_time_valid"), F.lit(False)), F.lit("bad_time"))
     )
-    return data.withColumns(
+    day = F.col("_date")
+    return typed.withColumns(
         {
             "reason": reason,
-            "channel_id": field_named(fields, header, presets.COUNT_HEADER_CHANNEL),
-            "category": field_named(fields, header, presets.COUNT_HEADER_CATEGORY),
-            "intensity": count_text.try_cast("long"),
-            "epoch_s": epoch,
+            "intensity": F.col("_count_text").try_cast("long"),
+            "epoch_s": F.unix_date(day).cast("long") * SECONDS_PER_DAY
+            + (F.col("_hour") * 3600 + F.col("_minute") * 60).cast("long"),
+            "date_text": date_text_of(F.dayofmonth(day), F.month(day), F.pmod(F.year(day), F.lit(100))),
+            "slot": slot_text_of(F.col("_hour"), F.col("_minute")),
         }
     )
 
@@ -66,29 +114,20 @@ def parse_count_lines(lines: DataFrame, headers: DataFrame | None = None,
     """Data lines of count members, each with its parse result and reason.
 
     Header and empty lines are left out; they are never rejected.
+    ``headers`` (archive, member, header_text) defaults to line 1 of each
+    member in ``lines``; a stream passes the headers it has seen so far.
     """
     chosen = select_members(lines, presets.COUNT_SUFFIX)
-    marked = with_member_header(chosen, headers, broadcast_rows).filter("is_data")
-    with_fields = marked.withColumns(
-        {
-            "fields": split_fields("line"),
-            "header": F.split(F.col("header_text"), ";", -1),
-        }
-    )
-    return parse_count_fields(with_fields)
+    if headers is None:
+        headers = member_headers(chosen)
+    marked = with_member_header(chosen, count_header_positions(headers), broadcast_rows).filter("is_data")
+    return parse_count_fields(marked.withColumn("fields", F.split("text", ";", -1)))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
     """Count rows of the lines that parse, with canonical labels."""
     good = parsed.filter(F.col("reason").isNull())
-    return good.select(
-        "channel_id",
-        date_label("epoch_s").alias("date_text"),
-        slot_label("epoch_s").alias("slot"),
-        "category",
-        "intensity",
-        "epoch_s",
-    )
+    return good.select(*schemas.COUNTS.fieldNames())
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

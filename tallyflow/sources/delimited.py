@@ -50,16 +50,16 @@ def with_member_header(
 ) -> DataFrame:
     """Lines with their member's header text and a ``is_data`` flag.
 
-    A line is not data when, one trailing CR removed, it equals its member's
-    header (wherever it occurs) or is empty. ``headers`` defaults to line 1 of
+    A line is not data when, one trailing CR removed (column ``text``), it
+    equals its member's header (wherever it occurs) or is empty. ``headers`` defaults to line 1 of
     each member in ``lines``; a stream passes the headers it has seen so far.
     """
     if headers is None:
         headers = member_headers(lines)
     joined = lines.join(broadcast_if_small(headers, broadcast_rows), ["archive", "member"], "left")
-    text = strip_one_cr("line")
-    is_header = F.coalesce(text == F.col("header_text"), F.lit(False))
-    return joined.withColumn("is_data", ~is_header & (text != F.lit("")))
+    with_text = joined.withColumn("text", strip_one_cr("line"))
+    is_header = F.coalesce(F.col("text") == F.col("header_text"), F.lit(False))
+    return with_text.withColumn("is_data", ~is_header & (F.col("text") != F.lit("")))
 
 
 def drop_header_lines(
@@ -73,7 +73,7 @@ def drop_header_lines(
     marked = with_member_header(chosen, broadcast_rows=broadcast_rows)
     return marked.filter("is_data").select(
         "line_id", "archive", "member", "line_no",
-        split_fields("line").alias("fields"),
+        F.split("text", SEPARATOR, -1).alias("fields"),
         F.split(F.col("header_text"), SEPARATOR, -1).alias("header"),
     )
 

@@ -42,6 +42,9 @@ BAD = [
     "1150-1;31-06-15;08:00;bike;1",
     "1150-1;30-06-15;24:00;bike;1",
     "1150-1;30-06-15;08:00;bike;99999999999999999999",
+    "1150-1;30-06-15;0800;bike;1",
+    "1150-1;30-06-2015;08:00;bike;1",
+    "1150-1;29-02-15;08:00;bike;1",
 ]
 
 
@@ -66,7 +69,7 @@ def test_bad_lines_get_the_first_reason(spark):
     rejects = quarantine_bad_count_lines(lines_df(spark, {"b_T.csv": BAD}))
     got = sorted((r.line_no, r.reason) for r in rejects.collect())
     assert got == [(2, "short_row"), (3, "bad_count"), (4, "bad_count"), (5, "bad_date"),
-                   (6, "bad_time"), (7, "bad_count")]
+                   (6, "bad_time"), (7, "bad_count"), (8, "bad_time"), (9, "bad_date"), (10, "bad_date")]
 
 
 def test_load_fails_on_bad_lines_unless_rejects_are_kept(spark):
