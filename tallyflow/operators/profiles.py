@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow import presets
+from tallyflow.functions.labels import event_date
 
 # Largest number of sites the slot-by-site matrix spreads into columns.
 MAX_MATRIX_SITES = 10_000
@@ -44,7 +45,8 @@ def order_profile(profile: DataFrame, clock_order: bool = False) -> DataFrame:
 def site_profile(flow: DataFrame, site: str = presets.DEFAULT_SITE, clock_order: bool = False) -> DataFrame:
     """The average day at one site, slots in last-observed order.
 
-    The site filter runs before the aggregate and reaches the scan.
+    The site filter runs before the aggregate: it narrows the broadcast
+    dimension, so only the chosen site's channels survive the join.
 
     Columns: slot, mean_net, mean_in, neg_mean_out, last_epoch_s.
     """
@@ -128,3 +130,36 @@ def slot_net_flow_quantiles(flow: DataFrame, accuracy: int = 10_000) -> DataFram
         F.col("_q")[0].cast("long").alias("p50"),
         F.col("_q")[1].cast("long").alias("p90"),
     )
+
+
+def weekday_profile(network: DataFrame) -> DataFrame:
+    """The network's average day, separately for weekdays and weekends.
+
+    ``network`` has one row per interval (as :func:`balance.network_totals`
+    gives). Saturdays and Sundays of the interval's date are the weekend.
+
+    Columns: day_type ('weekday' or 'weekend'), slot, mean_net, mean_volume, days.
+    """
+    weekday = F.dayofweek(event_date("epoch_s"))
+    day_type = F.when(weekday.isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
+    return network.groupBy(day_type.alias("day_type"), "slot").agg(
+        F.avg("net_flow").alias("mean_net"),
+        F.avg("volume").alias("mean_volume"),
+        F.count(F.lit(1)).alias("days"),
+    )
+
+
+def site_busiest_slot(flow: DataFrame) -> DataFrame:
+    """Each site's time-of-day slot with the highest mean volume; the earliest slot on ties.
+
+    Columns: site_id, slot, mean_volume, intervals.
+    """
+    means = flow.groupBy("site_id", "slot").agg(
+        F.avg("volume").alias("mean_volume"), F.count(F.lit(1)).alias("intervals")
+    )
+    w = Window.partitionBy("site_id").orderBy(F.col("mean_volume").desc(), F.col("slot").asc())
+    return (
+        means.withColumn("_n", F.row_number().over(w))
+        .filter(F.col("_n") == 1)
+        .select("site_id", "slot", "mean_volume", "intervals")
+    )

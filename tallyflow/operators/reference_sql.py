@@ -340,3 +340,19 @@ READINGS_FOR_MONTH = r"""
 SELECT channel_id, date_text, slot, category, intensity, epoch_s FROM readings
 WHERE strftime(make_timestamp(epoch_s * 1000000), '%Y-%m') = '2015-10'
 """
+
+WEEKDAY_PROFILE = f"""
+WITH {_NETWORK}
+SELECT CASE WHEN dayofweek(CAST(make_timestamp(epoch_s * 1000000) AS DATE)) IN (0, 6)
+            THEN 'weekend' ELSE 'weekday' END AS day_type,
+       slot, avg(net_flow) AS mean_net, avg(volume) AS mean_volume, count(*) AS days
+FROM network GROUP BY ALL
+"""
+
+SITE_BUSIEST_SLOT = f"""
+WITH {_FLOW},
+means AS (SELECT site_id, slot, avg(volume) AS mean_volume, count(*) AS intervals FROM flow GROUP BY site_id, slot)
+SELECT site_id, slot, mean_volume, intervals FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY mean_volume DESC, slot) AS n FROM means
+) WHERE n = 1
+"""

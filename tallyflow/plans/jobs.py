@@ -3,12 +3,13 @@
 Every job takes the session and the folder holding the input tables
 (``readings``, ``site_rows``, ``csv_lines`` and ``source_list``, each stored
 as ``<name>.parquet``) and returns a DataFrame. Jobs whose result has a stored
-name save it under that name and return the stored rows; the store folder is
-described in :mod:`tallyflow.session`.
+name save it under that name and return the saved rows, persisted; the store
+folder is described in :mod:`tallyflow.session`.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow import presets, schemas
@@ -17,7 +18,7 @@ from tallyflow.operators import (
 )
 from tallyflow.sources import counts as count_lines
 from tallyflow.sources import delimited, sites as site_lines
-from tallyflow.sources.store import read_input, save_and_read, save_result, read_result
+from tallyflow.sources.store import read_input, save_and_keep, save_result, read_result
 
 
 # Inputs ---------------------------------------------------------------------
@@ -60,19 +61,19 @@ def network_of(spark: SparkSession, tables: str) -> DataFrame:
 
 def site_flow(spark: SparkSession, tables: str) -> DataFrame:
     """Inflow, outflow, net flow and volume per site and interval, saved as ``flow``."""
-    return save_and_read(spark, flow_of(spark, tables), presets.RESULT_FLOW)
+    return save_and_keep(spark, flow_of(spark, tables), presets.RESULT_FLOW)
 
 
 def overall_balance(spark: SparkSession, tables: str) -> DataFrame:
     """The network's running balance over all time, saved as ``overallbudget``."""
     result = balance.overall_balance(network_of(spark, tables))
-    return save_and_read(spark, result, presets.RESULT_OVERALL_BALANCE)
+    return save_and_keep(spark, result, presets.RESULT_OVERALL_BALANCE)
 
 
 def daily_balance(spark: SparkSession, tables: str) -> DataFrame:
     """The network's running balance restarting each day, saved as ``budget``."""
     result = balance.daily_balance(network_of(spark, tables))
-    return save_and_read(spark, result, presets.RESULT_DAILY_BALANCE)
+    return save_and_keep(spark, result, presets.RESULT_DAILY_BALANCE)
 
 
 def daily_balance_extremes(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,6 +104,16 @@ def flow_distribution(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def weekday_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """The network's average day on weekdays and on weekends."""
+    return profiles.weekday_profile(network_of(spark, tables))
+
+
+def site_busiest_slot(spark: SparkSession, tables: str) -> DataFrame:
+    """Each site's busiest time-of-day slot by mean volume."""
+    return profiles.site_busiest_slot(flow_of(spark, tables))
+
+
 def slot_site_flow(spark: SparkSession, tables: str) -> DataFrame:
     """Mean net flow per slot and site, long form."""
     return profiles.slot_site_flow(flow_of(spark, tables))
@@ -148,7 +159,7 @@ def interval_totals(spark: SparkSession, tables: str) -> DataFrame:
 def peak_intensity(spark: SparkSession, tables: str) -> DataFrame:
     """Each channel's busiest intervals, saved as ``maximum``."""
     result = peaks.peak_intensity(readings(spark, tables))
-    return save_and_read(spark, result, presets.RESULT_PEAKS)
+    return save_and_keep(spark, result, presets.RESULT_PEAKS)
 
 
 def monthly_peak_intensity(spark: SparkSession, tables: str) -> DataFrame:
@@ -171,7 +182,7 @@ def peak_markers(spark: SparkSession, tables: str) -> DataFrame:
 def rush_averages(spark: SparkSession, tables: str) -> DataFrame:
     """Four rush means per site, saved as ``point_rush``."""
     result = rush.rush_averages(readings(spark, tables))
-    return save_and_read(spark, result, presets.RESULT_RUSH)
+    return save_and_keep(spark, result, presets.RESULT_RUSH)
 
 
 def rush_averages_by_month(spark: SparkSession, tables: str) -> DataFrame:
@@ -192,13 +203,14 @@ def rush_markers(spark: SparkSession, tables: str) -> DataFrame:
 # Dimension ------------------------------------------------------------------
 
 def build_sites(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean site dimension, written to the store and read back."""
-    from tallyflow.sources.store import read_sites, write_sites
+    """The clean site dimension, written to the store replacing the old one."""
+    from tallyflow.sources.store import write_sites
     from tallyflow.session import store_root
 
     root = store_root(spark)
-    write_sites(dimension_of(spark, tables), root)
-    return read_sites(spark, root)
+    sites = dimension_of(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    write_sites(sites, root)
+    return sites
 
 
 def list_sites(spark: SparkSession, tables: str) -> DataFrame:
@@ -276,7 +288,14 @@ def load_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_bad_count_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return count_lines.quarantine_bad_count_lines(csv_lines(spark, tables))
+    """The rejects of a count load, written beside the stored counts table."""
+    from tallyflow.sources.store import write_rejects
+    from tallyflow.session import store_root
+
+    root = store_root(spark)
+    rejects = count_lines.quarantine_bad_count_lines(csv_lines(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
+    write_rejects(rejects, root)
+    return rejects
 
 
 def load_raw_sites(spark: SparkSession, tables: str) -> DataFrame:
@@ -302,10 +321,12 @@ def store_base_tables(spark: SparkSession, tables: str) -> DataFrame:
 def save_named_result(spark: SparkSession, tables: str, name: str = presets.RESULT_PEAKS) -> DataFrame:
     """Save the peaks under ``name`` twice, replacing then appending, and read them back
     from a new session."""
+    from tallyflow.sources.store import result_path
+
     result = peaks.peak_intensity(readings(spark, tables))
     save_result(spark, result, name, "overwrite")
     save_result(spark, result, name, "append")
-    return read_result(spark.newSession(), name)
+    return read_result(spark.newSession(), name, result_path(spark, name))
 
 
 def ingest_archives(spark: SparkSession, tables: str) -> DataFrame:

@@ -34,20 +34,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from the session: the context's checkpoint directory if one was set,
-    else the ``spark.checkpoint.dir`` setting. A job that needs it fails with a
-    clear message when neither is there, rather than falling back to a folder
-    local to one machine.
+    else the ``spark.checkpoint.dir`` setting. Only when neither is set does
+    the library name its own, inside the store folder, which lives in the
+    warehouse and so in storage every executor reaches.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        if not directory:
+            directory = store_root(spark) + "/_checkpoints"
+            log.warning("spark.checkpoint.dir is not set; checkpointing under %s", directory)
+        sc.setCheckpointDir(directory)
+        directory = sc.getCheckpointDir()
     return directory.rstrip("/")
 
 

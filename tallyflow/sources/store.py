@@ -7,6 +7,7 @@ replace the table they are given; named results take any save mode.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,6 +82,11 @@ def read_sites(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.SITES).parquet(sites_path(root))
 
 
+def read_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Scan the rejects table with its declared schema."""
+    return spark.read.schema(schemas.REJECTS).parquet(rejects_path(root))
+
+
 def read_counts_month(spark: SparkSession, root: str, month: str) -> DataFrame:
     """Rows of one calendar month ``yyyy-mm``; only that month's folder is scanned."""
     schema = T.StructType(schemas.COUNTS.fields + [T.StructField(MONTH_COLUMN, T.StringType())])
@@ -115,12 +121,18 @@ def save_result(spark: SparkSession, data, name: str, mode: str = "overwrite") -
     data.write.mode(mode).parquet(result_path(spark, name))
 
 
-def read_result(spark: SparkSession, name: str) -> DataFrame:
-    """Scan the result saved under ``name``."""
-    return spark.read.parquet(result_path(spark, name))
+def read_result(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
+    """Scan the result saved under ``name`` (at ``path`` when given, as another session saw it)."""
+    return spark.read.parquet(path or result_path(spark, name))
 
 
-def save_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replace the result ``name`` with ``df`` and return the stored rows."""
-    save_result(spark, df, name, "overwrite")
-    return read_result(spark, name)
+def save_and_keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Replace the result ``name`` with ``df`` and return the saved rows.
+
+    The rows are persisted before they are written, so the result is computed
+    once, and the returned DataFrame stays valid even if the name is written
+    again later. Unpersist it when done.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    save_result(spark, kept, name, "overwrite")
+    return kept

@@ -18,6 +18,8 @@ CASES = {
     "all_site_profiles": (jobs.all_site_profiles, op_sql.ALL_SITE_PROFILES),
     "network_profile": (jobs.network_profile, op_sql.NETWORK_PROFILE),
     "slot_site_flow": (jobs.slot_site_flow, op_sql.SLOT_SITE_FLOW),
+    "weekday_profile": (jobs.weekday_profile, op_sql.WEEKDAY_PROFILE),
+    "site_busiest_slot": (jobs.site_busiest_slot, op_sql.SITE_BUSIEST_SLOT),
     "list_slots": (jobs.list_slots, op_sql.LIST_SLOTS),
     "one_sided_intervals": (jobs.one_sided_intervals, op_sql.ONE_SIDED_INTERVALS),
     "daily_site_volume": (jobs.daily_site_volume, op_sql.DAILY_SITE_VOLUME),
