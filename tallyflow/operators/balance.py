@@ -9,6 +9,7 @@ offsets are a small broadcast.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,10 +51,13 @@ def overall_balance(network: DataFrame) -> DataFrame:
 
     Columns as ``BALANCE_COLUMNS``.
     """
+    # The network table has one row per interval and feeds both the windowed
+    # rows and the day offsets; persisting it keeps the site flow below it
+    # from being computed twice.
+    network = network.persist(StorageLevel.MEMORY_AND_DISK)
     within = _within_day(network)
-    days = network.groupBy(day_number("epoch_s").alias("_day")).agg(
-        F.sum("net_flow").alias("_day_net")
-    )
+    # Each day's total is its last running value.
+    days = within.groupBy("_day").agg(F.max_by("_day_balance", "epoch_s").alias("_day_net"))
     offsets = days.withColumn(
         "_offset",
         F.coalesce(

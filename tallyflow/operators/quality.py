@@ -90,7 +90,11 @@ def reading_fault_report(counts: DataFrame) -> DataFrame:
 
     Columns: channel_id, rows, negative_rows, zero_rows, extra_copies, intervals, max_intensity.
     """
-    distinct_rows = counts.groupBy(*COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # The labels always agree with the epoch, so rows equal in all six columns
+    # are the rows equal in these four; the shuffle key stays small.
+    distinct_rows = counts.groupBy("channel_id", "epoch_s", "category", "intensity").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     per_interval = distinct_rows.groupBy("channel_id", "epoch_s").agg(
         F.sum("_copies").alias("_rows"),
         F.sum(F.when(F.col("intensity") < 0, F.col("_copies")).otherwise(0)).alias("_negative"),
