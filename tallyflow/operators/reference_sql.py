@@ -356,3 +356,15 @@ SELECT site_id, slot, mean_volume, intervals FROM (
     SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY mean_volume DESC, slot) AS n FROM means
 ) WHERE n = 1
 """
+
+# The counts table read back from storage: exactly the stored rows.
+STORED_COUNTS = r"""
+SELECT channel_id, date_text, slot, category, intensity, epoch_s FROM readings
+"""
+
+# The peaks saved once with overwrite and once with append: every row twice.
+SAVED_PEAKS_TWICE = f"""
+SELECT * FROM ({PEAK_INTENSITY})
+UNION ALL
+SELECT * FROM ({PEAK_INTENSITY})
+"""

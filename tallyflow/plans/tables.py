@@ -80,7 +80,7 @@ def merge_into(
     updates = reliable_checkpoint(updates)
     if replaced is None:
         replaced = updates.select(*replace_cols, partition_col)
-    replaced = reliable_checkpoint(replaced.distinct())
+    replaced = replaced.distinct()
     touched = [r[0] for r in replaced.select(partition_col).distinct().collect()]
     if not touched:
         return
