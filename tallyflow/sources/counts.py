@@ -23,7 +23,7 @@ from tallyflow.functions.labels import (
     CENTURY_PIVOT, DATE_PATTERN, SECONDS_PER_DAY, TIME_PATTERN, date_text_of, is_integer_text,
     slot_text_of,
 )
-from tallyflow.sources.delimited import member_headers, select_members, with_member_header
+from tallyflow.sources.delimited import member_headers, select_members, spread_lines, with_member_header
 from tallyflow.session import DEFAULT_BROADCAST_ROWS
 
 MIN_COUNT_FIELDS = 5
@@ -120,8 +120,26 @@ def parse_count_lines(lines: DataFrame, headers: DataFrame | None = None,
     chosen = select_members(lines, presets.COUNT_SUFFIX)
     if headers is None:
         headers = member_headers(chosen)
-    marked = with_member_header(chosen, count_header_positions(headers), broadcast_rows).filter("is_data")
-    return parse_count_fields(marked.withColumn("fields", F.split("text", ";", -1)))
+    marked = with_member_header(spread_lines(chosen), count_header_positions(headers), broadcast_rows)
+    marked = marked.filter("is_data")
+    parsed = parse_count_fields(marked.withColumn("fields", F.split("text", ";", -1)))
+    return evaluated_once(parsed, PARSED_COLUMNS)
+
+
+# What a parsed line carries: the rejects columns and the typed count columns.
+PARSED_COLUMNS = tuple(dict.fromkeys(schemas.REJECTS.fieldNames() + schemas.COUNTS.fieldNames()))
+
+
+def evaluated_once(df: DataFrame, columns) -> DataFrame:
+    """``df`` reduced to ``columns``, each computed once per row.
+
+    The optimizer moves a filter on a computed column below the projection
+    that computes it, copying the column's whole expression into the filter;
+    filtering on ``reason`` would split and parse each line twice over.
+    Columns emitted by a generator stay above it, so the one-row ``inline``
+    keeps the parse in one place.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
