@@ -8,7 +8,7 @@ replaces a self-join of inbound to outbound rows and reads the counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.keys import usable_direction
@@ -123,6 +123,39 @@ def daily_site_volume(flow: DataFrame) -> DataFrame:
     )
 
 
+def _inbound_share(inflow, volume):
+    """Inflow over volume, or null when the volume is not positive."""
+    return F.when(volume > 0, inflow / volume)
+
+
+def site_direction_imbalance(daily: DataFrame, max_deviation: float = 0.2) -> DataFrame:
+    """Per site and day, the share of volume that is inbound against the site's usual share.
+
+    ``daily`` is :func:`daily_site_volume`. The usual share is the site's
+    inflow over its volume across all its days; a day is ``unusual`` when its
+    own share is more than ``max_deviation`` away from it (0.2 is twenty
+    percentage points). Days with no positive volume have no share and are
+    never unusual. The site's totals come from a window over its days, one row
+    per day, so the daily table is not joined back to itself.
+
+    Columns: site_id, date_text, inflow, outflow, volume, inbound_share,
+    usual_share, deviation, unusual.
+    """
+    site = Window.partitionBy("site_id")
+    shares = daily.select(
+        "site_id", "date_text", "inflow", "outflow", "volume",
+        _inbound_share(F.col("inflow"), F.col("volume")).alias("inbound_share"),
+        _inbound_share(F.sum("inflow").over(site), F.sum("volume").over(site)).alias("usual_share"),
+    )
+    deviation = F.col("inbound_share") - F.col("usual_share")
+    return shares.withColumns(
+        {
+            "deviation": deviation,
+            "unusual": F.coalesce(F.abs(deviation) > F.lit(max_deviation), F.lit(False)),
+        }
+    )
+
+
 def busiest_sites_by_volume(flow: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sites with the largest total volume. Columns: site_id, volume, position."""
     totals = flow.groupBy("site_id").agg(F.sum("volume").alias("volume"))

@@ -8,12 +8,12 @@ collapsed on the task that read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow import presets, schemas
 from tallyflow.functions.keys import is_well_formed_key
-from tallyflow.functions.labels import date_label, day_number, event_date
+from tallyflow.functions.labels import SECONDS_PER_DAY, date_label, day_number, event_date, slot_label
 from tallyflow.functions.ranking import top_k
 
 COUNT_COLUMNS = tuple(schemas.COUNTS.fieldNames())
@@ -121,3 +121,58 @@ def channel_key_anomalies(counts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum("intensity").alias("intensity_sum")
     )
     return per_channel.filter(~is_well_formed_key("channel_id"))
+
+
+def channel_gap_report(counts: DataFrame, slots_per_day: int = presets.SLOTS_PER_DAY) -> DataFrame:
+    """Runs of consecutive missing intervals per channel, between its first and last reported one.
+
+    Tells a dead counter (a run of days) from a quiet night (no rows at all is
+    never reported as zero). Each channel's day is reduced to the sorted set
+    of its reported slots, at most ``slots_per_day`` numbers however many rows
+    were delivered, with a partial aggregate before the shuffle. Gaps inside a
+    day come from neighbouring slots of that set; gaps that cross midnight
+    from a window over the channel's days, one row per day with data, so no
+    task ever holds more than a channel's calendar.
+
+    Columns: channel_id, start_epoch_s, end_epoch_s, missing_intervals,
+    start_date_text, start_slot.
+    """
+    interval_s = SECONDS_PER_DAY // slots_per_day
+    slot = (F.pmod(F.col("epoch_s"), F.lit(SECONDS_PER_DAY)) / F.lit(interval_s)).cast("int")
+    days = counts.groupBy("channel_id", day_number("epoch_s").alias("_day")).agg(
+        F.array_sort(F.collect_set(slot)).alias("_slots")
+    )
+    slots, n = F.col("_slots"), F.size("_slots")
+    base = F.col("_day").cast("long") * slots_per_day
+    # Neighbouring reported slots of one day more than one apart.
+    steps = F.zip_with(
+        F.slice(slots, 1, n - 1), F.slice(slots, 2, n - 1),
+        lambda a, b: F.struct(a.alias("a"), b.alias("b")),
+    )
+    within = (
+        days.select("channel_id", base.alias("_base"),
+                    F.explode(F.filter(steps, lambda p: p["b"] - p["a"] > 1)).alias("_p"))
+        .select("channel_id",
+                (F.col("_base") + F.col("_p.a") + 1).alias("_first"),
+                (F.col("_base") + F.col("_p.b") - 1).alias("_last"))
+    )
+    # From a day's last reported slot to the first one of the channel's next day with data.
+    by_day = Window.partitionBy("channel_id").orderBy("_day")
+    edges = days.select(
+        "channel_id",
+        (base + F.element_at(slots, -1)).alias("_end"),
+        F.lead(base + F.element_at(slots, 1)).over(by_day).alias("_next"),
+    )
+    across = edges.filter(F.col("_next") - F.col("_end") > 1).select(
+        "channel_id", (F.col("_end") + 1).alias("_first"), (F.col("_next") - 1).alias("_last")
+    )
+    runs = within.unionByName(across)
+    start = F.col("_first") * interval_s
+    return runs.select(
+        "channel_id",
+        start.alias("start_epoch_s"),
+        (F.col("_last") * interval_s).alias("end_epoch_s"),
+        (F.col("_last") - F.col("_first") + 1).alias("missing_intervals"),
+        date_label(start).alias("start_date_text"),
+        slot_label(start).alias("start_slot"),
+    )

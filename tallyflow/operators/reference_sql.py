@@ -368,3 +368,37 @@ SELECT * FROM ({PEAK_INTENSITY})
 UNION ALL
 SELECT * FROM ({PEAK_INTENSITY})
 """
+
+# Runs of missing quarter hours between neighbouring reported intervals of a channel.
+CHANNEL_GAP_REPORT = r"""
+WITH present AS (SELECT DISTINCT channel_id, epoch_s FROM readings),
+steps AS (
+    SELECT channel_id, epoch_s,
+           lead(epoch_s) OVER (PARTITION BY channel_id ORDER BY epoch_s) AS next_s
+    FROM present
+)
+SELECT channel_id,
+       epoch_s + 900 AS start_epoch_s,
+       next_s - 900 AS end_epoch_s,
+       (next_s - epoch_s) // 900 - 1 AS missing_intervals,
+       strftime(epoch_ms((epoch_s + 900) * 1000), '%d-%m-%y') AS start_date_text,
+       strftime(epoch_ms((epoch_s + 900) * 1000), '%H:%M') AS start_slot
+FROM steps WHERE next_s - epoch_s > 900
+"""
+
+# Each site day's inbound share of volume against the site's share over all its days.
+SITE_DIRECTION_IMBALANCE = f"""
+WITH daily AS ({DAILY_SITE_VOLUME}),
+shares AS (
+    SELECT site_id, date_text, inflow, outflow, volume,
+           CASE WHEN volume > 0 THEN inflow / volume END AS inbound_share,
+           CASE WHEN sum(volume) OVER (PARTITION BY site_id) > 0
+                THEN sum(inflow) OVER (PARTITION BY site_id) / sum(volume) OVER (PARTITION BY site_id)
+           END AS usual_share
+    FROM daily
+)
+SELECT site_id, date_text, inflow, outflow, volume, inbound_share, usual_share,
+       inbound_share - usual_share AS deviation,
+       coalesce(abs(inbound_share - usual_share) > 0.2, false) AS unusual
+FROM shares
+"""

@@ -134,6 +134,11 @@ def one_sided_intervals(spark: SparkSession, tables: str) -> DataFrame:
     return flow.one_sided_intervals(readings(spark, tables), dimension_of(spark, tables))
 
 
+def site_direction_imbalance(spark: SparkSession, tables: str) -> DataFrame:
+    """Each site day's inbound share of volume, flagged when far from the site's usual share."""
+    return flow.site_direction_imbalance(flow.daily_site_volume(flow_of(spark, tables)))
+
+
 def daily_site_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Daily inflow, outflow, net flow and volume per site."""
     return flow.daily_site_volume(flow_of(spark, tables))
@@ -256,6 +261,11 @@ def channel_mean_ranking(spark: SparkSession, tables: str) -> DataFrame:
     return quality.channel_mean_ranking(readings(spark, tables))
 
 
+def channel_gap_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of missing quarter hours per channel between its first and last reading."""
+    return quality.channel_gap_report(readings(spark, tables))
+
+
 def interval_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return quality.interval_coverage(readings(spark, tables))
 

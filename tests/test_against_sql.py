@@ -23,6 +23,7 @@ CASES = {
     "list_slots": (jobs.list_slots, op_sql.LIST_SLOTS),
     "one_sided_intervals": (jobs.one_sided_intervals, op_sql.ONE_SIDED_INTERVALS),
     "daily_site_volume": (jobs.daily_site_volume, op_sql.DAILY_SITE_VOLUME),
+    "site_direction_imbalance": (jobs.site_direction_imbalance, op_sql.SITE_DIRECTION_IMBALANCE),
     "busiest_sites_by_volume": (jobs.busiest_sites_by_volume, op_sql.BUSIEST_SITES_BY_VOLUME),
     "unmatched_channels": (jobs.unmatched_channels, op_sql.UNMATCHED_CHANNELS),
     "interval_totals": (jobs.interval_totals, op_sql.INTERVAL_TOTALS),
@@ -42,6 +43,7 @@ CASES = {
     "top_readings": (jobs.top_readings, op_sql.TOP_READINGS),
     "channel_mean_ranking": (jobs.channel_mean_ranking, op_sql.CHANNEL_MEAN_RANKING),
     "interval_coverage": (jobs.interval_coverage, op_sql.INTERVAL_COVERAGE),
+    "channel_gap_report": (jobs.channel_gap_report, op_sql.CHANNEL_GAP_REPORT),
     "duplicate_readings_report": (jobs.duplicate_readings_report, op_sql.DUPLICATE_READINGS_REPORT),
     "reading_fault_report": (jobs.reading_fault_report, op_sql.READING_FAULT_REPORT),
     "channel_key_anomalies": (jobs.channel_key_anomalies, op_sql.CHANNEL_KEY_ANOMALIES),

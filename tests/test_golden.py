@@ -151,3 +151,33 @@ def test_one_sided_intervals_are_disjoint_from_flow(counts, sites, site_flow):
     }
     flow_keys = {(r.site_id, r.epoch_s) for r in site_flow.collect()}
     assert not flow_keys & set(sided)
+
+
+def test_gap_report_finds_runs_within_and_across_days(counts):
+    got = sorted(
+        spark_rows(quality.channel_gap_report(counts).select(
+            "channel_id", "start_date_text", "start_slot", "missing_intervals"))
+    )
+    assert got == [
+        ("1150-1", "30-06-15", "08:15", 7),
+        ("1150-1", "30-06-15", "10:30", 26),
+        ("1150-1", "30-06-15", "17:15", 58),
+        ("1150-2", "30-06-15", "08:15", 35),
+        ("1150-2", "30-06-15", "17:15", 58),
+        ("1156-1", "30-06-15", "08:15", 95),
+        ("1156-2", "30-06-15", "08:15", 95),
+    ]
+
+
+def test_direction_imbalance_against_the_site_share(site_flow):
+    daily = flow.daily_site_volume(site_flow)
+    got = sorted(spark_rows(flow.site_direction_imbalance(daily).select(
+        "site_id", "date_text", "inbound_share", "usual_share", "unusual")))
+    assert got == [
+        ("1150", "01-07-15", round(500 / 1501, 6), round(621 / 1732, 6), False),
+        ("1150", "30-06-15", round(121 / 231, 6), round(621 / 1732, 6), False),
+        ("1156", "01-07-15", 1.0, 1.0, False),
+        ("1156", "30-06-15", 1.0, 1.0, False),
+    ]
+    strict = flow.site_direction_imbalance(daily, max_deviation=0.1).filter("unusual")
+    assert spark_rows(strict.select("site_id", "date_text")) == [("1150", "30-06-15")]
