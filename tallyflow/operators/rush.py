@@ -107,3 +107,41 @@ def rush_averages_by_month(
     """
     totals = period_totals(counts, morning, evening).withColumn("month", month_label("epoch_s"))
     return _site_means(totals, ["month"]).select("site_id", "month", *RUSH_COLUMNS)
+
+
+def channel_period_sums(totals: DataFrame) -> DataFrame:
+    """Per channel and period: the summed interval totals and the number of intervals.
+
+    ``totals`` is :func:`period_totals`. Sums rather than means, so that
+    channels of one site can be combined exactly later on.
+
+    Columns: channel_id, period, total_sum, intervals.
+    """
+    return totals.groupBy("channel_id", "period").agg(
+        F.sum("total").alias("total_sum"), F.count(F.lit(1)).alias("intervals")
+    )
+
+
+def rush_averages_from_sums(sums: DataFrame) -> DataFrame:
+    """The four rush means per site from :func:`channel_period_sums`.
+
+    Each mean is the site's summed interval totals over its intervals, the
+    same number :func:`rush_averages` gives by averaging the totals.
+
+    Columns: site_id, morning_in, evening_in, morning_out, evening_out.
+    """
+    keyed = sums.withColumns(
+        {"site_id": site_of_key("channel_id"), "_direction": direction_of_key("channel_id")}
+    ).filter(F.col("site_id").isNotNull())
+
+    def mean_of(period: str, direction: str):
+        cond = (F.col("period") == period) & (F.col("_direction") == direction)
+        return F.sum(F.when(cond, F.col("total_sum"))) / F.sum(F.when(cond, F.col("intervals")))
+
+    means = keyed.groupBy("site_id").agg(
+        mean_of("morning", "1").alias("morning_in"),
+        mean_of("evening", "1").alias("evening_in"),
+        mean_of("morning", "2").alias("morning_out"),
+        mean_of("evening", "2").alias("evening_out"),
+    )
+    return means.dropna(subset=list(RUSH_COLUMNS)).select("site_id", *RUSH_COLUMNS)

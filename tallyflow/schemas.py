@@ -57,6 +57,11 @@ TOTALS = _struct(
 )
 
 # Peak intervals per channel.
+# The four rush means of a site.
+RUSH = _struct(
+    ("site_id", S), ("morning_in", D), ("evening_in", D), ("morning_out", D), ("evening_out", D),
+)
+
 PEAKS = _struct(
     ("channel_id", S), ("epoch_s", L), ("date_text", S), ("slot", S), ("peak", L)
 )

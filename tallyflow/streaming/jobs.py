@@ -23,6 +23,9 @@ from tallyflow.functions.labels import month_label, with_labels
 from tallyflow.operators.balance import network_totals, overall_balance
 from tallyflow.operators.flow import FLOW_COLUMNS, channel_directions, flow_measures
 from tallyflow.operators.peaks import peak_rows
+from tallyflow.operators.rush import (
+    RUSH_COLUMNS, channel_period_sums, period_filter, period_totals, rush_averages_from_sums,
+)
 from tallyflow.operators.totals import positive_totals
 from tallyflow.plans.tables import (
     DEFAULT_BUCKETS, channel_bucket, merge_into, overwrite_table, read_table, write_partitions,
@@ -138,6 +141,48 @@ class PeakIntensityStream(IntervalTotalsStream):
         return table.select(*PEAK_COLUMNS)
 
 
+class RushAveragesStream(IntervalTotalsStream):
+    """The four rush means per site, kept current as count rows arrive (late rows included).
+
+    Only rows of the rush slots enter the state. Their interval totals are
+    merged as in :class:`IntervalTotalsStream`; every channel a batch touches
+    gets its per-period sums and interval counts recomputed from its stored
+    totals, in the partitions of those channels only. The site means are read
+    from those sums, a table of two rows per channel.
+    """
+
+    def __init__(self, spark, root, checkpoint, buckets: int = DEFAULT_BUCKETS,
+                 morning=presets.MORNING_SLOTS, evening=presets.EVENING_SLOTS):
+        super().__init__(spark, root, checkpoint, buckets)
+        self.morning, self.evening = tuple(morning), tuple(evening)
+
+    @property
+    def sums_path(self) -> str:
+        return f"{self.root}/period_sums"
+
+    def _plan(self, stream: DataFrame) -> DataFrame:
+        return super()._plan(period_filter(stream, self.morning, self.evening))
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        updates = self._merge_totals(batch)
+        touched = updates.select("channel_id", "bucket").distinct()
+        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        totals = self.spark.read.parquet(self.totals_path).filter(F.col("bucket").isin(buckets))
+        mine = totals.join(touched.select("channel_id"), "channel_id", "left_semi")
+        rows = mine.select("channel_id", "epoch_s", "slot", F.col("total").alias("intensity"))
+        sums = channel_period_sums(period_totals(rows, self.morning, self.evening))
+        sums = sums.withColumn("bucket", channel_bucket("channel_id", self.buckets))
+        merge_into(self.spark, self.sums_path, sums, ["channel_id"], "bucket", replaced=touched)
+
+    def read(self) -> DataFrame:
+        table = read_table(self.spark, self.sums_path)
+        if table is None:
+            return self.spark.createDataFrame([], schemas.RUSH)
+        return rush_averages_from_sums(table).select("site_id", *RUSH_COLUMNS)
+
+
 class SiteFlowStream(_StreamJob):
     """Per-site flow, kept current as count rows arrive, joined to the static dimension."""
 

@@ -181,3 +181,10 @@ def test_direction_imbalance_against_the_site_share(site_flow):
     ]
     strict = flow.site_direction_imbalance(daily, max_deviation=0.1).filter("unusual")
     assert spark_rows(strict.select("site_id", "date_text")) == [("1150", "30-06-15")]
+
+
+def test_rush_means_from_channel_sums_equal_the_averages(counts):
+    sums = rush.channel_period_sums(rush.period_totals(counts))
+    assert sorted(spark_rows(rush.rush_averages_from_sums(sums))) == sorted(
+        spark_rows(rush.rush_averages(counts))
+    )

@@ -7,11 +7,11 @@ import os
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.operators import balance, dimension, flow, peaks, totals
+from tallyflow.operators import balance, dimension, flow, peaks, rush, totals
 from tallyflow.plans.incremental import SiteDimension, SiteFlowTable, apply_site_files
 from tallyflow.streaming.jobs import (
     CountLinesStream, IntervalTotalsStream, NetworkBalanceStream, PeakIntensityStream,
-    SiteFlowStream, count_stream, line_stream,
+    RushAveragesStream, SiteFlowStream, count_stream, line_stream,
 )
 from tallyflow.sources.counts import load_counts
 from tests import golden
@@ -64,6 +64,7 @@ def test_streams_match_the_batch_results(spark, scratch):
     cases = [
         (IntervalTotalsStream, {}, totals.interval_totals(counts)),
         (PeakIntensityStream, {}, peaks.peak_intensity(counts)),
+        (RushAveragesStream, {}, rush.rush_averages(counts)),
         (SiteFlowStream, {"sites": sites}, flow.site_flow(counts, sites)),
         (NetworkBalanceStream, {"sites": sites},
          balance.overall_balance(balance.network_totals(flow.site_flow(counts, sites)))),
