@@ -52,9 +52,14 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``df``."""
+    """Replace only the partitions present in ``df``.
+
+    Rows are rebalanced by the partition column, so each task writes to few
+    partitions, and adaptive execution splits a partition that one hot key
+    made large over several tasks.
+    """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

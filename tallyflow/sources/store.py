@@ -43,12 +43,15 @@ def rejects_path(root: str) -> str:
 def write_counts(counts: DataFrame, root: str) -> None:
     """Replace the counts table under ``root``, partitioned by month.
 
-    Rows are clustered by month before writing, so each task writes few files.
+    Rows are clustered by month and channel before writing, so each task
+    writes few files. The clustering is a rebalance: adaptive execution splits
+    the share of a channel that holds much of a month over several tasks and
+    merges small shares, so file sizes stay even under skew.
     """
     (
         counts.select(*schemas.COUNTS.fieldNames())
         .withColumn(MONTH_COLUMN, month_label("epoch_s"))
-        .repartition(MONTH_COLUMN, "channel_id")
+        .hint("rebalance", MONTH_COLUMN, "channel_id")
         .write.mode("overwrite")
         .partitionBy(MONTH_COLUMN)
         .parquet(counts_path(root))
