@@ -91,8 +91,14 @@ def reading_fault_report(counts: DataFrame) -> DataFrame:
     Columns: channel_id, rows, negative_rows, zero_rows, extra_copies, intervals, max_intensity.
     """
     # The labels always agree with the epoch, so rows equal in all six columns
-    # are the rows equal in these four; the shuffle key stays small.
-    distinct_rows = counts.groupBy("channel_id", "epoch_s", "category", "intensity").agg(
+    # are the rows equal in these four; the shuffle key stays small. One
+    # shuffle by channel and interval serves both the copy and the interval
+    # level: few rows share an exact copy, so a partial aggregate before it
+    # would save little, and a hot channel still spreads over its intervals.
+    by_interval = counts.select("channel_id", "epoch_s", "category", "intensity").repartition(
+        "channel_id", "epoch_s"
+    )
+    distinct_rows = by_interval.groupBy("channel_id", "epoch_s", "category", "intensity").agg(
         F.count(F.lit(1)).alias("_copies")
     )
     per_interval = distinct_rows.groupBy("channel_id", "epoch_s").agg(
