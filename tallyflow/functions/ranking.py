@@ -54,6 +54,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "pos
             F.lit(0),
         ),
     ).select("_part", "_offset")
+    # One row per partition of the sorted rows.
     numbered = ordered.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(
         position_col, (F.col("_offset") + F.col("_local") + 1).cast("int")

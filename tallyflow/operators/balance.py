@@ -67,6 +67,7 @@ def overall_balance(network: DataFrame) -> DataFrame:
             F.lit(0),
         ),
     ).select("_day", "_offset")
+    # One row per day: its size is set by the calendar, not by the data.
     return (
         within.join(F.broadcast(offsets), "_day")
         .withColumn("balance", F.col("_offset") + F.col("_day_balance"))

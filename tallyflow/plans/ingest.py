@@ -23,7 +23,7 @@ from tallyflow.sources.counts import good_rows, parse_count_lines, rejected_line
 from tallyflow.sources.delimited import select_members, split_fields, with_member_header
 from tallyflow.sources.manifest import clean_manifest, fetch_archives
 from tallyflow.sources.sites import load_raw_sites
-from tallyflow.session import reliable_checkpoint
+from tallyflow.session import broadcast_if_small, reliable_checkpoint
 
 REPORT_COLUMNS = ("archive", "status", "count_rows", "site_records", "rejected_rows")
 
@@ -71,7 +71,7 @@ def ingest_lines(manifest: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     archive is missing.
     """
     uris = clean_manifest(manifest).select("archive")
-    listed = lines.join(F.broadcast(uris), "archive", "left_semi")
+    listed = lines.join(broadcast_if_small(uris), "archive", "left_semi")
     present = listed.select("archive").distinct()
     missing = uris.join(present, "archive", "left_anti").limit(1).count()
     parsed = parse_count_lines(listed)

@@ -12,11 +12,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 STORE_SETTING = "tallyflow.store.dir"
 
-# A dimension larger than this many rows is joined by shuffle, not broadcast.
+# A side larger than this many rows or bytes is joined by shuffle, not broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 log = logging.getLogger(__name__)
 
@@ -56,14 +58,44 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it.
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and the bytes they take as Spark's binary rows, in one pass.
 
-    The count is the proof of size: a side with more than ``max_rows`` rows is
-    returned unmarked, and Spark joins it by shuffle instead.
+    A binary row holds the null bits, an 8-byte slot per column, and the
+    bytes of each text or binary value rounded up to 8; nested values are
+    measured by their JSON text.
     """
-    rows = df.count()
-    if rows <= max_rows:
+    fields = df.schema.fields
+    fixed = 8 * ((len(fields) + 63) // 64) + 8 * len(fields)
+    variable = [F.lit(0)]
+    for field in fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            n = F.octet_length(c)
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            n = F.octet_length(F.to_json(c))
+        else:
+            continue
+        variable.append(F.coalesce(F.ceil(n / 8) * 8, F.lit(0)))
+    row = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.lit(fixed) + sum(variable[1:], variable[0])).alias("bytes"),
+    ).first()
+    return int(row["rows"]), int(row["bytes"] or 0)
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring it.
+
+    The measure is the proof of size: a side with more than ``max_rows`` rows
+    or more than ``max_bytes`` bytes (see :func:`table_size`) is returned
+    unmarked, and Spark joins it by shuffle instead.
+    """
+    rows, size = table_size(df)
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
-    log.warning("not broadcasting a side of %d rows (limit %d)", rows, max_rows)
+    log.warning("not broadcasting a side of %d rows, %d bytes (limits %d rows, %d bytes)",
+                rows, size, max_rows, max_bytes)
     return df

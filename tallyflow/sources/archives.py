@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.ranking import number_rows
+from tallyflow.session import broadcast_if_small
 
 UNPACKED = T.StructType(
     [
@@ -90,7 +91,7 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     """
     members = lines.select("archive", "member").distinct()
     numbered = number_rows(members, [F.col("archive").asc(), F.col("member").asc()], "_member_no")
-    joined = lines.join(F.broadcast(numbered), ["archive", "member"])
+    joined = lines.join(broadcast_if_small(numbered), ["archive", "member"])
     return joined.select(
         (F.col("_member_no").cast("long") * F.lit(1 << 32) + F.col("line_no")).alias("line_id"),
         "archive", "member", "line_no", "line",

@@ -103,3 +103,27 @@ def test_top_k_positions(spark):
     df = spark.createDataFrame([(str(i), i % 5) for i in range(50)], "k string, v int")
     got = [(r.k, r.position) for r in top_k(df, [F.col("v").desc(), F.col("k").asc()], 3).orderBy("position").collect()]
     assert got == [("14", 1), ("19", 2), ("24", 3)]
+
+
+def test_table_size_counts_binary_row_bytes(spark):
+    from tallyflow.session import table_size
+
+    df = spark.createDataFrame(
+        [("abc", 1, [1, 2]), (None, None, None), ("αβ" * 10, 3, [])],
+        "s string, i int, a array<int>",
+    )
+    # Each row: 8 null-bit bytes and three 8-byte slots, plus text and JSON rounded up to 8.
+    assert table_size(df) == (3, (32 + 8 + 8) + 32 + (32 + 40 + 8))
+
+
+def test_broadcast_only_within_both_limits(spark):
+    from tallyflow.session import broadcast_if_small
+
+    df = spark.createDataFrame([(str(i), i) for i in range(10)], "k string, v int")
+
+    def marked(side):
+        return "broadcast" in side._jdf.queryExecution().analyzed().toString().lower()
+
+    assert marked(broadcast_if_small(df))
+    assert not marked(broadcast_if_small(df, max_rows=9))
+    assert not marked(broadcast_if_small(df, max_bytes=100))
