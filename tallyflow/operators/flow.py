@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.keys import usable_direction
-from tallyflow.functions.labels import date_label, with_labels
+from tallyflow.functions.labels import date_label, event_date, with_labels
 from tallyflow.functions.ranking import top_k
 from tallyflow.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
@@ -156,6 +156,36 @@ def site_direction_imbalance(daily: DataFrame, max_deviation: float = 0.2) -> Da
     )
 
 
+def site_category_mix(
+    counts: DataFrame, sites: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Per site, calendar month (UTC) and vehicle category: the volume counted and its share.
+
+    Channels reach a site as in the flow (a usable direction; both directions
+    count). Fault values, negative counts, are left out. The aggregate is keyed
+    by site, an integer month and category, with a partial aggregate before
+    its shuffle; the share of the site's month comes from a window over that
+    month's categories, a handful of rows.
+
+    Columns: site_id, month, category, volume, share.
+    """
+    dims = broadcast_if_small(channel_directions(sites), broadcast_rows)
+    day = event_date("epoch_s")
+    rows = (
+        counts.filter(F.col("intensity") >= 0)
+        .select("channel_id", "category", "intensity",
+                (F.year(day) * 100 + F.month(day)).alias("_month"))
+        .join(dims, "channel_id", "inner")
+    )
+    mix = rows.groupBy("site_id", "_month", "category").agg(F.sum("intensity").alias("volume"))
+    total = F.sum("volume").over(Window.partitionBy("site_id", "_month"))
+    month = F.format_string("%04d-%02d", (F.col("_month") / 100).cast("int"), F.col("_month") % 100)
+    return mix.select(
+        "site_id", month.alias("month"), "category", "volume",
+        F.when(total > 0, F.col("volume") / total).alias("share"),
+    )
+
+
 def busiest_sites_by_volume(flow: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sites with the largest total volume. Columns: site_id, volume, position."""
     totals = flow.groupBy("site_id").agg(F.sum("volume").alias("volume"))

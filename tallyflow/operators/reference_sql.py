@@ -402,3 +402,22 @@ SELECT site_id, date_text, inflow, outflow, volume, inbound_share, usual_share,
        coalesce(abs(inbound_share - usual_share) > 0.2, false) AS unusual
 FROM shares
 """
+
+# Each site's monthly volume per vehicle category, fault values left out, with its share.
+SITE_CATEGORY_MIX = f"""
+WITH {_SITES},
+dims AS (
+    SELECT channel_id, site_id FROM sites WHERE TRY_CAST(direction AS INTEGER) IN (1, 2)
+),
+mix AS (
+    SELECT d.site_id, strftime(make_timestamp(r.epoch_s * 1000000), '%Y-%m') AS month, r.category,
+           CAST(sum(r.intensity) AS BIGINT) AS volume
+    FROM readings r JOIN dims d ON r.channel_id = d.channel_id
+    WHERE r.intensity >= 0
+    GROUP BY 1, 2, 3
+)
+SELECT site_id, month, category, volume,
+       CASE WHEN sum(volume) OVER (PARTITION BY site_id, month) > 0
+            THEN volume / sum(volume) OVER (PARTITION BY site_id, month) END AS share
+FROM mix
+"""

@@ -139,6 +139,11 @@ def site_direction_imbalance(spark: SparkSession, tables: str) -> DataFrame:
     return flow.site_direction_imbalance(flow.daily_site_volume(flow_of(spark, tables)))
 
 
+def site_category_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Each site's monthly volume per vehicle category and its share of the month."""
+    return flow.site_category_mix(readings(spark, tables), dimension_of(spark, tables))
+
+
 def daily_site_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Daily inflow, outflow, net flow and volume per site."""
     return flow.daily_site_volume(flow_of(spark, tables))

@@ -24,6 +24,7 @@ CASES = {
     "one_sided_intervals": (jobs.one_sided_intervals, op_sql.ONE_SIDED_INTERVALS),
     "daily_site_volume": (jobs.daily_site_volume, op_sql.DAILY_SITE_VOLUME),
     "site_direction_imbalance": (jobs.site_direction_imbalance, op_sql.SITE_DIRECTION_IMBALANCE),
+    "site_category_mix": (jobs.site_category_mix, op_sql.SITE_CATEGORY_MIX),
     "busiest_sites_by_volume": (jobs.busiest_sites_by_volume, op_sql.BUSIEST_SITES_BY_VOLUME),
     "unmatched_channels": (jobs.unmatched_channels, op_sql.UNMATCHED_CHANNELS),
     "interval_totals": (jobs.interval_totals, op_sql.INTERVAL_TOTALS),

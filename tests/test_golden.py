@@ -188,3 +188,14 @@ def test_rush_means_from_channel_sums_equal_the_averages(counts):
     assert sorted(spark_rows(rush.rush_averages_from_sums(sums))) == sorted(
         spark_rows(rush.rush_averages(counts))
     )
+
+
+def test_category_mix_per_site_month(counts, sites):
+    got = sorted(spark_rows(flow.site_category_mix(counts, sites)))
+    assert got == [
+        ("1150", "2015-06", "a", 790, round(790 / 831, 6)),
+        ("1150", "2015-06", "b", 41, round(41 / 831, 6)),
+        ("1150", "2015-07", "a", 1501, 1.0),
+        ("1156", "2015-06", "a", 7, 1.0),
+        ("1156", "2015-07", "a", 501, 1.0),
+    ]
