@@ -55,3 +55,33 @@ def test_peaks_limit_each_group_before_the_shuffle(inputs):
     df = peaks.peak_intensity(counts)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_count_parse_is_not_copied_into_the_rejects_filter(spark, small_tables):
+    from tallyflow.sources import counts as count_lines
+
+    df = count_lines.load_counts(jobs.csv_lines(spark, small_tables))
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    # Split on newlines only: the plan text holds a literal carriage return.
+    filters = [line for line in optimized.split("\n") if line.strip(" +-:").startswith("Filter")]
+    assert filters
+    assert not any("gettimestamp" in line or "split(" in line for line in filters)
+
+
+def test_thin_line_scans_are_spread_and_wide_ones_kept(spark, small_tables):
+    from tallyflow.sources.delimited import spread_lines
+
+    lines = jobs.csv_lines(spark, small_tables)
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        assert "hashpartitioning(line_id" in plan_text(spread_lines(lines))
+    wide = lines.repartition(cores + 1, "line_id")
+    assert spread_lines(wide) is wide
+
+
+def test_fault_report_shuffles_by_interval_once(inputs):
+    from tallyflow.operators import quality
+
+    counts, _ = inputs
+    plan = plan_text(quality.reading_fault_report(counts))
+    assert plan.count("Exchange hashpartitioning") == 2
