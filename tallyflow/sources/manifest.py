@@ -44,16 +44,15 @@ def _fetch_batches(timeout_s: float):
         import urllib.request
 
         for batch in batches:
-            contents, errors = [], []
+            # One archive per output batch: a task holds one download at a time.
             for uri in batch["archive"]:
+                content, error = None, None
                 try:
                     with urllib.request.urlopen(uri, timeout=timeout_s) as response:
-                        contents.append(response.read())
-                    errors.append(None)
+                        content = response.read()
                 except Exception as exc:  # every failure is reported per archive
-                    contents.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"archive": batch["archive"], "content": contents, "error": errors})
+                    error = f"{type(exc).__name__}: {exc}"
+                yield pd.DataFrame({"archive": [uri], "content": [content], "error": [error]})
 
     return fetch
 
@@ -61,8 +60,10 @@ def _fetch_batches(timeout_s: float):
 def fetch_archives(manifest: DataFrame, timeout_s: float = 60.0, parallelism: int | None = None) -> DataFrame:
     """Fetch every archive of the manifest once, on the executors.
 
-    Archives are spread one per partition so that large downloads run side by
-    side. ``urllib`` handles ``http``, ``https`` and ``file`` URIs.
+    Archives are spread over the cluster's cores so that large downloads run
+    side by side, and each is handed on as soon as it is read, so a task holds
+    one archive at a time. ``urllib`` handles ``http``, ``https`` and ``file``
+    URIs.
 
     Columns: archive, content binary (null on failure), error (null on success).
     """
