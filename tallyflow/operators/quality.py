@@ -182,3 +182,65 @@ def channel_gap_report(counts: DataFrame, slots_per_day: int = presets.SLOTS_PER
         date_label(start).alias("start_date_text"),
         slot_label(start).alias("start_slot"),
     )
+
+
+def stuck_channel_report(
+    counts: DataFrame, min_intervals: int = presets.SLOTS_PER_DAY,
+    slots_per_day: int = presets.SLOTS_PER_DAY,
+) -> DataFrame:
+    """Runs of at least ``min_intervals`` consecutive reported intervals whose total is zero.
+
+    A counter that reports nothing but zeros for a day or more is stuck; a
+    missing interval ends a run, as does any non-zero total. Interval totals
+    come first (a partial aggregate before the shuffle); each channel's day is
+    then reduced to the sorted set of its zero slots, at most
+    ``slots_per_day`` numbers, and the runs inside it are read off that set.
+    Only runs touching midnight are joined across days, by a window over at
+    most two rows per channel and day.
+
+    Columns: channel_id, start_epoch_s, end_epoch_s, intervals,
+    start_date_text, start_slot.
+    """
+    interval_s = SECONDS_PER_DAY // slots_per_day
+    last_slot = slots_per_day - 1
+    totals = counts.groupBy("channel_id", "epoch_s").agg(F.sum("intensity").alias("_total"))
+    slot = (F.pmod(F.col("epoch_s"), F.lit(SECONDS_PER_DAY)) / F.lit(interval_s)).cast("int")
+    days = totals.filter(F.col("_total") == 0).groupBy(
+        "channel_id", day_number("epoch_s").alias("_day")
+    ).agg(F.array_sort(F.collect_list(slot)).alias("_zeros"))
+    zeros, n = F.col("_zeros"), F.size("_zeros")
+    # A run starts where the previous zero slot is not its neighbour, and ends likewise.
+    starts = F.filter(zeros, lambda x, i: (i == 0) | (x - F.element_at(zeros, i) > 1))
+    ends = F.filter(zeros, lambda x, i: (i == n - 1) | (F.element_at(zeros, i + 2) - x > 1))
+    base = F.col("_day").cast("long") * slots_per_day
+    runs = days.select(
+        "channel_id", base.alias("_base"),
+        F.explode(F.arrays_zip(starts.alias("s"), ends.alias("e"))).alias("_r"),
+    ).select(
+        "channel_id",
+        (F.col("_base") + F.col("_r.s")).alias("_first"),
+        (F.col("_base") + F.col("_r.e")).alias("_last"),
+        ((F.col("_r.s") == 0) | (F.col("_r.e") == last_slot)).alias("_at_midnight"),
+    )
+    inner = runs.filter(~F.col("_at_midnight")).select("channel_id", "_first", "_last")
+    # Runs touching midnight chain when one starts right after the previous one ends.
+    by_start = Window.partitionBy("channel_id").orderBy("_first")
+    edges = runs.filter("_at_midnight").withColumn(
+        "_new", F.coalesce(F.lag("_last").over(by_start) + 1 != F.col("_first"), F.lit(True)).cast("int")
+    )
+    chained = (
+        edges.withColumn("_chain", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("channel_id", "_chain")
+        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        .select("channel_id", "_first", "_last")
+    )
+    whole = inner.unionByName(chained).withColumn("intervals", F.col("_last") - F.col("_first") + 1)
+    start = F.col("_first") * interval_s
+    return whole.filter(F.col("intervals") >= min_intervals).select(
+        "channel_id",
+        start.alias("start_epoch_s"),
+        (F.col("_last") * interval_s).alias("end_epoch_s"),
+        "intervals",
+        date_label(start).alias("start_date_text"),
+        slot_label(start).alias("start_slot"),
+    )

@@ -421,3 +421,23 @@ SELECT site_id, month, category, volume,
             THEN volume / sum(volume) OVER (PARTITION BY site_id, month) END AS share
 FROM mix
 """
+
+# Maximal runs of consecutive zero-total intervals per channel, a day long or longer.
+STUCK_CHANNEL_REPORT = r"""
+WITH totals AS (
+    SELECT channel_id, epoch_s, sum(intensity) AS total FROM readings GROUP BY channel_id, epoch_s
+),
+zeros AS (
+    SELECT channel_id, epoch_s // 900 AS q,
+           epoch_s // 900 - row_number() OVER (PARTITION BY channel_id ORDER BY epoch_s) AS island
+    FROM totals WHERE total = 0
+),
+runs AS (
+    SELECT channel_id, min(q) AS first_q, max(q) AS last_q, count(*) AS intervals
+    FROM zeros GROUP BY channel_id, island
+)
+SELECT channel_id, first_q * 900 AS start_epoch_s, last_q * 900 AS end_epoch_s, intervals,
+       strftime(epoch_ms(first_q * 900 * 1000), '%d-%m-%y') AS start_date_text,
+       strftime(epoch_ms(first_q * 900 * 1000), '%H:%M') AS start_slot
+FROM runs WHERE intervals >= 96
+"""

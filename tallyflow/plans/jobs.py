@@ -271,6 +271,11 @@ def channel_gap_report(spark: SparkSession, tables: str) -> DataFrame:
     return quality.channel_gap_report(readings(spark, tables))
 
 
+def stuck_channel_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of a day or more of consecutive zero-total intervals per channel."""
+    return quality.stuck_channel_report(readings(spark, tables))
+
+
 def interval_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return quality.interval_coverage(readings(spark, tables))
 

@@ -45,6 +45,7 @@ CASES = {
     "channel_mean_ranking": (jobs.channel_mean_ranking, op_sql.CHANNEL_MEAN_RANKING),
     "interval_coverage": (jobs.interval_coverage, op_sql.INTERVAL_COVERAGE),
     "channel_gap_report": (jobs.channel_gap_report, op_sql.CHANNEL_GAP_REPORT),
+    "stuck_channel_report": (jobs.stuck_channel_report, op_sql.STUCK_CHANNEL_REPORT),
     "duplicate_readings_report": (jobs.duplicate_readings_report, op_sql.DUPLICATE_READINGS_REPORT),
     "reading_fault_report": (jobs.reading_fault_report, op_sql.READING_FAULT_REPORT),
     "channel_key_anomalies": (jobs.channel_key_anomalies, op_sql.CHANNEL_KEY_ANOMALIES),

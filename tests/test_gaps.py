@@ -54,3 +54,37 @@ def test_gap_labels_name_the_first_missing_interval(spark):
     assert spark_rows(got.select("start_date_text", "start_slot", "missing_intervals")) == [
         ("01-08-15", "00:30", 95)
     ]
+
+
+def quarter_hours(day: str, first: str, last: str):
+    start, end = epoch(day, first), epoch(day, last)
+    return [start + 900 * i for i in range((end - start) // 900 + 1)]
+
+
+def test_stuck_runs_cross_midnight_and_break_at_gaps(spark):
+    from datetime import datetime, timezone
+
+    def row(channel, e, count):
+        t = datetime.fromtimestamp(e, timezone.utc)
+        return (channel, t.strftime("%d-%m-%y"), t.strftime("%H:%M"), "bike", count, e)
+
+    # Made-up counts: 'z' is stuck from 30-06 20:00 to 02-07 03:00, reports 5
+    # once, then three more zeros; 'y' has partial records that cancel out all
+    # day on 01-07 except at noon, when nothing arrives.
+    z = (quarter_hours("30-06-15", "20:00", "23:45") + quarter_hours("01-07-15", "00:00", "23:45")
+         + quarter_hours("02-07-15", "00:00", "03:00"))
+    rows = [row("z", e, 0) for e in z] + [row("z", epoch("02-07-15", "03:15"), 5)]
+    rows += [row("z", e, 0) for e in quarter_hours("02-07-15", "03:30", "04:00")]
+    y = [e for e in quarter_hours("01-07-15", "00:00", "23:45") if e != epoch("01-07-15", "12:00")]
+    rows += [row("y", e, 2) for e in y] + [row("y", e, -2) for e in y]
+    counts = spark.createDataFrame(rows, schemas.COUNTS).repartition(4)
+
+    def runs(minimum):
+        got = quality.stuck_channel_report(counts, min_intervals=minimum)
+        return sorted(spark_rows(got.select("channel_id", "intervals", "start_date_text", "start_slot")))
+
+    assert runs(96) == [("z", 125, "30-06-15", "20:00")]
+    assert runs(1) == [
+        ("y", 47, "01-07-15", "12:15"), ("y", 48, "01-07-15", "00:00"),
+        ("z", 3, "02-07-15", "03:30"), ("z", 125, "30-06-15", "20:00"),
+    ]
