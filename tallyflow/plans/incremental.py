@@ -57,7 +57,7 @@ class SiteFlowTable:
         )
         rows = reliable_checkpoint(rows)
         (
-            rows.repartition("month").write.mode("overwrite")
+            rows.hint("rebalance", "month").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "batch").parquet(self.received_path)
         )

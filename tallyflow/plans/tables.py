@@ -74,13 +74,15 @@ def merge_into(
     replace_cols: Sequence[str],
     partition_col: str,
     replaced: DataFrame | None = None,
-) -> None:
+) -> DataFrame:
     """Replace, in the partitions ``updates`` touches, every row sharing ``replace_cols`` with an update.
 
     ``updates`` must hold ``partition_col``, and rows with equal
     ``replace_cols`` must fall in the same partition. ``replaced`` (columns
     ``replace_cols`` and ``partition_col``) names the keys to drop when they
     are more than the updates' own, such as groups that lost all their rows.
+    Returns the updates as checkpointed for the merge, for callers that read
+    them again.
     """
     updates = reliable_checkpoint(updates)
     if replaced is None:
@@ -88,7 +90,7 @@ def merge_into(
     replaced = replaced.distinct()
     touched = [r[0] for r in replaced.select(partition_col).distinct().collect()]
     if not touched:
-        return
+        return updates
     existing = read_table(spark, path)
     if existing is None:
         merged = updates
@@ -97,6 +99,7 @@ def merge_into(
         kept = current.join(replaced.select(*replace_cols), list(replace_cols), "left_anti")
         merged = kept.unionByName(updates.select(*existing.columns))
     write_partitions(reliable_checkpoint(merged), path, partition_col)
+    return updates
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:

@@ -102,9 +102,7 @@ class IntervalTotalsStream(_StreamJob):
         updates = with_labels(batch).select(*TOTAL_COLUMNS).withColumn(
             "bucket", channel_bucket("channel_id", self.buckets)
         )
-        updates = reliable_checkpoint(updates)
-        merge_into(self.spark, self.totals_path, updates, ["channel_id", "epoch_s"], "bucket")
-        return updates
+        return merge_into(self.spark, self.totals_path, updates, ["channel_id", "epoch_s"], "bucket")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self._merge_totals(batch)
@@ -210,8 +208,7 @@ class SiteFlowStream(_StreamJob):
         flow = with_labels(flow_measures(both)).select(*FLOW_COLUMNS).withColumn(
             "month", month_label("epoch_s")
         )
-        flow = reliable_checkpoint(flow)
-        merge_into(self.spark, self.flow_path, flow, ["site_id", "epoch_s"], "month")
+        flow = merge_into(self.spark, self.flow_path, flow, ["site_id", "epoch_s"], "month")
         return [r[0] for r in flow.select("month").distinct().collect()]
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
