@@ -70,14 +70,16 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def unpack_archives(fetched: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every line of every member of every fetched archive.
 
-    The lines are repartitioned afterwards, so later stages do not run one
-    task per archive.
+    The lines are spread afterwards, so later stages do not run one task per
+    archive: into ``partitions`` when given, else by a rebalance that adaptive
+    execution sizes to its advisory partition size, however large the
+    archives are.
 
     Columns: archive, member, line_no, line.
     """
     lines = fetched.filter(F.col("content").isNotNull()).mapInPandas(_unpack, UNPACKED)
     if partitions is None:
-        partitions = fetched.sparkSession.sparkContext.defaultParallelism
+        return lines.hint("rebalance")
     return lines.repartition(partitions)
 
 
