@@ -33,32 +33,49 @@ def split_pieces(text: str) -> list[str]:
 class PieceTable:
     """Remembers what ``encode`` returns for each piece.
 
-    ``encode`` takes a list of distinct pieces and returns a value for each.
-    The table holds at most ``limit`` short pieces between calls and starts
-    anew when it is full; this changes the time taken, never a result.
+    ``encode`` takes a list of distinct pieces and returns a value for each;
+    values can be added up, as a piece's tokens are those of its word and of
+    the comma or full stop behind it. When the table holds ``limit`` pieces, a
+    new one is begun and the full one is kept beside it until the next change,
+    so pieces in use survive. This decides the time taken, never a result.
     """
 
     def __init__(
         self,
         encode: Callable[[list[str]], list[Any]],
         split: Callable[[str], list[str]] = split_pieces,
-        limit: int = 400_000,
+        limit: int = 300_000,
     ) -> None:
         self.encode, self.split, self.limit = encode, split, limit
         self.known: dict[str, Any] = {}
+        self.older: dict[str, Any] = {}
+
+    def _recall(self, pieces: set[str]) -> list[str]:
+        """Take over what the older table knows of ``pieces``; returns the others."""
+        found = pieces & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in found)
+        return list(pieces - found)
+
+    def _learn(self, pieces: set[str]) -> None:
+        known = self.known
+        new = self._recall(pieces)
+        marked = [x for x in new if x[-1] in ",." and x[-2:-1].isalnum() and len(x) <= LONGEST_KEPT]
+        parts = {part for x in marked for part in (x[:-1], x[-1])}.union(new).difference(marked)
+        asked = self._recall(parts.difference(known))
+        known.update(zip(asked, self.encode(asked)))
+        known.update((x, known[x[:-1]] + known[x[-1]]) for x in marked)
 
     def of(self, texts: list[str | None]) -> list[list[Any]]:
         """For each text the values of its pieces in order; a null text has none."""
         parts = [self.split(text) if text else [] for text in texts]
         known = self.known
-        missing = list({piece for part in parts for piece in part if piece not in known})
-        if missing:
-            known.update(zip(missing, self.encode(missing)))
+        new = {piece for part in parts for piece in part if piece not in known}
+        if new:
+            self._learn(new)
         found = [[known[piece] for piece in part] for part in parts]
+        for piece in new:
+            if len(piece) > LONGEST_KEPT:
+                del known[piece]
         if len(known) > self.limit:
-            known.clear()
-        else:
-            for piece in missing:
-                if len(piece) > LONGEST_KEPT:
-                    del known[piece]
+            self.known, self.older = {}, known
         return found

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import byte_bpe, language_id, packing, token_counts
+from tallyflow.llm import (
+    byte_bpe,
+    html_text,
+    language_id,
+    metric_search,
+    near_duplicates,
+    packing,
+    substring_dedup,
+    token_counts,
+    vector_duplicates,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +56,38 @@ def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode_ids(F.col("token_ids")), 256).alias("decoded_sha256"),
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches, by inner product, of every twentieth vector among all others.
+
+    Components are scaled by 64 and rounded down, so that scores are whole numbers.
+    """
+    given = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = given.where(F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+    scaled = finite.select("vec_id", F.transform("embedding", lambda x: F.floor(x * 64)).alias("embedding"))
+    return metric_search.highest_inner_products(scaled.where("vec_id % 20 = 0"), scaled)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and which one of each to keep."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=2)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors that point almost the same way, and which one of each to keep."""
+    return vector_duplicates.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that occur earlier are cut out."""
+    cut = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
