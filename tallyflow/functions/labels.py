@@ -86,42 +86,37 @@ def with_labels(df, epoch_col: str = "epoch_s"):
     return df.withColumns({"date_text": date_label(epoch_col), "slot": slot_label(epoch_col)})
 
 
-def full_year(yy: Column) -> Column:
-    """Two-digit years 00-68 are 20xx, 69-99 are 19xx."""
-    return F.when(yy <= CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
+def label_parts(date_text: Column | str, time_text: Column | str) -> dict[str, Column]:
+    """What a ``d-m-yy`` date label and an ``H:MM`` time label say.
 
-
-def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The date of year, month and day numbers, or null when they name no real date."""
-    month_ok = month.between(1, 12)
-    first = F.when(month_ok, F.make_date(year, month, F.lit(1)))
-    day_ok = month_ok & day.between(1, 31) & (day <= F.dayofmonth(F.last_day(first)))
-    return F.when(day_ok, F.make_date(year, month, day))
-
-
-def parse_date_label(text: Column | str) -> Column:
-    """Date of a ``d-m-yy`` label, or null when it is not a real calendar date."""
-    t = _col(text)
-    ok = t.rlike(DATE_PATTERN)
-    parts = F.split(t, "-")
-    day, month, yy = (F.get(parts, i).try_cast("int") for i in range(3))
-    return F.when(ok, calendar_date(full_year(yy), month, day))
+    ``date`` is null unless it is a real calendar date, ``time_valid`` tells
+    whether ``hour`` and ``minute`` form a time of day. Spark's own calendar
+    validates the date; two-digit years 69-99 are then moved back a century,
+    which never changes whether a day exists.
+    """
+    date_text, time_text = _col(date_text), _col(time_text)
+    parsed = F.when(date_text.rlike(DATE_PATTERN), F.try_to_date(date_text, "d-M-yy"))
+    yy = F.substring(date_text, -2, 2).try_cast("int")
+    parts = F.split(time_text, ":")
+    hour, minute = F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
+    valid = time_text.rlike(TIME_PATTERN) & (hour <= 23) & (minute <= 59)
+    return {
+        "date": F.when(yy > CENTURY_PIVOT, F.add_months(parsed, -1200)).otherwise(parsed),
+        "time_valid": F.coalesce(valid, F.lit(False)),
+        "hour": hour,
+        "minute": minute,
+    }
 
 
-def parse_time_label(text: Column | str) -> Column:
-    """Second of day of an ``H:MM`` label, or null outside 0:00 to 23:59."""
-    t = _col(text)
-    ok = t.rlike(TIME_PATTERN)
-    hour = F.regexp_extract(t, TIME_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(t, TIME_PATTERN, 2).cast("int")
-    valid = ok & (hour <= 23) & (minute <= 59)
-    return F.when(valid, hour * 3600 + minute * 60)
+def epoch_of(day: Column, hour: Column, minute: Column) -> Column:
+    """Seconds since 1970 of a date and a time of day, read as UTC."""
+    return F.unix_date(day).cast("long") * SECONDS_PER_DAY + (hour * 3600 + minute * 60).cast("long")
 
 
 def event_epoch(date_text: Column | str, time_text: Column | str) -> Column:
-    """Seconds since 1970 of a date and time label read as UTC wall-clock time."""
-    day = F.unix_date(parse_date_label(date_text)).cast("long")
-    return day * SECONDS_PER_DAY + parse_time_label(time_text).cast("long")
+    """Seconds since 1970 of a date and time label read as UTC wall-clock time; null if either is not valid."""
+    parts = label_parts(date_text, time_text)
+    return F.when(parts["time_valid"], epoch_of(parts["date"], parts["hour"], parts["minute"]))
 
 
 def with_event_time(df, date_col: str = "date_text", time_col: str = "slot"):

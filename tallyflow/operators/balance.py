@@ -3,17 +3,16 @@
 The running sum over all time is built in two levels so that no step sorts
 the whole history in one task: a running sum within each day (windows
 partitioned by day), plus an offset per day that is the sum of all earlier
-days. The day table has one row per date, bounded by the time span, so the
-offsets are a small broadcast.
+days. The day table has one row per date.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.labels import day_number, slot_label, with_labels
+from tallyflow.session import reliable_checkpoint
 
 BALANCE_COLUMNS = ("epoch_s", "date_text", "slot", "net_flow", "volume", "balance")
 
@@ -52,9 +51,9 @@ def overall_balance(network: DataFrame) -> DataFrame:
     Columns as ``BALANCE_COLUMNS``.
     """
     # The network table has one row per interval and feeds both the windowed
-    # rows and the day offsets; persisting it keeps the site flow below it
+    # rows and the day offsets; the checkpoint keeps the site flow below it
     # from being computed twice.
-    network = network.persist(StorageLevel.MEMORY_AND_DISK)
+    network = reliable_checkpoint(network)
     within = _within_day(network)
     # Each day's total is its last running value.
     days = within.groupBy("_day").agg(F.max_by("_day_balance", "epoch_s").alias("_day_net"))
@@ -67,20 +66,13 @@ def overall_balance(network: DataFrame) -> DataFrame:
             F.lit(0),
         ),
     ).select("_day", "_offset")
-    # One row per day: its size is set by the calendar, not by the data.
     return (
-        within.join(F.broadcast(offsets), "_day")
+        within.join(offsets, "_day")
         .withColumn("balance", F.col("_offset") + F.col("_day_balance"))
         .select(*BALANCE_COLUMNS)
     )
 
 
-def overall_balance_single_window(network: DataFrame) -> DataFrame:
-    """The same running sum as one global window; only for cross-checking small inputs."""
-    w = Window.orderBy("epoch_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return network.withColumn("balance", F.sum("net_flow").over(w)).select(*BALANCE_COLUMNS)
-
-
 def daily_balance_extremes(balance: DataFrame) -> DataFrame:
     """Per date: highest and lowest daily balance, the slot first reaching each, and the end balance.
 

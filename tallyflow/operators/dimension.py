@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow import presets
 from tallyflow.functions.geo import with_wgs84
 from tallyflow.functions.text import clean_text_columns
 
+# Months as the names of site files abbreviate them.
+MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
 DIMENSION_TEXT = ("street", "site_id", "direction", "x_rd", "y_rd")
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
@@ -84,14 +87,6 @@ def build_sites(
     return typed.select("channel_id", "street", "site_id", "direction", "x_rd", "y_rd")
 
 
-def union_sites(parts: Sequence[DataFrame]) -> DataFrame:
-    """Stack dimension pieces by column name."""
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def list_sites(sites: DataFrame) -> DataFrame:
     """Distinct site codes in code-point order."""
     return sites.select("site_id").distinct().orderBy("site_id")
@@ -114,6 +109,39 @@ def reproject_sites(sites: DataFrame) -> DataFrame:
     return with_wgs84(located_only(sites)).select("channel_id", "x_rd", "y_rd", "lat", "lon")
 
 
+def reproject_points(points: DataFrame) -> DataFrame:
+    """WGS84 position of every grid point that has both coordinates. Columns: point_id, lat, lon."""
+    present = ~F.isnan("x_rd") & ~F.isnan("y_rd")
+    return with_wgs84(points.dropna(subset=["x_rd", "y_rd"]).filter(present)).select("point_id", "lat", "lon")
+
+
+def site_history(site_rows: DataFrame) -> DataFrame:
+    """The periods in which each channel's street, site, direction and position stayed the same.
+
+    A channel's version in a month is what :func:`build_sites` makes of that
+    month's records alone. Months without a record neither end nor start a
+    period; a version that returns later starts a new one.
+
+    Columns: channel_id, valid_from, valid_to (``yyyy-mm``), street, site_id,
+    direction, x_rd, y_rd, is_current.
+    """
+    year, month = (F.regexp_extract("source_file", r"_(\d{4})_([A-Za-z]{3})", k) for k in (1, 2))
+    number = F.array_position(F.array(*map(F.lit, MONTH_NAMES)), F.lower(month))
+    dated = exclude_sites(site_rows).withColumn("month", F.concat_ws("-", year, F.lpad(number.cast("string"), 2, "0")))
+    monthly = dated.groupBy("channel_id", "month").agg(*[F.max(c).alias(c) for c in DIMENSION_TEXT])
+    versions = override_coordinates(cast_coordinates(monthly)).withColumn("version", F.struct(*DIMENSION_TEXT))
+    in_time = Window.partitionBy("channel_id").orderBy("month")
+    changed = F.coalesce(~F.col("version").eqNullSafe(F.lag("version").over(in_time)), F.lit(True))
+    numbered = versions.withColumn("changed", changed.cast("int")).withColumn("period", F.sum("changed").over(in_time))
+    periods = numbered.groupBy("channel_id", "period").agg(
+        F.min("month").alias("valid_from"), F.max("month").alias("valid_to"), F.first("version").alias("version")
+    )
+    last = F.max("period").over(Window.partitionBy("channel_id"))
+    return periods.withColumn("is_current", F.col("period") == last).select(
+        "channel_id", "valid_from", "valid_to", *[f"version.{c}" for c in DIMENSION_TEXT], "is_current"
+    )
+
+
 def site_record_conflicts(site_rows: DataFrame) -> DataFrame:
     """Channels whose monthly records disagree in any dimension column.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.keys import usable_direction
-from tallyflow.functions.labels import date_label, event_date, with_labels
+from tallyflow.functions.labels import month_label, date_label, event_date, with_labels
 from tallyflow.functions.ranking import top_k
 from tallyflow.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
@@ -220,3 +220,19 @@ def unmatched_channels(
         .filter(F.col("reason").isNotNull())
         .select("channel_id", "reason", "rows", "intensity_sum")
     )
+
+
+def volume_by_district(flow: DataFrame, site_rows: DataFrame) -> DataFrame:
+    """Monthly traffic by district and road class, with all subtotals down to the grand total.
+
+    A column that a subtotal leaves out is null.
+
+    Columns: district, road_class, month, sites, inflow, outflow, volume.
+    """
+    places = site_rows.groupBy("site_id").agg(F.max("district").alias("district"), F.max("road_class").alias("road_class"))
+    monthly = flow.groupBy("site_id", month_label("epoch_s").alias("month")).agg(
+        *[F.sum(c).alias(c) for c in ("inflow", "outflow", "volume")]
+    )
+    return monthly.join(places, "site_id").cube("district", "road_class", "month").agg(
+        F.countDistinct("site_id").alias("sites"), *[F.sum(c).alias(c) for c in ("inflow", "outflow", "volume")]
+    )

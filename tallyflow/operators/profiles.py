@@ -8,11 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow import presets
-from tallyflow.functions.labels import event_date
-
-# Largest number of sites the slot-by-site matrix spreads into columns.
-MAX_MATRIX_SITES = 10_000
-
+from tallyflow.functions.labels import SECONDS_PER_DAY, event_date
 
 def _zero_minus(c):
     # 0 - x instead of -x, so a zero mean stays 0.0 and never becomes -0.0.
@@ -90,16 +86,11 @@ def flow_distribution(flow: DataFrame, site_ids: Sequence[str]) -> DataFrame:
     """Slot by site matrix of mean net flow: one ``flow_<site>`` column per given site.
 
     A site without flow gets a column of nulls. The matrix is the wide view
-    of :func:`slot_site_flow`; its width is the number of sites, so it is
-    refused beyond ``MAX_MATRIX_SITES`` columns (use the long form then).
+    of :func:`slot_site_flow`; its width is the number of sites.
 
     Columns: slot, flow_<site>...
     """
     site_ids = list(site_ids)
-    if len(site_ids) > MAX_MATRIX_SITES:
-        raise ValueError(
-            f"{len(site_ids)} sites are too many columns; use slot_site_flow for the long form"
-        )
     wide = flow.groupBy("slot").pivot("site_id", site_ids).agg(F.avg("net_flow"))
     return wide.select("slot", *[F.col(f"`{s}`").alias(f"flow_{s}") for s in site_ids]).orderBy("slot")
 
@@ -107,9 +98,9 @@ def flow_distribution(flow: DataFrame, site_ids: Sequence[str]) -> DataFrame:
 def dimension_site_ids(sites: DataFrame) -> list[str]:
     """Site codes of the dimension in code-point order: the columns of the matrix.
 
-    Only the distinct codes reach the driver, and no more than the matrix can hold.
+    Only the distinct codes reach the driver; they are the result's column list.
     """
-    rows = sites.select("site_id").distinct().orderBy("site_id").limit(MAX_MATRIX_SITES + 1).collect()
+    rows = sites.select("site_id").distinct().orderBy("site_id").collect()
     return [r.site_id for r in rows]
 
 
@@ -163,3 +154,52 @@ def site_busiest_slot(flow: DataFrame) -> DataFrame:
         .filter(F.col("_n") == 1)
         .select("site_id", "slot", "mean_volume", "intervals")
     )
+
+
+def holiday_profile(network: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The network's average day for each kind of day that the calendar names.
+
+    ``calendar`` has a date and a day_type; a date with several types counts
+    in full under each, and one that is not listed is a weekday or a weekend.
+
+    Columns: day_type, slot, mean_net, mean_volume, days.
+    """
+    day = event_date("epoch_s")
+    listed = calendar.select("date", "day_type").distinct()
+    ordinary = F.when(F.dayofweek("date").isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
+    typed = network.withColumn("date", day).join(listed, "date", "left").withColumn("day_type", F.coalesce("day_type", ordinary))
+    return typed.groupBy("day_type", "slot").agg(
+        F.avg("net_flow").alias("mean_net"), F.avg("volume").alias("mean_volume"), F.countDistinct("date").alias("days")
+    )
+
+
+def forecast_site_volume(flow: DataFrame, start: int, days: int = 31) -> DataFrame:
+    """Expected volume of every site in each quarter hour of the ``days`` from ``start`` (epoch seconds).
+
+    Only earlier flow is used. Traffic follows the day of the week, so the
+    forecast is the site's mean volume in the same slot on that kind of day,
+    scaled by how busy the site was of late (its last four weeks) against the
+    same slots before; where that is unknown, more general means stand in.
+
+    Columns: site_id, epoch_s, forecast.
+    """
+    recent = start - 28 * SECONDS_PER_DAY
+    weekday = F.dayofweek(event_date("epoch_s"))
+    history = flow.filter(F.col("epoch_s") < start).select(
+        "site_id", weekday.alias("weekday"), F.pmod("epoch_s", F.lit(SECONDS_PER_DAY)).alias("second"), "epoch_s", "volume"
+    )
+    late = F.when(F.col("epoch_s") >= recent, F.col("volume"))
+    exact = history.groupBy("site_id", "weekday", "second").agg(
+        F.avg("volume").alias("usual"), F.sum(late).alias("late_sum"), F.count(late).alias("late_rows")
+    )
+    slots = history.groupBy("site_id", "second").agg(F.avg("volume").alias("slot_mean"))
+    level = exact.groupBy("site_id").agg(
+        (F.sum("late_sum") / F.nullif(F.sum(F.col("usual") * F.col("late_rows")), F.lit(0))).alias("level"), F.avg("usual").alias("site_mean")
+    )
+    quarter_hours = F.sequence(F.lit(start), F.lit(start + days * SECONDS_PER_DAY - 900), F.lit(900))
+    wanted = level.select("*", F.explode(quarter_hours).alias("epoch_s")).withColumns(
+        {"weekday": weekday, "second": F.pmod("epoch_s", F.lit(SECONDS_PER_DAY))}
+    )
+    joined = wanted.join(exact, ["site_id", "weekday", "second"], "left").join(slots, ["site_id", "second"], "left")
+    expected = F.coalesce("usual", "slot_mean", "site_mean") * F.coalesce("level", F.lit(1.0))
+    return joined.select("site_id", F.col("epoch_s").cast("long"), F.greatest(expected, F.lit(0.0)).alias("forecast"))

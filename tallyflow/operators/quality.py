@@ -8,6 +8,8 @@ collapsed on the task that read it.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,18 @@ def channel_mean_ranking(counts: DataFrame, k: int = 34) -> DataFrame:
     )
 
 
+def within_month(counts: DataFrame, month: str) -> DataFrame:
+    """Count rows whose event time, read as UTC, falls in the month ``yyyy-mm``.
+
+    The bounds are whole numbers on the stored time, so the scan skips row
+    groups of other months.
+    """
+    first = datetime.strptime(month, "%Y-%m").replace(tzinfo=timezone.utc)
+    following = (first + timedelta(days=31)).replace(day=1)
+    start, end = int(first.timestamp()), int(following.timestamp())
+    return counts.filter((F.col("epoch_s") >= start) & (F.col("epoch_s") < end)).select(*COUNT_COLUMNS)
+
+
 def preview(counts: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows in time order, then key, category and count."""
     order = [F.col(c).asc() for c in ("epoch_s", "channel_id", "category", "intensity")]
@@ -91,14 +105,9 @@ def reading_fault_report(counts: DataFrame) -> DataFrame:
     Columns: channel_id, rows, negative_rows, zero_rows, extra_copies, intervals, max_intensity.
     """
     # The labels always agree with the epoch, so rows equal in all six columns
-    # are the rows equal in these four; the shuffle key stays small. One
-    # shuffle by channel and interval serves both the copy and the interval
-    # level: few rows share an exact copy, so a partial aggregate before it
-    # would save little, and a hot channel still spreads over its intervals.
-    by_interval = counts.select("channel_id", "epoch_s", "category", "intensity").repartition(
-        "channel_id", "epoch_s"
-    )
-    distinct_rows = by_interval.groupBy("channel_id", "epoch_s", "category", "intensity").agg(
+    # are the rows equal in these four; the shuffle key stays small. Copies
+    # collapse on the task that read them, before anything is shuffled.
+    distinct_rows = counts.groupBy("channel_id", "epoch_s", "category", "intensity").agg(
         F.count(F.lit(1)).alias("_copies")
     )
     per_interval = distinct_rows.groupBy("channel_id", "epoch_s").agg(

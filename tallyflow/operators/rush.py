@@ -109,15 +109,15 @@ def rush_averages_by_month(
     return _site_means(totals, ["month"]).select("site_id", "month", *RUSH_COLUMNS)
 
 
-def channel_period_sums(totals: DataFrame) -> DataFrame:
-    """Per channel and period: the summed interval totals and the number of intervals.
+def channel_period_sums(totals: DataFrame, *keys: str) -> DataFrame:
+    """Per channel, period and further ``keys``: the summed interval totals and the number of intervals.
 
     ``totals`` is :func:`period_totals`. Sums rather than means, so that
     channels of one site can be combined exactly later on.
 
-    Columns: channel_id, period, total_sum, intervals.
+    Columns: channel_id, period, the keys, total_sum, intervals.
     """
-    return totals.groupBy("channel_id", "period").agg(
+    return totals.groupBy("channel_id", "period", *keys).agg(
         F.sum("total").alias("total_sum"), F.count(F.lit(1)).alias("intervals")
     )
 

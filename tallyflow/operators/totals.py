@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.labels import with_labels
+from tallyflow.functions.labels import SECONDS_PER_DAY, day_number, with_labels
 
 
 def interval_totals(counts: DataFrame, labels: bool = True) -> DataFrame:
@@ -31,3 +31,35 @@ def interval_totals(counts: DataFrame, labels: bool = True) -> DataFrame:
 def positive_totals(totals: DataFrame) -> DataFrame:
     """Keep interval totals above zero; must run after the categories are summed."""
     return totals.filter(F.col("total") > 0)
+
+
+def fill_interval_gaps(counts: DataFrame) -> DataFrame:
+    """Each channel's whole series of quarter hours, missing totals estimated.
+
+    An estimate is the mean of the channel's counted totals in the same slot
+    on the same day of the week, else in the same slot on any day, else null.
+
+    Columns: channel_id, epoch_s, total, filled.
+    """
+    totals = interval_totals(counts, labels=False)
+    second = F.pmod("epoch_s", F.lit(SECONDS_PER_DAY))
+    weekday = F.pmod(day_number("epoch_s"), F.lit(7))
+    # Days first, so that no task makes a channel's whole series at once.
+    span = totals.groupBy("channel_id").agg(F.min("epoch_s").alias("first"), F.max("epoch_s").alias("last"))
+    days = span.withColumn("day", F.explode(F.sequence(day_number("first"), day_number("last"))))
+    midnight = F.col("day").cast("long") * SECONDS_PER_DAY
+    series = days.withColumn("epoch_s", F.explode(F.sequence(midnight, midnight + SECONDS_PER_DAY - 900, F.lit(900).cast("long"))))
+    series = series.filter("epoch_s BETWEEN first AND last").select("channel_id", "epoch_s")
+    usual = totals.groupBy("channel_id", weekday.alias("weekday"), second.alias("second")).agg(
+        F.sum("total").alias("sum"), F.count("*").alias("rows")
+    )
+    any_day = usual.groupBy("channel_id", "second").agg((F.sum("sum") / F.sum("rows")).alias("slot_mean"))
+    joined = (
+        series.join(totals, ["channel_id", "epoch_s"], "left").withColumns({"weekday": weekday, "second": second})
+        .join(usual, ["channel_id", "weekday", "second"], "left").join(any_day, ["channel_id", "second"], "left")
+    )
+    estimate = F.coalesce(F.col("sum") / F.col("rows"), F.col("slot_mean"))
+    return joined.select(
+        "channel_id", "epoch_s", F.coalesce(F.col("total").cast("double"), estimate).alias("total"),
+        F.col("total").isNull().alias("filled"),
+    )

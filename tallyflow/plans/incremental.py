@@ -12,7 +12,8 @@ arrived.
 dimension takes the code-point maximum of each column per channel, and a
 maximum can be merged in any order and any number of times, so the stored
 per-channel maxima absorb each file with one small aggregate; the clean
-dimension is derived from them after every file.
+dimension is derived from them after every file. Both tables are replaced as
+a whole, and a write that fails midway leaves the old version in force.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from tallyflow.operators.dimension import (
 )
 from tallyflow.operators.flow import FLOW_COLUMNS, flow_measures, site_intervals
 from tallyflow.functions.labels import with_labels
-from tallyflow.plans.tables import merge_into, overwrite_table, read_table, write_partitions
-from tallyflow.session import reliable_checkpoint
+from tallyflow.plans.tables import merge_into, read_table
+from tallyflow.session import Scratch, reliable_checkpoint
+from tallyflow.sources.store import read_current, replace_table, slot_in_use
 
 
 class SiteFlowTable:
@@ -55,7 +57,10 @@ class SiteFlowTable:
         rows = batch.select(*schemas.COUNTS.fieldNames()).withColumns(
             {"month": month_label("epoch_s"), "batch": F.lit(int(batch_id))}
         )
-        rows = reliable_checkpoint(rows)
+        with Scratch(self.spark) as scratch:
+            self._merge(scratch.keep(rows), scratch)
+
+    def _merge(self, rows: DataFrame, scratch: Scratch) -> None:
         (
             rows.hint("rebalance", "month").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -71,7 +76,7 @@ class SiteFlowTable:
         flow = with_labels(flow_measures(both)).select(*FLOW_COLUMNS)
         merge_into(
             self.spark, self.flow_path, flow.withColumn("month", month_label("epoch_s")),
-            ["site_id", "epoch_s"], "month",
+            ["site_id", "epoch_s"], ["month"], scratch,
         )
 
     def read(self) -> DataFrame:
@@ -108,17 +113,18 @@ class SiteDimension:
     def apply(self, site_records: DataFrame) -> None:
         """Merge the records of one site file (or several); re-applying one changes nothing."""
         incoming = dedupe_sites(exclude_sites(site_records, self.excluded))
-        stored = read_table(self.spark, self.maxima_path)
-        merged = incoming if stored is None else dedupe_sites(stored.unionByName(incoming))
-        overwrite_table(merged, self.maxima_path)
+        merged = incoming
+        if slot_in_use(self.spark, self.maxima_path):
+            merged = dedupe_sites(read_current(self.spark, self.maxima_path).unionByName(incoming))
+        replace_table(merged, self.maxima_path)
         dimension = override_coordinates(
-            cast_coordinates(self.spark.read.parquet(self.maxima_path)), self.overrides
+            cast_coordinates(read_current(self.spark, self.maxima_path)), self.overrides
         ).select("channel_id", *DIMENSION_TEXT)
-        overwrite_table(dimension, self.dimension_path)
+        replace_table(dimension, self.dimension_path)
 
     def read(self) -> DataFrame:
         """The stored dimension."""
-        return self.spark.read.schema(schemas.SITES).parquet(self.dimension_path)
+        return read_current(self.spark, self.dimension_path, schemas.SITES)
 
 
 def apply_site_files(dimension: SiteDimension, site_rows: DataFrame, files: Sequence[str]) -> DataFrame:

@@ -1,24 +1,29 @@
 """Jobs: read the input tables of a folder and run one analysis end to end.
 
 Every job takes the session and the folder holding the input tables
-(``readings``, ``site_rows``, ``csv_lines`` and ``source_list``, each stored
-as ``<name>.parquet``) and returns a DataFrame. Jobs whose result has a stored
-name save it under that name and return the saved rows, persisted; the store
+(such as ``readings``, ``site_rows`` and ``csv_lines``, each stored as
+``<name>.parquet``) and returns a DataFrame. Jobs whose result has a stored
+name save it under that name and return the saved rows, read back; the store
 folder is described in :mod:`tallyflow.session`.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow import presets, schemas
 from tallyflow.operators import (
     balance, dimension, flow, markers, peaks, profiles, quality, rush, totals,
 )
 from tallyflow.sources import counts as count_lines
-from tallyflow.sources import delimited, sites as site_lines
-from tallyflow.sources.store import read_input, save_and_keep, save_result, read_result
+from tallyflow.sources import archives, delimited, sites as site_lines
+from tallyflow.plans import ingest
+from tallyflow.session import reliable_checkpoint, store_root
+from tallyflow.sources.store import (
+    read_counts, read_input, read_rejects, read_result, read_sites, result_path, save_and_read, save_result,
+    write_base_tables, write_rejects, write_sites,
+)
 
 
 # Inputs ---------------------------------------------------------------------
@@ -61,19 +66,19 @@ def network_of(spark: SparkSession, tables: str) -> DataFrame:
 
 def site_flow(spark: SparkSession, tables: str) -> DataFrame:
     """Inflow, outflow, net flow and volume per site and interval, saved as ``flow``."""
-    return save_and_keep(spark, flow_of(spark, tables), presets.RESULT_FLOW)
+    return save_and_read(spark, flow_of(spark, tables), presets.RESULT_FLOW)
 
 
 def overall_balance(spark: SparkSession, tables: str) -> DataFrame:
     """The network's running balance over all time, saved as ``overallbudget``."""
     result = balance.overall_balance(network_of(spark, tables))
-    return save_and_keep(spark, result, presets.RESULT_OVERALL_BALANCE)
+    return save_and_read(spark, result, presets.RESULT_OVERALL_BALANCE)
 
 
 def daily_balance(spark: SparkSession, tables: str) -> DataFrame:
     """The network's running balance restarting each day, saved as ``budget``."""
     result = balance.daily_balance(network_of(spark, tables))
-    return save_and_keep(spark, result, presets.RESULT_DAILY_BALANCE)
+    return save_and_read(spark, result, presets.RESULT_DAILY_BALANCE)
 
 
 def daily_balance_extremes(spark: SparkSession, tables: str) -> DataFrame:
@@ -159,6 +164,47 @@ def unmatched_channels(spark: SparkSession, tables: str) -> DataFrame:
     return flow.unmatched_channels(readings(spark, tables), dimension_of(spark, tables))
 
 
+def holiday_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """The network's average day on weekdays, weekends, holidays and other marked days."""
+    return profiles.holiday_profile(network_of(spark, tables), read_input(spark, tables, "calendar"))
+
+
+def forecast_site_volume(spark: SparkSession, tables: str, start: int = 1448928000) -> DataFrame:
+    """Expected volume per site and quarter hour of the month from ``start``, 1 December 2015 by default."""
+    return profiles.forecast_site_volume(flow_of(spark, tables), start)
+
+
+def volume_by_district(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly traffic by district and road class with all subtotals."""
+    return flow.volume_by_district(flow_of(spark, tables), site_rows(spark, tables))
+
+
+def refresh_named_results(spark: SparkSession, tables: str) -> DataFrame:
+    """Save all named results anew from the tables as they are, and report each one's rows and total.
+
+    Columns: name, rows, total.
+    """
+    flows = save_and_read(spark, flow_of(spark, tables), presets.RESULT_FLOW)
+    network = reliable_checkpoint(balance.network_totals(flows))
+    counts = readings(spark, tables)
+    means = sum((F.col(c) for c in rush.RUSH_COLUMNS[1:]), F.col(rush.RUSH_COLUMNS[0]))
+    results = {
+        presets.RESULT_FLOW: (flows, F.col("volume")),
+        presets.RESULT_PEAKS: (peaks.peak_intensity(counts), F.col("peak")),
+        presets.RESULT_RUSH: (rush.rush_averages(counts), means),
+        presets.RESULT_OVERALL_BALANCE: (balance.overall_balance(network), F.col("balance")),
+        presets.RESULT_DAILY_BALANCE: (balance.daily_balance(network), F.col("balance")),
+    }
+    report = None
+    for name, (result, measure) in results.items():
+        saved = result if name == presets.RESULT_FLOW else save_and_read(spark, result, name)
+        row = saved.agg(
+            F.lit(name).alias("name"), F.count("*").alias("rows"), F.coalesce(F.sum(measure.cast("double")), F.lit(0.0)).alias("total")
+        )
+        report = row if report is None else report.union(row)
+    return report
+
+
 # Peaks and totals -----------------------------------------------------------
 
 def interval_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,10 +212,15 @@ def interval_totals(spark: SparkSession, tables: str) -> DataFrame:
     return totals.interval_totals(readings(spark, tables))
 
 
+def fill_interval_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Each channel's whole series of quarter hours, with missing totals estimated."""
+    return totals.fill_interval_gaps(readings(spark, tables))
+
+
 def peak_intensity(spark: SparkSession, tables: str) -> DataFrame:
     """Each channel's busiest intervals, saved as ``maximum``."""
     result = peaks.peak_intensity(readings(spark, tables))
-    return save_and_keep(spark, result, presets.RESULT_PEAKS)
+    return save_and_read(spark, result, presets.RESULT_PEAKS)
 
 
 def monthly_peak_intensity(spark: SparkSession, tables: str) -> DataFrame:
@@ -192,7 +243,7 @@ def peak_markers(spark: SparkSession, tables: str) -> DataFrame:
 def rush_averages(spark: SparkSession, tables: str) -> DataFrame:
     """Four rush means per site, saved as ``point_rush``."""
     result = rush.rush_averages(readings(spark, tables))
-    return save_and_keep(spark, result, presets.RESULT_RUSH)
+    return save_and_read(spark, result, presets.RESULT_RUSH)
 
 
 def rush_averages_by_month(spark: SparkSession, tables: str) -> DataFrame:
@@ -214,13 +265,9 @@ def rush_markers(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_sites(spark: SparkSession, tables: str) -> DataFrame:
     """The clean site dimension, written to the store replacing the old one."""
-    from tallyflow.sources.store import write_sites
-    from tallyflow.session import store_root
-
     root = store_root(spark)
-    sites = dimension_of(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    write_sites(sites, root)
-    return sites
+    write_sites(dimension_of(spark, tables), root)
+    return read_sites(spark, root)
 
 
 def list_sites(spark: SparkSession, tables: str) -> DataFrame:
@@ -238,6 +285,16 @@ def reproject_sites(spark: SparkSession, tables: str) -> DataFrame:
     return dimension.reproject_sites(dimension_of(spark, tables))
 
 
+def reproject_points(spark: SparkSession, tables: str) -> DataFrame:
+    """WGS84 position of every complete grid point."""
+    return dimension.reproject_points(read_input(spark, tables, "grid_points"))
+
+
+def site_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods in which each channel's site record stayed the same."""
+    return dimension.site_history(site_rows(spark, tables))
+
+
 def site_record_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Channels whose monthly site records disagree."""
     return dimension.site_record_conflicts(site_rows(spark, tables))
@@ -303,19 +360,15 @@ def drop_header_lines(spark: SparkSession, tables: str, suffix: str = presets.CO
 
 
 def load_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Count rows of all count-file lines, bad lines left to the rejects table."""
-    return count_lines.load_counts(csv_lines(spark, tables), keep_rejects=True)
+    """Count rows of all count-file lines; bad lines go to the rejects table beside the stored counts."""
+    return count_lines.load_counts(csv_lines(spark, tables), rejects_root=store_root(spark))
 
 
 def quarantine_bad_count_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The rejects of a count load, written beside the stored counts table."""
-    from tallyflow.sources.store import write_rejects
-    from tallyflow.session import store_root
-
     root = store_root(spark)
-    rejects = count_lines.quarantine_bad_count_lines(csv_lines(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
-    write_rejects(rejects, root)
-    return rejects
+    write_rejects(count_lines.quarantine_bad_count_lines(csv_lines(spark, tables)), root)
+    return read_rejects(spark, root)
 
 
 def load_raw_sites(spark: SparkSession, tables: str) -> DataFrame:
@@ -326,24 +379,40 @@ def load_site_attributes(spark: SparkSession, tables: str) -> DataFrame:
     return site_lines.load_site_attributes(csv_lines(spark, tables))
 
 
+def ingest_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the delivered archives, damaged and repeated ones among them, into the store."""
+    return ingest.ingest_deliveries(read_input(spark, tables, "archive_files"), store_root(spark))
+
+
+def quarantine_bad_site_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Site-file lines of the delivered archives that a load cannot use."""
+    return ingest.bad_site_lines(read_input(spark, tables, "archive_files"), store_root(spark))
+
+
+def unpack_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line of every sound delivered archive; the archive column holds the delivery's id."""
+    delivered = read_input(spark, tables, "archive_files")
+    return archives.unpack_archives(delivered.select(F.col("file_id").cast("string").alias("archive"), "content"))
+
+
 # Stored tables --------------------------------------------------------------
 
 def store_base_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Write the counts (by month) and sites tables, replacing older ones; read counts back."""
-    from tallyflow.sources.store import read_counts, write_base_tables
-    from tallyflow.session import store_root
-
     root = store_root(spark)
     write_base_tables(readings(spark, tables), dimension_of(spark, tables), root)
     return read_counts(spark, root)
 
 
+def readings_for_month(spark: SparkSession, tables: str, month: str = "2015-10") -> DataFrame:
+    """The counts of one calendar month, read from the row groups that hold it."""
+    return quality.within_month(readings(spark, tables), month)
+
+
 def save_named_result(spark: SparkSession, tables: str, name: str = presets.RESULT_PEAKS) -> DataFrame:
     """Save the peaks under ``name`` twice, replacing then appending, and read them back
     from a new session."""
-    from tallyflow.sources.store import result_path
-
-    result = peaks.peak_intensity(readings(spark, tables))
+    result = reliable_checkpoint(peaks.peak_intensity(readings(spark, tables)))
     save_result(spark, result, name, "overwrite")
     save_result(spark, result, name, "append")
     return read_result(spark.newSession(), name, result_path(spark, name))
@@ -355,7 +424,4 @@ def ingest_archives(spark: SparkSession, tables: str) -> DataFrame:
     Returns the per-archive report; the stored tables are replaced only when
     no archive is missing.
     """
-    from tallyflow.plans.ingest import ingest_lines
-    from tallyflow.session import store_root
-
-    return ingest_lines(source_list(spark, tables), csv_lines(spark, tables), store_root(spark))
+    return ingest.ingest_lines(source_list(spark, tables), csv_lines(spark, tables), store_root(spark))

@@ -3,10 +3,11 @@
 A merge replaces the rows of the given keys (or whole key groups) in the
 partitions the updates touch, and leaves every other partition alone. The
 touched partitions are read, the replaced rows are dropped, the updates are
-added, and the result is checkpointed before it is written back with dynamic
-partition overwrite, so a partition is never read and overwritten by the
-same job. Updates that carry absolute values make a merge idempotent:
-running it again after a failure gives the same table.
+added, and the result is copied to scratch storage before it is written back
+with dynamic partition overwrite, so a partition is never read and overwritten
+by the same job. Updates that carry absolute values make a merge idempotent:
+running it again after a failure gives the same table. The scratch copies are
+gone when the merge's caller is done.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallyflow.session import reliable_checkpoint
+from tallyflow.session import Scratch, hadoop_path
 
-# Channels are spread over this many partitions of a channel-keyed table.
-DEFAULT_BUCKETS = 64
+# Channels are spread over this many partitions in each month of a channel-keyed table.
+DEFAULT_BUCKETS = 8
 
 
 def channel_bucket(channel_id: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -29,17 +30,10 @@ def channel_bucket(channel_id: Column | str, buckets: int = DEFAULT_BUCKETS) ->
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists in its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path``, or None when nothing was written there yet."""
-    if not path_exists(spark, path):
+    files, place = hadoop_path(spark, path)
+    if not files.exists(place):
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
@@ -51,57 +45,49 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         raise
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace only the partitions present in ``df``.
 
-    Rows are rebalanced by the partition column, so each task writes to few
+    Rows are rebalanced by the partition columns, so each task writes to few
     partitions, and adaptive execution splits a partition that one hot key
     made large over several tasks.
     """
     (
-        df.hint("rebalance", partition_col)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(path)
     )
 
 
+def in_partitions(table: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Rows of ``table`` in the given partitions; the scan leaves the other folders alone."""
+    names = partitions.columns
+    listed = [tuple(row) for row in partitions.distinct().collect()]
+    if not listed:
+        return table.limit(0)
+    return table.filter(F.struct(*names).isin([F.struct(*map(F.lit, row)) for row in listed]))
+
+
 def merge_into(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    replace_cols: Sequence[str],
-    partition_col: str,
-    replaced: DataFrame | None = None,
+    spark: SparkSession, path: str, updates: DataFrame, replace_cols: Sequence[str], partition_cols: Sequence[str],
+    scratch: Scratch,
 ) -> DataFrame:
     """Replace, in the partitions ``updates`` touches, every row sharing ``replace_cols`` with an update.
 
-    ``updates`` must hold ``partition_col``, and rows with equal
-    ``replace_cols`` must fall in the same partition. ``replaced`` (columns
-    ``replace_cols`` and ``partition_col``) names the keys to drop when they
-    are more than the updates' own, such as groups that lost all their rows.
-    Returns the updates as checkpointed for the merge, for callers that read
-    them again.
+    ``updates`` must hold ``partition_cols``, and rows with equal
+    ``replace_cols`` must fall in the same partition. Returns the updates as
+    copied to ``scratch``, for callers that read them again.
     """
-    updates = reliable_checkpoint(updates)
-    if replaced is None:
-        replaced = updates.select(*replace_cols, partition_col)
-    replaced = replaced.distinct()
-    touched = [r[0] for r in replaced.select(partition_col).distinct().collect()]
-    if not touched:
+    updates = scratch.keep(updates)
+    if updates.isEmpty():
         return updates
     existing = read_table(spark, path)
-    if existing is None:
-        merged = updates
-    else:
-        current = existing.filter(F.col(partition_col).isin(touched))
-        kept = current.join(replaced.select(*replace_cols), list(replace_cols), "left_anti")
-        merged = kept.unionByName(updates.select(*existing.columns))
-    write_partitions(reliable_checkpoint(merged), path, partition_col)
+    merged = updates
+    if existing is not None:
+        current = in_partitions(existing, updates.select(*partition_cols))
+        kept = current.join(updates.select(*replace_cols).distinct(), list(replace_cols), "left_anti")
+        merged = scratch.keep(kept.unionByName(updates.select(*existing.columns)))
+    write_partitions(merged, path, *partition_cols)
     return updates
-
-
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path``, after cutting the lineage to it."""
-    reliable_checkpoint(df).write.mode("overwrite").parquet(path)

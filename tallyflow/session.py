@@ -9,6 +9,7 @@ cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,39 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path in it; works for any store Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+class Scratch:
+    """Copies of tables in the shared checkpoint folder, deleted when the ``with`` block ends.
+
+    For work that writes its result before it ends, such as a stream's batch:
+    a long-running job leaves nothing behind. The copies survive lost executors.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{checkpoint_root(spark)}/scratch-{uuid.uuid4().hex}"
+        self.copies = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, place = hadoop_path(self.spark, self.folder)
+        files.delete(place, True)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and read it from the copy."""
+        self.copies += 1
+        path = f"{self.folder}/{self.copies}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def table_size(df: DataFrame) -> tuple[int, int]:
     """Rows of ``df`` and the bytes they take as Spark's binary rows, in one pass.
 

@@ -2,13 +2,24 @@
 
 A ZIP archive cannot be split, so each archive is expanded by one task; its
 members are streamed line by line and handed to Spark in bounded batches,
-so no member is ever held whole in memory. Lines are split at ``\\n`` only and
-keep any ``\\r``, as the files were written. Text is read as UTF-8, with
-Latin-1 as the fallback for members that are not valid UTF-8.
+so no member is ever held whole in memory. The archive itself is one binary
+value, which Spark limits to 2 GB. Lines are split at ``\\n`` only and keep any
+``\\r``, as the files were written. A member is read as UTF-8, or as Latin-1 if
+any of it is not valid UTF-8.
+
+An archive is corrupt if it is no complete ZIP file or if any member cannot be
+unpacked with a matching checksum. Nothing of it is used.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
+import itertools
+import lzma
+import struct
+import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,44 +42,63 @@ UNPACKED = T.StructType(
 BATCH_LINES = 10_000
 
 
-def _decode(raw: bytes) -> str:
+def _member_encodings(archive: zipfile.ZipFile) -> dict[str, str]:
+    """Each member's text encoding; reading them all to the end also checks their checksums."""
+    found = {}
+    for info in archive.infolist():
+        decoder, encoding = codecs.getincrementaldecoder("utf-8")(), "utf-8"
+        with archive.open(info) as stream:
+            while True:
+                chunk = stream.read(1 << 20)
+                if encoding == "utf-8":
+                    try:
+                        decoder.decode(chunk, final=not chunk)
+                    except UnicodeDecodeError:
+                        encoding = "latin-1"
+                if not chunk:
+                    break
+        found[info.filename] = encoding
+    return found
+
+
+def _archive_rows(name: str, content: bytes) -> Iterator[tuple]:
+    """The archive's outcome, with line number 0 and no member, then all lines of all members."""
     try:
-        return raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return raw.decode("latin-1")
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        encodings = _member_encodings(archive)
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError,
+            NotImplementedError, RuntimeError, struct.error) as exc:  # what damaged bytes can raise
+        yield name, None, 0, f"{type(exc).__name__}: {exc}"
+        return
+    yield name, None, 0, None
+    for info in archive.infolist():
+        if info.is_dir():
+            continue
+        with archive.open(info) as stream:
+            for number, raw in enumerate(stream, start=1):
+                yield name, info.filename, number, raw.removesuffix(b"\n").decode(encodings[info.filename])
 
 
-def _member_lines(stream) -> Iterator[str]:
-    """Lines of a member read as a stream, without their ``\\n``; a final newline adds no line."""
-    for raw in stream:
-        yield _decode(raw[:-1] if raw.endswith(b"\n") else raw)
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for name, content in zip(batch["archive"], batch["content"]):
+            rows = _archive_rows(name, content)
+            while part := list(itertools.islice(rows, BATCH_LINES)):
+                yield pd.DataFrame(part, columns=UNPACKED.fieldNames())
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import io
-    import zipfile
+def unpack_with_outcomes(fetched: DataFrame) -> DataFrame:
+    """All lines as :func:`unpack_archives` gives them, and one more row per archive.
 
-    for batch in batches:
-        for archive, content in zip(batch["archive"], batch["content"]):
-            if content is None:
-                continue
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    rows: list[tuple] = []
-                    with zf.open(info) as stream:
-                        for no, line in enumerate(_member_lines(stream), start=1):
-                            rows.append((archive, info.filename, no, line))
-                            if len(rows) >= BATCH_LINES:
-                                yield pd.DataFrame(rows, columns=UNPACKED.fieldNames())
-                                rows = []
-                    if rows:
-                        yield pd.DataFrame(rows, columns=UNPACKED.fieldNames())
+    That row has no member and line number 0; its line is null for a sound
+    archive, else it says what is wrong with it. Archives without content,
+    which could not be fetched, give no row.
+    """
+    return fetched.filter(F.col("content").isNotNull()).select("archive", "content").mapInPandas(_unpack, UNPACKED)
 
 
 def unpack_archives(fetched: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Every line of every member of every fetched archive.
+    """Every line of every member of every sound archive.
 
     The lines are spread afterwards, so later stages do not run one task per
     archive: into ``partitions`` when given, else by a rebalance that adaptive
@@ -77,7 +107,7 @@ def unpack_archives(fetched: DataFrame, partitions: int | None = None) -> DataFr
 
     Columns: archive, member, line_no, line.
     """
-    lines = fetched.filter(F.col("content").isNotNull()).mapInPandas(_unpack, UNPACKED)
+    lines = unpack_with_outcomes(fetched).filter(F.col("member").isNotNull())
     if partitions is None:
         return lines.hint("rebalance")
     return lines.repartition(partitions)

@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import presets, schemas
-from tallyflow.functions.labels import (
-    CENTURY_PIVOT, DATE_PATTERN, SECONDS_PER_DAY, TIME_PATTERN, date_text_of, is_integer_text,
-    slot_text_of,
-)
-from tallyflow.sources.delimited import member_headers, select_members, spread_lines, with_member_header
-from tallyflow.session import DEFAULT_BROADCAST_ROWS
+from tallyflow.functions.labels import date_text_of, epoch_of, is_integer_text, label_parts, slot_text_of
+from tallyflow.sources.delimited import member_headers, select_members, with_member_header
+from tallyflow.session import DEFAULT_BROADCAST_ROWS, reliable_checkpoint
+from tallyflow.sources.store import write_rejects
 
 MIN_COUNT_FIELDS = 5
 
@@ -61,9 +59,7 @@ def parse_count_fields(data: DataFrame) -> DataFrame:
     """Typed columns and a ``reason`` (null for good lines) for count data lines.
 
     ``data`` needs ``fields`` (the line's fields) and the position columns of
-    :func:`count_header_positions`. The date is validated by Spark's own
-    calendar with a fixed pattern; two-digit years 69-99 are then moved back
-    a century, which never changes whether a day exists.
+    :func:`count_header_positions`.
     """
     fields = F.col("fields")
     bound = data.withColumns(
@@ -76,33 +72,22 @@ def parse_count_fields(data: DataFrame) -> DataFrame:
             "category": _field("_category_pos"),
         }
     )
-    date_text, time_text = F.col("_date_text"), F.col("_time_text")
-    parsed_date = F.when(date_text.rlike(DATE_PATTERN), F.try_to_date(date_text, "d-M-yy"))
-    yy = F.substring(date_text, -2, 2).try_cast("int")
-    time_parts = F.split(time_text, ":")
-    hour, minute = F.get(time_parts, 0).try_cast("int"), F.get(time_parts, 1).try_cast("int")
     typed = bound.withColumns(
-        {
-            "_date": F.when(yy > CENTURY_PIVOT, F.add_months(parsed_date, -1200)).otherwise(parsed_date),
-            "_time_valid": F.coalesce(time_text.rlike(TIME_PATTERN), F.lit(False)) & (hour <= 23) & (minute <= 59),
-            "_hour": hour,
-            "_minute": minute,
-            "_count_ok": is_integer_text("_count_text", "long"),
-        }
+        {f"_{name}": part for name, part in label_parts("_date_text", "_time_text").items()}
+        | {"_count_ok": is_integer_text("_count_text", "long")}
     )
     reason = (
         F.when(F.size(fields) < MIN_COUNT_FIELDS, F.lit("short_row"))
         .when(~F.col("_count_ok"), F.lit("bad_count"))
         .when(F.col("_date").isNull(), F.lit("bad_date"))
-        .when(~F.coalesce(F.col("_time_valid"), F.lit(False)), F.lit("bad_time"))
+        .when(~F.col("_time_valid"), F.lit("bad_time"))
     )
     day = F.col("_date")
     return typed.withColumns(
         {
             "reason": reason,
             "intensity": F.col("_count_text").try_cast("long"),
-            "epoch_s": F.unix_date(day).cast("long") * SECONDS_PER_DAY
-            + (F.col("_hour") * 3600 + F.col("_minute") * 60).cast("long"),
+            "epoch_s": epoch_of(day, F.col("_hour"), F.col("_minute")),
             "date_text": date_text_of(F.dayofmonth(day), F.month(day), F.pmod(F.year(day), F.lit(100))),
             "slot": slot_text_of(F.col("_hour"), F.col("_minute")),
         }
@@ -120,7 +105,8 @@ def parse_count_lines(lines: DataFrame, headers: DataFrame | None = None,
     chosen = select_members(lines, presets.COUNT_SUFFIX)
     if headers is None:
         headers = member_headers(chosen)
-    marked = with_member_header(spread_lines(chosen), count_header_positions(headers), broadcast_rows)
+    headers = reliable_checkpoint(count_header_positions(headers))  # one row per member, read again to measure and join it
+    marked = with_member_header(chosen.hint("rebalance"), headers, broadcast_rows)
     marked = marked.filter("is_data")
     parsed = parse_count_fields(marked.withColumn("fields", F.split("text", ";", -1)))
     return evaluated_once(parsed, PARSED_COLUMNS)
@@ -161,19 +147,20 @@ def quarantine_bad_count_lines(lines: DataFrame) -> DataFrame:
     return rejected_lines(parse_count_lines(lines))
 
 
-def load_counts(lines: DataFrame, keep_rejects: bool = True) -> DataFrame:
+def load_counts(lines: DataFrame, rejects_root: str | None = None) -> DataFrame:
     """Count rows of all count-file lines that parse.
 
-    With ``keep_rejects`` bad lines are left to :func:`quarantine_bad_count_lines`
-    (the rejects table of the load); without it the load fails on the first
-    bad line it finds.
+    A line that does not parse fails the load. With ``rejects_root`` such
+    lines are written to the rejects table under that folder instead.
 
     Columns: channel_id, date_text, slot, category, intensity, epoch_s.
     """
     parsed = parse_count_lines(lines)
-    if not keep_rejects:
-        bad = rejected_lines(parsed).limit(5).collect()
-        if bad:
-            sample = "; ".join(f"{r.member}:{r.line_no} {r.reason}" for r in bad)
-            raise BadLinesError(f"count lines that do not parse: {sample}")
+    if rejects_root is not None:
+        write_rejects(rejected_lines(parsed), rejects_root)
+        return good_rows(parsed)
+    bad = rejected_lines(parsed).limit(5).collect()
+    if bad:
+        sample = "; ".join(f"{r.member}:{r.line_no} {r.reason}" for r in bad)
+        raise BadLinesError(f"count lines that do not parse: {sample}")
     return good_rows(parsed)

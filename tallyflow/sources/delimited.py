@@ -23,22 +23,6 @@ def select_members(lines: DataFrame, suffix: str = presets.COUNT_SUFFIX) -> Data
     return lines.filter(F.col("member").endswith(f"{suffix}.csv"))
 
 
-def spread_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """Lines spread over at least one task per core of the cluster.
-
-    Parsing lines is CPU work, and a few large files arrive as a few scan
-    splits. A scan that already has a split per core is returned unchanged,
-    so a large input pays no shuffle. Partitioning by a hash of ``key``
-    rather than round robin gives a retried task the same rows.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, key)
-
-
 def split_fields(text) -> "F.Column":
     """Fields of a line at every separator, empty ones kept, after one trailing CR is removed."""
     return F.split(strip_one_cr(text), SEPARATOR, -1)
@@ -85,10 +69,14 @@ def drop_header_lines(
 
     Columns: line_id, archive, member, line_no, fields, header.
     """
-    chosen = select_members(lines, suffix)
-    marked = with_member_header(chosen, broadcast_rows=broadcast_rows)
+    return data_lines(lines, suffix, broadcast_rows).drop("line")
+
+
+def data_lines(lines: DataFrame, suffix: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """As :func:`drop_header_lines`, with the ``line`` itself too."""
+    marked = with_member_header(select_members(lines, suffix), broadcast_rows=broadcast_rows)
     return marked.filter("is_data").select(
-        "line_id", "archive", "member", "line_no",
+        "line_id", "archive", "member", "line_no", "line",
         F.split("text", SEPARATOR, -1).alias("fields"),
         F.split(F.col("header_text"), SEPARATOR, -1).alias("header"),
     )

@@ -133,7 +133,3 @@ FROM listed l LEFT JOIN present p ON l.archive = p.archive
 LEFT JOIN count_lines c ON l.archive = c.archive
 LEFT JOIN site_lines s ON l.archive = s.archive
 """
-
-UNPACKED_LINES = r"""
-SELECT regexp_extract(archive, '([^/]+)$', 1) AS archive, member, line_no, line FROM csv_lines
-"""

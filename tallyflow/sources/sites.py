@@ -20,7 +20,11 @@ def load_raw_sites(lines: DataFrame) -> DataFrame:
 
     Columns: channel_id, street, site_id, direction, x_rd, y_rd.
     """
-    data = _site_data(lines, presets.SITE_MIN_FIELDS)
+    return raw_site_rows(_site_data(lines, presets.SITE_MIN_FIELDS))
+
+
+def raw_site_rows(data: DataFrame) -> DataFrame:
+    """The columns of :func:`load_raw_sites` from data lines with their fields and header."""
     f, h = F.col("fields"), F.col("header")
     return data.select(
         field_named(f, h, presets.SITE_HEADER_CHANNEL).alias("channel_id"),

@@ -1,4 +1,9 @@
-"""Stored tables: the counts fact table, the site dimension and named results.
+"""Stored tables: the counts fact table, the site dimension, rejects and named results.
+
+A stored table has two slots. A new version is written to the slot that is not
+in use, and readers take the slot that was completed last, so a write that
+fails midway leaves the old version in force. A DataFrame read from a table
+stays valid until the table has been replaced twice.
 
 The counts table is partitioned by calendar month (``yyyy-mm`` of the event
 time read as UTC), so a monthly report reads only its own folder. Writers
@@ -7,14 +12,13 @@ replace the table they are given; named results take any save mode.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow import schemas
 from tallyflow.functions.labels import month_label
-from tallyflow.session import store_root
+from tallyflow.session import hadoop_path, store_root
 
 MONTH_COLUMN = "month"
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -28,6 +32,38 @@ def read_input(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+SLOTS = ("a", "b")
+
+
+def _completed(spark: SparkSession, slot: str) -> int | None:
+    """When the last write to a slot was completed, or None if it holds no complete table."""
+    files, marker = hadoop_path(spark, f"{slot}/_SUCCESS")
+    return files.getFileStatus(marker).getModificationTime() if files.exists(marker) else None
+
+
+def slot_in_use(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the current version of the table at ``path``, or None."""
+    done = [(when, slot) for s in SLOTS if (when := _completed(spark, slot := f"{path}/{s}")) is not None]
+    return max(done)[1] if done else None
+
+
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a new version of the table at ``path``; it comes into force once it is complete."""
+    used = slot_in_use(df.sparkSession, path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path}/{SLOTS[1] if used == f'{path}/{SLOTS[0]}' else SLOTS[0]}")
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current version of the table at ``path``."""
+    used = slot_in_use(spark, path)
+    if used is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(used)
+
+
 def counts_path(root: str) -> str:
     return f"{root.rstrip('/')}/counts"
 
@@ -48,24 +84,22 @@ def write_counts(counts: DataFrame, root: str) -> None:
     the share of a channel that holds much of a month over several tasks and
     merges small shares, so file sizes stay even under skew.
     """
-    (
+    rows = (
         counts.select(*schemas.COUNTS.fieldNames())
         .withColumn(MONTH_COLUMN, month_label("epoch_s"))
         .hint("rebalance", MONTH_COLUMN, "channel_id")
-        .write.mode("overwrite")
-        .partitionBy(MONTH_COLUMN)
-        .parquet(counts_path(root))
     )
+    replace_table(rows, counts_path(root), MONTH_COLUMN)
 
 
 def write_sites(sites: DataFrame, root: str) -> None:
     """Replace the site dimension under ``root``."""
-    sites.select(*schemas.SITES.fieldNames()).write.mode("overwrite").parquet(sites_path(root))
+    replace_table(sites.select(*schemas.SITES.fieldNames()), sites_path(root))
 
 
 def write_rejects(rejects: DataFrame, root: str) -> None:
     """Replace the rejects table beside the counts table."""
-    rejects.select(*schemas.REJECTS.fieldNames()).write.mode("overwrite").parquet(rejects_path(root))
+    replace_table(rejects.select(*schemas.REJECTS.fieldNames()), rejects_path(root))
 
 
 def write_base_tables(counts: DataFrame, sites: DataFrame, root: str) -> None:
@@ -77,25 +111,24 @@ def write_base_tables(counts: DataFrame, sites: DataFrame, root: str) -> None:
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """Scan the counts table with its declared schema; the month folder is not returned."""
     schema = T.StructType(schemas.COUNTS.fields + [T.StructField(MONTH_COLUMN, T.StringType())])
-    return spark.read.schema(schema).parquet(counts_path(root)).select(*schemas.COUNTS.fieldNames())
+    return read_current(spark, counts_path(root), schema).select(*schemas.COUNTS.fieldNames())
 
 
 def read_sites(spark: SparkSession, root: str) -> DataFrame:
     """Scan the site dimension with its declared schema."""
-    return spark.read.schema(schemas.SITES).parquet(sites_path(root))
+    return read_current(spark, sites_path(root), schemas.SITES)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Scan the rejects table with its declared schema."""
-    return spark.read.schema(schemas.REJECTS).parquet(rejects_path(root))
+    return read_current(spark, rejects_path(root), schemas.REJECTS)
 
 
 def read_counts_month(spark: SparkSession, root: str, month: str) -> DataFrame:
     """Rows of one calendar month ``yyyy-mm``; only that month's folder is scanned."""
     schema = T.StructType(schemas.COUNTS.fields + [T.StructField(MONTH_COLUMN, T.StringType())])
     return (
-        spark.read.schema(schema)
-        .parquet(counts_path(root))
+        read_current(spark, counts_path(root), schema)
         .filter(F.col(MONTH_COLUMN) == F.lit(month))
         .select(*schemas.COUNTS.fieldNames())
     )
@@ -121,21 +154,20 @@ def save_result(spark: SparkSession, data, name: str, mode: str = "overwrite") -
         data = spark.createDataFrame(data)
     if not isinstance(data, DataFrame):
         raise ValueError(f"cannot save {type(data).__name__} under {name!r}: not a table of rows")
-    data.write.mode(mode).parquet(result_path(spark, name))
+    path = result_path(spark, name)
+    used = slot_in_use(spark, path)
+    if mode == "overwrite" or used is None:
+        replace_table(data, path)
+    else:
+        data.write.mode(mode).parquet(used)
 
 
 def read_result(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
     """Scan the result saved under ``name`` (at ``path`` when given, as another session saw it)."""
-    return spark.read.parquet(path or result_path(spark, name))
-
+    return read_current(spark, path or result_path(spark, name))
 
-def save_and_keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replace the result ``name`` with ``df`` and return the saved rows.
 
-    The rows are persisted before they are written, so the result is computed
-    once, and the returned DataFrame stays valid even if the name is written
-    again later. Unpersist it when done.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    save_result(spark, kept, name, "overwrite")
-    return kept
+def save_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Replace the result ``name`` with ``df`` and return the saved rows, read back."""
+    save_result(spark, df, name, "overwrite")
+    return read_result(spark, name)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow import presets, schemas
@@ -28,14 +29,17 @@ from tallyflow.operators.rush import (
 )
 from tallyflow.operators.totals import positive_totals
 from tallyflow.plans.tables import (
-    DEFAULT_BUCKETS, channel_bucket, merge_into, overwrite_table, read_table, write_partitions,
+    DEFAULT_BUCKETS, channel_bucket, in_partitions, merge_into, read_table, write_partitions,
 )
-from tallyflow.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, reliable_checkpoint
+from tallyflow.session import DEFAULT_BROADCAST_ROWS, Scratch, broadcast_if_small, reliable_checkpoint
 from tallyflow.sources.counts import good_rows, parse_count_lines, rejected_lines
 from tallyflow.sources.delimited import member_headers, select_members
+from tallyflow.sources.store import read_current, replace_table, slot_in_use
 
 TOTAL_COLUMNS = ("channel_id", "epoch_s", "date_text", "slot", "total")
 PEAK_COLUMNS = ("channel_id", "epoch_s", "date_text", "slot", "peak")
+# How tables keyed by channel are stored.
+PARTITIONS = ("month", "bucket")
 
 
 def count_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -85,7 +89,10 @@ class _StreamJob:
 
 
 class IntervalTotalsStream(_StreamJob):
-    """Interval totals per channel, kept current as count rows arrive (late rows included)."""
+    """Interval totals per channel, kept current as count rows arrive (late rows included).
+
+    Stored by month and channel bucket, so a batch rewrites only the months it holds rows of.
+    """
 
     def __init__(self, spark, root, checkpoint, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root, checkpoint)
@@ -98,14 +105,21 @@ class IntervalTotalsStream(_StreamJob):
     def _plan(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy("channel_id", "epoch_s").agg(F.sum("intensity").alias("total"))
 
-    def _merge_totals(self, batch: DataFrame) -> DataFrame:
-        updates = with_labels(batch).select(*TOTAL_COLUMNS).withColumn(
-            "bucket", channel_bucket("channel_id", self.buckets)
+    def _merge_totals(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
+        updates = with_labels(batch).select(*TOTAL_COLUMNS).withColumns(
+            {"month": month_label("epoch_s"), "bucket": channel_bucket("channel_id", self.buckets)}
         )
-        return merge_into(self.spark, self.totals_path, updates, ["channel_id", "epoch_s"], "bucket")
+        return merge_into(self.spark, self.totals_path, updates, ["channel_id", "epoch_s"], PARTITIONS, scratch)
+
+    def _touched_totals(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The channel months that a batch touches, and all their stored totals."""
+        touched = updates.select("channel_id", *PARTITIONS).distinct()
+        stored = in_partitions(self.spark.read.parquet(self.totals_path), updates.select(*PARTITIONS))
+        return touched, stored.join(touched.select("channel_id", "month"), ["channel_id", "month"], "left_semi")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge_totals(batch)
+        with Scratch(self.spark) as scratch:
+            self._merge_totals(batch, scratch)
 
     def read(self) -> DataFrame:
         table = read_table(self.spark, self.totals_path)
@@ -115,38 +129,43 @@ class IntervalTotalsStream(_StreamJob):
 
 
 class PeakIntensityStream(IntervalTotalsStream):
-    """Each channel's peak intervals, recomputed for the channels a batch touches."""
+    """Each channel's peak intervals, kept per month and combined when read.
+
+    Every channel month that was ever touched has a row. Its peak is null
+    while it has no positive total, so a peak that a late correction undoes
+    is replaced too.
+    """
 
     @property
     def peaks_path(self) -> str:
         return f"{self.root}/peaks"
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        updates = self._merge_totals(batch)
-        touched = updates.select("channel_id", "bucket").distinct()
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        totals = self.spark.read.parquet(self.totals_path).filter(F.col("bucket").isin(buckets))
-        candidates = positive_totals(totals.join(touched.select("channel_id"), "channel_id", "left_semi"))
-        peaks = peak_rows(candidates, ("channel_id",)).select(*PEAK_COLUMNS, "bucket")
-        merge_into(self.spark, self.peaks_path, peaks, ["channel_id"], "bucket", replaced=touched)
+        with Scratch(self.spark) as scratch:
+            updates = self._merge_totals(batch, scratch)
+            if updates.isEmpty():
+                return
+            touched, totals = self._touched_totals(updates)
+            peaks = peak_rows(positive_totals(totals), ("channel_id", "month")).drop("bucket")
+            rows = touched.join(peaks, ["channel_id", "month"], "left").select(*PEAK_COLUMNS, *PARTITIONS)
+            merge_into(self.spark, self.peaks_path, rows, ["channel_id", "month"], PARTITIONS, scratch)
 
     def read(self) -> DataFrame:
         table = read_table(self.spark, self.peaks_path)
         if table is None:
             return self.spark.createDataFrame([], schemas.PEAKS)
-        return table.select(*PEAK_COLUMNS)
+        monthly = table.filter("peak IS NOT NULL").withColumnRenamed("peak", "total")
+        return peak_rows(monthly).select(*PEAK_COLUMNS)
 
 
 class RushAveragesStream(IntervalTotalsStream):
     """The four rush means per site, kept current as count rows arrive (late rows included).
 
     Only rows of the rush slots enter the state. Their interval totals are
-    merged as in :class:`IntervalTotalsStream`; every channel a batch touches
-    gets its per-period sums and interval counts recomputed from its stored
-    totals, in the partitions of those channels only. The site means are read
-    from those sums, a table of two rows per channel.
+    merged as in :class:`IntervalTotalsStream`; every channel month a batch
+    touches gets its per-period sums and interval counts recomputed from its
+    stored totals. The site means are read from those sums, a table of two
+    rows per channel month.
     """
 
     def __init__(self, spark, root, checkpoint, buckets: int = DEFAULT_BUCKETS,
@@ -162,17 +181,15 @@ class RushAveragesStream(IntervalTotalsStream):
         return super()._plan(period_filter(stream, self.morning, self.evening))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        updates = self._merge_totals(batch)
-        touched = updates.select("channel_id", "bucket").distinct()
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        totals = self.spark.read.parquet(self.totals_path).filter(F.col("bucket").isin(buckets))
-        mine = totals.join(touched.select("channel_id"), "channel_id", "left_semi")
-        rows = mine.select("channel_id", "epoch_s", "slot", F.col("total").alias("intensity"))
-        sums = channel_period_sums(period_totals(rows, self.morning, self.evening))
-        sums = sums.withColumn("bucket", channel_bucket("channel_id", self.buckets))
-        merge_into(self.spark, self.sums_path, sums, ["channel_id"], "bucket", replaced=touched)
+        with Scratch(self.spark) as scratch:
+            updates = self._merge_totals(batch, scratch)
+            if updates.isEmpty():
+                return
+            _, totals = self._touched_totals(updates)
+            rows = totals.select("channel_id", "epoch_s", "slot", F.col("total").alias("intensity"))
+            named = period_totals(rows, self.morning, self.evening).withColumn("month", month_label("epoch_s"))
+            sums = channel_period_sums(named, "month").withColumn("bucket", channel_bucket("channel_id", self.buckets))
+            merge_into(self.spark, self.sums_path, sums, ["channel_id", "month"], PARTITIONS, scratch)
 
     def read(self) -> DataFrame:
         table = read_table(self.spark, self.sums_path)
@@ -203,16 +220,16 @@ class SiteFlowStream(_StreamJob):
             F.count_if(is_out).alias("out_rows"),
         )
 
-    def _merge_flow(self, batch: DataFrame) -> list[str]:
+    def _merge_flow(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
         both = batch.filter((F.col("in_rows") > 0) & (F.col("out_rows") > 0))
         flow = with_labels(flow_measures(both)).select(*FLOW_COLUMNS).withColumn(
             "month", month_label("epoch_s")
         )
-        flow = merge_into(self.spark, self.flow_path, flow, ["site_id", "epoch_s"], "month")
-        return [r[0] for r in flow.select("month").distinct().collect()]
+        return merge_into(self.spark, self.flow_path, flow, ["site_id", "epoch_s"], ["month"], scratch)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge_flow(batch)
+        with Scratch(self.spark) as scratch:
+            self._merge_flow(batch, scratch)
 
     def read(self) -> DataFrame:
         table = read_table(self.spark, self.flow_path)
@@ -239,20 +256,25 @@ class NetworkBalanceStream(SiteFlowStream):
         return f"{self.root}/balance"
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._merge_flow(batch)
-        if not months:
-            return
-        flow = self.spark.read.parquet(self.flow_path).filter(F.col("month").isin(months))
-        network = network_totals(flow).withColumn("month", month_label("epoch_s"))
-        write_partitions(reliable_checkpoint(network), self.network_path, "month")
+        with Scratch(self.spark) as scratch:
+            updates = self._merge_flow(batch, scratch)
+            if updates.isEmpty():
+                return
+            flow = in_partitions(self.spark.read.parquet(self.flow_path), updates.select("month"))
+            network = network_totals(flow).withColumn("month", month_label("epoch_s"))
+            write_partitions(network, self.network_path, "month")
         stored = self.spark.read.parquet(self.network_path).drop("month")
-        overwrite_table(overall_balance(stored), self.balance_path)
+        replace_table(overall_balance(stored), self.balance_path)
 
     def read(self) -> DataFrame:
-        table = read_table(self.spark, self.balance_path)
-        if table is None:
+        if slot_in_use(self.spark, self.balance_path) is None:
             return self.spark.createDataFrame([], schemas.BALANCE)
-        return table.select(*schemas.BALANCE.fieldNames())
+        return read_current(self.spark, self.balance_path).select(*schemas.BALANCE.fieldNames())
+
+
+def _of_batches(schema: T.StructType) -> T.StructType:
+    """The schema of a table with a partition for each batch."""
+    return T.StructType(schema.fields + [T.StructField("batch", T.IntegerType())])
 
 
 class CountLinesStream(_StreamJob):
@@ -290,25 +312,26 @@ class CountLinesStream(_StreamJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(int(batch_id))
         arrived = select_members(batch, presets.COUNT_SUFFIX).select(*schemas.LINES.fieldNames())
-        waiting = read_table(self.spark, self.pending_path)
+        waiting = read_table(self.spark, self.pending_path, _of_batches(schemas.LINES))
         if waiting is not None:
             arrived = arrived.unionByName(
                 waiting.filter(F.col("batch") == int(batch_id) - 1).select(*schemas.LINES.fieldNames())
             )
-        lines = reliable_checkpoint(arrived)
-        write_partitions(member_headers(lines).withColumn("batch", tag), self.headers_path, "batch")
-        known = read_table(self.spark, self.headers_path)
-        headers = (
-            known.filter(F.col("batch") <= int(batch_id)).select("archive", "member", "header_text")
-            .dropDuplicates(["archive", "member"])
-        )
-        headers = reliable_checkpoint(headers)
-        ready = lines.join(headers.select("archive", "member"), ["archive", "member"], "left_semi")
-        pending = lines.join(headers.select("archive", "member"), ["archive", "member"], "left_anti")
-        write_partitions(pending.withColumn("batch", tag), self.pending_path, "batch")
-        parsed = reliable_checkpoint(parse_count_lines(ready, headers=headers))
-        write_partitions(good_rows(parsed).withColumn("batch", tag), self.counts_path, "batch")
-        write_partitions(rejected_lines(parsed).withColumn("batch", tag), self.rejects_path, "batch")
+        with Scratch(self.spark) as scratch:
+            lines = scratch.keep(arrived)
+            own = member_headers(lines)
+            write_partitions(own.withColumn("batch", tag), self.headers_path, "batch")
+            known = read_table(self.spark, self.headers_path, _of_batches(own.schema))
+            headers = scratch.keep(
+                known.filter(F.col("batch") <= int(batch_id)).select("archive", "member", "header_text")
+                .dropDuplicates(["archive", "member"])
+            )
+            ready = lines.join(headers.select("archive", "member"), ["archive", "member"], "left_semi")
+            pending = lines.join(headers.select("archive", "member"), ["archive", "member"], "left_anti")
+            write_partitions(pending.withColumn("batch", tag), self.pending_path, "batch")
+            parsed = scratch.keep(parse_count_lines(ready, headers=headers))
+            write_partitions(good_rows(parsed).withColumn("batch", tag), self.counts_path, "batch")
+            write_partitions(rejected_lines(parsed).withColumn("batch", tag), self.rejects_path, "batch")
 
     def read(self) -> DataFrame:
         table = read_table(self.spark, self.counts_path, None)
