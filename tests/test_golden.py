@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from tallyflow.operators import balance, dimension, flow, markers, peaks, profiles, quality, rush
+from tallyflow.operators import balance, dimension, flow, markers, peaks, profiles, quality, rush, totals
 from tests import golden
 from tests.helpers import epoch, spark_rows
 
@@ -199,3 +199,115 @@ def test_category_mix_per_site_month(counts, sites):
         ("1156", "2015-06", "a", 7, 1.0),
         ("1156", "2015-07", "a", 501, 1.0),
     ]
+
+
+def rows_of(df, *columns):
+    return sorted(spark_rows(df.select(*columns) if columns else df))
+
+
+def test_profiles_of_every_site(site_flow):
+    assert rows_of(profiles.all_site_profiles(site_flow), "site_id", "slot", "mean_net", "mean_in", "neg_mean_out") == [
+        ("1150", "07:45", -501.0, 500.0, -1001.0), ("1150", "08:00", 71.0, 101.0, -30.0),
+        ("1150", "17:00", -60.0, 20.0, -80.0), ("1156", "08:00", 254.0, 254.0, 0.0),
+    ]
+    assert rows_of(profiles.slot_site_flow(site_flow)) == [
+        ("07:45", "1150", -501.0), ("08:00", "1150", 71.0), ("08:00", "1156", 254.0), ("17:00", "1150", -60.0)]
+    assert rows_of(profiles.list_slots(site_flow)) == [("07:45",), ("08:00",), ("17:00",)]
+    assert rows_of(profiles.site_busiest_slot(site_flow)) == [("1150", "07:45", 1501.0, 1), ("1156", "08:00", 254.0, 2)]
+
+
+def test_days_are_told_apart_by_weekday_and_calendar(spark, site_flow):
+    network = balance.network_totals(site_flow)
+    assert rows_of(profiles.weekday_profile(network)) == [
+        ("weekday", "07:45", -501.0, 1501.0, 1), ("weekday", "08:00", 289.5, 319.5, 2), ("weekday", "17:00", -60.0, 100.0, 1)]
+    marked = [(datetime.date(2015, 7, 1), kind) for kind in ("storm", "storm", "school_holiday")]
+    calendar = spark.createDataFrame(marked, "date date, day_type string")
+    assert rows_of(profiles.holiday_profile(network, calendar)) == [
+        ("school_holiday", "07:45", -501.0, 1501.0, 1), ("school_holiday", "08:00", 501.0, 501.0, 1),
+        ("storm", "07:45", -501.0, 1501.0, 1), ("storm", "08:00", 501.0, 501.0, 1),
+        ("weekday", "08:00", 78.0, 138.0, 1), ("weekday", "17:00", -60.0, 100.0, 1)]
+
+
+def test_rankings_and_previews(counts):
+    assert spark_rows(peaks.channel_peak_ranking(counts).orderBy("position")) == [
+        ("1150-2", 1001, 1), ("1156-1", 501, 2), ("1150-1", 500, 3), ("1160-1", 9, 4), ("1160-2", 4, 5)]
+    assert spark_rows(quality.channel_mean_ranking(counts, 4).orderBy("position")) == [
+        ("1150-2", 370.333333, 1), ("1156-1", 254.0, 2), ("1150-1", 203.5, 3), ("1160-1", 9.0, 4)]
+    assert rows_of(quality.top_readings(counts, 3), "position", "channel_id", "slot", "intensity") == [
+        (1, "1150-2", "07:45", 1001), (2, "1156-1", "08:00", 501), (3, "1150-1", "10:15", 500)]
+    assert spark_rows(quality.preview(counts, 3).select("channel_id", "category", "intensity")) == [
+        ("1150-1", "a", 60), ("1150-1", "b", 41), ("1150-2", "a", 30)]
+
+
+def test_monthly_results(counts):
+    assert rows_of(peaks.monthly_peak_intensity(counts), "channel_id", "month", "slot", "peak") == [
+        ("1150-1", "2015-06", "10:15", 500), ("1150-1", "2015-07", "07:45", 500),
+        ("1150-2", "2015-06", "17:00", 80), ("1150-2", "2015-07", "07:45", 1001),
+        ("1156-1", "2015-06", "08:00", 7), ("1156-1", "2015-07", "08:00", 501),
+        ("1160-1", "2015-06", "08:00", 9), ("1160-2", "2015-06", "08:00", 4)]
+    assert rows_of(rush.rush_averages_by_month(counts)) == [("1150", "2015-06", 100.5, 20.0, 30.0, 80.0)]
+    assert rows_of(rush.channel_period_means(counts)) == [
+        ("1150-1", "evening", 20.0, 1), ("1150-1", "morning", 100.5, 2), ("1150-2", "evening", 80.0, 1), ("1150-2", "morning", 30.0, 1),
+        ("1156-1", "morning", 254.0, 2), ("1156-2", "morning", 0.0, 2), ("1160-1", "morning", 9.0, 1), ("1160-2", "morning", 4.0, 1)]
+    assert quality.within_month(counts, "2015-07").count() == 4
+
+
+def test_site_totals_and_daily_extremes(counts, sites, site_flow):
+    assert rows_of(flow.unmatched_channels(counts, sites), "channel_id") == [("1160-1",), ("1160-2",)]
+    assert rows_of(flow.busiest_sites_by_volume(site_flow), "site_id", "volume") == [("1150", 1732), ("1156", 508)]
+    daily = balance.daily_balance(balance.network_totals(site_flow))
+    assert rows_of(balance.daily_balance_extremes(daily)) == [
+        ("01-07-15", 0, "08:00", -501, "07:45", 0), ("30-06-15", 78, "08:00", 18, "17:00", 18)]
+
+
+def test_dimension_reports(spark, sites):
+    assert spark_rows(dimension.list_sites(sites)) == [("1150",), ("1156",), ("1158",)]
+    assert rows_of(dimension.sites_missing_coordinates(sites)) == [("1158-1", "1158", "Dune Path")]
+    raw = golden.raw_sites(spark).selectExpr("*", "IF(street = 'Birch Road', 'jul', 'jun') AS source_file")
+    assert rows_of(dimension.site_record_conflicts(raw)) == [("1150-1", 2, 2, 2)]
+
+
+def test_history_starts_a_new_period_when_a_version_returns(spark):
+    months = [("jun", "A"), ("jul", "A"), ("sep", "A"), ("oct", "B"), ("nov", "A"), ("nov", "A")]
+    rows = [("7-1", street, "7", "1", "10", "", f"R00000_2015_{month}_Locatie.csv") for month, street in months]
+    raw = spark.createDataFrame(rows, "channel_id string, street string, site_id string, direction string, x_rd string, y_rd string, source_file string")
+    assert rows_of(dimension.site_history(raw), "valid_from", "valid_to", "street", "x_rd", "y_rd", "is_current") == [
+        ("2015-06", "2015-09", "A", 10, None, False), ("2015-10", "2015-10", "B", 10, None, False), ("2015-11", "2015-11", "A", 10, None, True)]
+
+
+def test_fault_and_coverage_reports(spark, counts):
+    more = [("1150-1", "30-06-15", "08:00", "a", 60), ("1156-2", "30-06-15", "08:15", "a", -1), ("7-11", "30-06-15", "08:00", "a", 3)]
+    dirty = counts.union(spark.createDataFrame([(*r, epoch(r[1], r[2])) for r in more], counts.schema))
+    assert rows_of(quality.duplicate_readings_report(dirty), "channel_id", "slot", "intensity", "copies") == [("1150-1", "08:00", 60, 2)]
+    faults = quality.reading_fault_report(dirty).filter("channel_id IN ('1150-1', '1156-2')")
+    assert rows_of(faults) == [("1150-1", 7, 0, 0, 1, 5, 500), ("1156-2", 3, 1, 2, 0, 3, 0)]
+    assert rows_of(quality.channel_key_anomalies(dirty)) == [("7-11", 1, 3)]
+    assert rows_of(quality.interval_coverage(dirty).filter("channel_id = '1150-1'")) == [
+        ("1150-1", "01-07-15", 1, round(1 / 96, 6), 1), ("1150-1", "30-06-15", 4, round(4 / 96, 6), 6)]
+
+
+def test_gaps_are_filled_from_the_same_slot(spark):
+    week = [("1-1", "01-06-15", "08:00", 10), ("1-1", "02-06-15", "08:00", 30), ("1-1", "08-06-15", "07:45", 0), ("1-1", "09-06-15", "08:00", 50)]
+    rows = [(c, d, s, "a", n, epoch(d, s)) for c, d, s, n in week]
+    filled = {(r.epoch_s): (r.total, r.filled) for r in totals.fill_interval_gaps(spark.createDataFrame(rows, golden.schemas.COUNTS)).collect()}
+    assert len(filled) == 8 * 96 + 1
+    assert filled[epoch("02-06-15", "08:00")] == (30.0, False)
+    assert filled[epoch("08-06-15", "08:00")] == (10.0, True)  # the other Monday
+    assert filled[epoch("03-06-15", "08:00")] == (30.0, True)  # no other Wednesday: any day
+    assert filled[epoch("03-06-15", "09:00")] == (None, True)
+
+
+def test_forecast_uses_earlier_counts_only(site_flow):
+    start = epoch("01-07-15", "00:00")
+    got = profiles.forecast_site_volume(site_flow, start)
+    assert got.count() == 2 * 31 * 96 and got.filter("forecast IS NULL OR forecast < 0").count() == 0
+    tuesday = {r.site_id: r.forecast for r in got.filter(f"epoch_s = {epoch('07-07-15', '08:00')}").collect()}
+    assert tuesday == {"1150": 131.0, "1156": 7.0}
+
+
+def test_district_totals_add_up(spark, site_flow):
+    places = spark.createDataFrame(
+        [("1150", "east", "a"), ("1150", "east", "b"), ("1156", "west", "b")], "site_id string, district string, road_class string")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in flow.volume_by_district(site_flow, places).collect()}
+    assert got[None, None, None] == (2, 1129, 1111, 2240)
+    assert got["east", None, "2015-06"] == (1, 121, 110, 231) and got[None, "b", None] == got[None, None, None]

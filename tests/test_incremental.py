@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallyflow.streaming.jobs import (
     CountLinesStream, IntervalTotalsStream, NetworkBalanceStream, PeakIntensityStream,
     RushAveragesStream, SiteFlowStream, count_stream, line_stream,
 )
-from tallyflow.sources.counts import load_counts
+from tallyflow.sources.counts import good_rows, parse_count_lines
 from tests import golden
 from tests.helpers import same_rows, spark_rows
 from tests.test_sources import CLEAN, REORDERED, lines_df
@@ -97,4 +98,36 @@ def test_line_stream_binds_headers_from_earlier_batches(spark, scratch):
             shutil.copy(f, dst)
             os.utime(dst, (1_700_000_000 + k * 10, 1_700_000_000 + k * 10))
         job.start(line_stream(spark, f"{landing}/in", 1)).awaitTermination()
-    assert same_rows(spark_rows(job.read()), spark_rows(load_counts(lines)))
+    assert same_rows(spark_rows(job.read()), spark_rows(good_rows(parse_count_lines(lines))))
+
+
+def test_line_stream_starts_without_any_count_file(spark, scratch):
+    folder = os.path.join(scratch, "stream-sites-first")
+    job = CountLinesStream(spark, f"{folder}/tables", f"{folder}/checkpoint")
+    lines = lines_df(spark, {"a_Locatie.csv": ["h", "x"], "b_T.csv": CLEAN})
+    for piece in ("member LIKE '%Locatie.csv'", "member LIKE '%_T.csv'"):
+        lines.filter(piece).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        job.start(line_stream(spark, f"{folder}/landing")).awaitTermination()
+    assert job.read().count() == 3
+
+
+def test_late_corrections_undo_a_peak_and_leave_other_months_alone(spark, scratch):
+    from tests.helpers import epoch
+
+    folder = os.path.join(scratch, "stream-corrections")
+    job = PeakIntensityStream(spark, f"{folder}/tables", f"{folder}/checkpoint")
+    rows = [("1-1", "30-06-15", "08:00", "a", 1), ("2-1", "01-07-15", "08:00", "a", 5)]
+    late = [("1-1", "30-06-15", "08:00", "a", -1)]
+
+    def files(month):
+        return {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/tables/totals/month={month}/**/*.parquet", recursive=True)}
+
+    kept = {}
+    for piece in (rows, late):
+        table = spark.createDataFrame([(*r, epoch(r[1], r[2])) for r in piece], schemas.COUNTS)
+        table.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        job.start(count_stream(spark, f"{folder}/landing")).awaitTermination()
+        kept = kept or files("2015-07")
+    assert [(r.channel_id, r.peak) for r in job.read().collect()] == [("2-1", 5)]
+    assert files("2015-07") == kept and kept
+    assert not glob.glob(f"{scratch}/checkpoints/**/scratch-*", recursive=True)

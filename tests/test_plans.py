@@ -60,7 +60,7 @@ def test_peaks_limit_each_group_before_the_shuffle(inputs):
 def test_count_parse_is_not_copied_into_the_rejects_filter(spark, small_tables):
     from tallyflow.sources import counts as count_lines
 
-    df = count_lines.load_counts(jobs.csv_lines(spark, small_tables))
+    df = count_lines.good_rows(count_lines.parse_count_lines(jobs.csv_lines(spark, small_tables)))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     # Split on newlines only: the plan text holds a literal carriage return.
     filters = [line for line in optimized.split("\n") if line.strip(" +-:").startswith("Filter")]
@@ -68,20 +68,16 @@ def test_count_parse_is_not_copied_into_the_rejects_filter(spark, small_tables):
     assert not any("gettimestamp" in line or "split(" in line for line in filters)
 
 
-def test_thin_line_scans_are_spread_and_wide_ones_kept(spark, small_tables):
-    from tallyflow.sources.delimited import spread_lines
+def test_month_filter_reaches_the_scan(inputs):
+    from tallyflow.operators import quality
 
-    lines = jobs.csv_lines(spark, small_tables)
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        assert "hashpartitioning(line_id" in plan_text(spread_lines(lines))
-    wide = lines.repartition(cores + 1, "line_id")
-    assert spread_lines(wide) is wide
+    plan = plan_text(quality.within_month(inputs[0], "2015-10"))
+    assert "GreaterThanOrEqual(epoch_s,1443657600)" in plan and "LessThan(epoch_s,1446336000)" in plan
 
 
-def test_fault_report_shuffles_by_interval_once(inputs):
+def test_fault_report_aggregates_before_its_first_shuffle(inputs):
     from tallyflow.operators import quality
 
-    counts, _ = inputs
-    plan = plan_text(quality.reading_fault_report(counts))
-    assert plan.count("Exchange hashpartitioning") == 2
+    plan = plan_text(quality.reading_fault_report(inputs[0]))
+    below = plan[plan.rindex("Exchange hashpartitioning"):]  # the plan lists the scan last
+    assert "HashAggregate" in below

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators import balance, profiles
 from tallyflow.plans import jobs
+from tallyflow.sources import store
 from tests.helpers import same_rows, spark_rows
 
 
@@ -27,8 +29,9 @@ def test_last_overall_balance_is_the_total_net_flow(flow):
 
 def test_two_level_running_sum_equals_one_window(flow):
     network = balance.network_totals(flow)
-    assert same_rows(spark_rows(balance.overall_balance(network)),
-                     spark_rows(balance.overall_balance_single_window(network)))
+    whole = Window.orderBy("epoch_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    single = network.withColumn("balance", F.sum("net_flow").over(whole)).select(*balance.BALANCE_COLUMNS)
+    assert same_rows(spark_rows(balance.overall_balance(network)), spark_rows(single))
 
 
 def test_each_day_ends_at_its_net_flow(flow):
@@ -64,3 +67,23 @@ def test_results_ignore_partitions_and_zone(spark, small_tables, partitions, zon
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("job, name", [
+    (jobs.peak_intensity, "maximum"), (jobs.site_flow, "flow"), (jobs.rush_averages, "point_rush"),
+    (jobs.overall_balance, "overallbudget"), (jobs.daily_balance, "budget"),
+])
+def test_saved_results_follow_new_data(spark, tmp_path, job, name):
+    """A file that arrives between two calls shows in what is returned and in what is saved."""
+    from tests import golden
+
+    counts = golden.counts(spark)
+    counts.filter("date_text = '30-06-15'").write.parquet(f"{tmp_path}/readings.parquet")
+    golden.raw_sites(spark).write.parquet(f"{tmp_path}/site_rows.parquet")
+    before = spark_rows(job(spark, str(tmp_path)))
+    counts.filter("date_text = '01-07-15'").write.mode("append").parquet(f"{tmp_path}/readings.parquet")
+    counts.selectExpr("channel_id", "date_text", "slot", "category", "intensity * 3 AS intensity", "epoch_s").filter(
+        "date_text = '30-06-15'").write.mode("append").parquet(f"{tmp_path}/readings.parquet")
+    after = spark_rows(job(spark, str(tmp_path)))
+    assert not same_rows(before, after)
+    assert same_rows(spark_rows(store.read_result(spark, name)), after)

@@ -72,10 +72,12 @@ def test_bad_lines_get_the_first_reason(spark):
                    (6, "bad_time"), (7, "bad_count"), (8, "bad_time"), (9, "bad_date"), (10, "bad_date")]
 
 
-def test_load_fails_on_bad_lines_unless_rejects_are_kept(spark):
+def test_load_fails_on_bad_lines_unless_rejects_are_wanted(spark, scratch):
+    root = os.path.join(scratch, "load-rejects")
     with pytest.raises(BadLinesError):
-        load_counts(lines_df(spark, {"b_T.csv": BAD}), keep_rejects=False)
-    assert load_counts(lines_df(spark, {"b_T.csv": BAD})).count() == 0
+        load_counts(lines_df(spark, {"b_T.csv": BAD}))
+    assert load_counts(lines_df(spark, {"b_T.csv": BAD}), rejects_root=root).count() == 0
+    assert store.read_rejects(spark, root).count() == 9
 
 
 def site_line(channel, street, site, direction, x, y):
@@ -142,6 +144,72 @@ def test_archives_round_trip_and_ingest(spark, scratch):
     assert not os.path.exists(os.path.join(root2, "counts"))
 
 
+def test_each_archive_is_fetched_once_and_a_damaged_one_is_reported(spark, scratch, monkeypatch):
+    from tallyflow.plans import ingest
+
+    folder = os.path.join(scratch, "damaged")
+    os.makedirs(folder)
+    make_zip(os.path.join(folder, "good.zip"), {"m_T.csv": CLEAN})
+    with open(os.path.join(folder, "bad.zip"), "w") as fh:
+        fh.write("<html>made up error page</html>")
+    fetches = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        def count(batches):
+            for batch in batches:
+                fetches.add(len(batch))
+                yield batch
+
+        return fetch_archives(*arguments).mapInPandas(count, "archive string, content binary, error string")
+
+    monkeypatch.setattr(ingest, "fetch_archives", counted)
+    manifest = spark.createDataFrame([(0, f"file://{folder}/good.zip"), (1, f"file://{folder}/bad.zip")], schemas.MANIFEST)
+    root = os.path.join(scratch, "ingest-damaged")
+    got = sorted((r.archive.rsplit("/", 1)[-1], r.status, r.count_rows) for r in ingest.ingest_archives(manifest, root).collect())
+    assert got == [("bad.zip", "corrupt", 0), ("good.zip", "loaded", 3)]
+    assert fetches.value == 2
+    assert not os.path.exists(os.path.join(root, "counts"))
+
+
+def zip_bytes(members: dict[str, list[str]]) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for name, lines in members.items():
+            zf.writestr(name, "".join(line + "\n" for line in lines))
+    return buf.getvalue()
+
+
+def test_deliveries_use_the_latest_sound_copy(spark, scratch):
+    from tallyflow.plans.ingest import bad_site_lines, ingest_deliveries
+
+    header = ["H"] * 29
+    header[1], header[3], header[4], header[5] = "MeetpuntRichtingCode", "StraatNaamWegVak", "MeetpuntCode", "RichtingCode"
+    sites = [";".join(header), site_line("1150-1", "A", "1150", "1", "1", "2"), "1150-2;short"]
+    whole = zip_bytes({"m_T.csv": CLEAN, "m_Locatie.csv": sites})
+    delivered = spark.createDataFrame(
+        [(1, "x", zip_bytes({"m_T.csv": CLEAN[:2]})), (2, "x", whole), (3, "x", whole[:-40]), (4, "y", b"")],
+        "file_id long, archive string, content binary")
+    root = os.path.join(scratch, "deliveries")
+    got = sorted(spark_rows(ingest_deliveries(delivered, root).select("file_id", "status", "count_rows", "site_records", "rejected_rows")))
+    assert got == [(1, "replaced", 0, 0, 0), (2, "loaded", 3, 1, 1), (3, "corrupt", 0, 0, 0), (4, "corrupt", 0, 0, 0)]
+    assert store.read_counts(spark, root).count() == 3 and store.read_sites(spark, root).count() == 1
+    short = spark_rows(bad_site_lines(delivered, root))
+    assert short == [(2, "x", "m_Locatie.csv", 3, 2, "1150-2;short")]
+
+
+def test_a_failed_write_leaves_the_old_table(spark, scratch):
+    from pyspark.sql import functions as F
+
+    path = os.path.join(scratch, "replaced")
+    store.replace_table(spark.range(5), path)
+    broken = spark.range(9).withColumn("id", F.when(F.col("id") == 8, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.replace_table(broken, path)
+    assert store.read_current(spark, path).count() == 5
+    store.replace_table(spark.range(7), path)
+    assert store.read_current(spark, path).count() == 7
+
+
 def test_line_ids_are_unique_and_stable(spark):
     df = lines_df(spark, {"a_T.csv": CLEAN, "b_T.csv": REORDERED}).drop("line_id")
     first = {(r.member, r.line_no): r.line_id for r in with_line_ids(df).collect()}
