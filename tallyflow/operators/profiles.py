@@ -176,30 +176,26 @@ def holiday_profile(network: DataFrame, calendar: DataFrame) -> DataFrame:
 def forecast_site_volume(flow: DataFrame, start: int, days: int = 31) -> DataFrame:
     """Expected volume of every site in each quarter hour of the ``days`` from ``start`` (epoch seconds).
 
-    Only earlier flow is used. Traffic follows the day of the week, so the
-    forecast is the site's mean volume in the same slot on that kind of day,
-    scaled by how busy the site was of late (its last four weeks) against the
-    same slots before; where that is unknown, more general means stand in.
+    Only earlier flow is used. Weekdays resemble each other, and so do the
+    days of a weekend: the forecast is the site's median volume in the same
+    slot on that kind of day, which outages and spikes hardly move. Where there
+    is none, the slot's median on any day or the site's median stands in.
 
     Columns: site_id, epoch_s, forecast.
     """
-    recent = start - 28 * SECONDS_PER_DAY
-    weekday = F.dayofweek(event_date("epoch_s"))
-    history = flow.filter(F.col("epoch_s") < start).select(
-        "site_id", weekday.alias("weekday"), F.pmod("epoch_s", F.lit(SECONDS_PER_DAY)).alias("second"), "epoch_s", "volume"
-    )
-    late = F.when(F.col("epoch_s") >= recent, F.col("volume"))
-    exact = history.groupBy("site_id", "weekday", "second").agg(
-        F.avg("volume").alias("usual"), F.sum(late).alias("late_sum"), F.count(late).alias("late_rows")
-    )
-    slots = history.groupBy("site_id", "second").agg(F.avg("volume").alias("slot_mean"))
-    level = exact.groupBy("site_id").agg(
-        (F.sum("late_sum") / F.nullif(F.sum(F.col("usual") * F.col("late_rows")), F.lit(0))).alias("level"), F.avg("usual").alias("site_mean")
-    )
+    weekend = F.dayofweek(event_date("epoch_s")).isin(1, 7)
+    second = F.pmod("epoch_s", F.lit(SECONDS_PER_DAY))
+    history = flow.filter(F.col("epoch_s") < start).select("site_id", weekend.alias("weekend"), second.alias("second"), "volume")
+
+    def medians(name: str, *keys: str) -> DataFrame:
+        return history.groupBy("site_id", *keys).agg(F.percentile_approx("volume", 0.5, 1000).alias(name))
+
     quarter_hours = F.sequence(F.lit(start), F.lit(start + days * SECONDS_PER_DAY - 900), F.lit(900))
-    wanted = level.select("*", F.explode(quarter_hours).alias("epoch_s")).withColumns(
-        {"weekday": weekday, "second": F.pmod("epoch_s", F.lit(SECONDS_PER_DAY))}
+    wanted = medians("any_time").select("*", F.explode(quarter_hours).cast("long").alias("epoch_s")).withColumns(
+        {"weekend": weekend, "second": second}
+    )
+    joined = wanted.join(medians("usual", "weekend", "second"), ["site_id", "weekend", "second"], "left").join(
+        medians("any_day", "second"), ["site_id", "second"], "left"
     )
-    joined = wanted.join(exact, ["site_id", "weekday", "second"], "left").join(slots, ["site_id", "second"], "left")
-    expected = F.coalesce("usual", "slot_mean", "site_mean") * F.coalesce("level", F.lit(1.0))
-    return joined.select("site_id", F.col("epoch_s").cast("long"), F.greatest(expected, F.lit(0.0)).alias("forecast"))
+    expected = F.coalesce("usual", "any_day", "any_time").cast("double")
+    return joined.select("site_id", "epoch_s", F.greatest(expected, F.lit(0.0)).alias("forecast"))
