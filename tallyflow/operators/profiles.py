@@ -190,8 +190,8 @@ def forecast_site_volume(flow: DataFrame, start: int, days: int = 31) -> DataFra
     def medians(name: str, *keys: str) -> DataFrame:
         return history.groupBy("site_id", *keys).agg(F.percentile_approx("volume", 0.5, 1000).alias(name))
 
-    quarter_hours = F.sequence(F.lit(start), F.lit(start + days * SECONDS_PER_DAY - 900), F.lit(900))
-    wanted = medians("any_time").select("*", F.explode(quarter_hours).cast("long").alias("epoch_s")).withColumns(
+    quarter_hours = F.sequence(*(F.lit(x).cast("long") for x in (start, start + days * SECONDS_PER_DAY - 900, 900)))
+    wanted = medians("any_time").select("*", F.explode(quarter_hours).alias("epoch_s")).withColumns(
         {"weekend": weekend, "second": second}
     )
     joined = wanted.join(medians("usual", "weekend", "second"), ["site_id", "weekend", "second"], "left").join(
