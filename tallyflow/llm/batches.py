@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+# For work on whole arrays, which is fastest when they fit the processor's cache.
+ARRAY_BYTES = 128 << 10
 
 
 def slices(batch: pa.RecordBatch, column: int = 1, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -31,17 +33,18 @@ def map_texts(
     schema: str,
     id_column: str = "doc_id",
     text_column: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``work(ids, texts)`` to slices of a table's texts.
 
     Only the two named columns are read, so other columns of ``docs`` can
-    neither clash with the result nor cost anything. A slice holds a few MB of
-    text, or one row where a single text is longer.
+    neither clash with the result nor cost anything. A slice holds about
+    ``slice_bytes`` of text, or one row where a single text is longer.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=slice_bytes):
                 yield from work(part.column(0), part.column(1).to_pylist())
 
     return docs.select(F.col(f"`{id_column}`"), F.col(f"`{text_column}`").cast("string")).mapInArrow(run, schema)

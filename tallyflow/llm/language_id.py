@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import id_type, map_texts
+from tallyflow.llm.batches import ARRAY_BYTES, id_type, map_texts
 
 BUCKET_BITS = 16
 ROWS_PER_LANGUAGE = 1_000
@@ -166,4 +166,4 @@ def identify_languages(
         )
 
     schema = f"`{id_column}` {id_type(docs, id_column)}, lang_pred string, score double, ambiguous boolean"
-    return map_texts(docs, work, schema, id_column, text_column)
+    return map_texts(docs, work, schema, id_column, text_column, ARRAY_BYTES)

@@ -6,7 +6,7 @@ corpus. Three steps keep the work close to what really repeats:
 1. Each window is represented by its least 32-byte gram under a hash, its
    anchor. Neighbouring windows with one anchor form a strip of 100 to 168 bytes.
    Equal windows have equal anchors, so only strips whose anchor occurs more
-   than once matter.
+   than once matter, and only their fingerprints are shuffled.
 2. Of strips that are equal as a whole, all but the first are removed.
 3. First strips that share an anchor but differ are indexed together. The
    index is a run-length compressed Burrows-Wheeler transform that keeps
@@ -20,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import id_type, map_texts, slices
-from tallyflow.session import broadcast_if_small, reliable_checkpoint
+from tallyflow.llm.batches import ARRAY_BYTES, id_type, map_texts, slices
+from tallyflow.session import Scratch, reliable_checkpoint
 
 WINDOW = 100
 GRAM = 32
@@ -44,17 +44,20 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
+_BYTES = _mix(np.arange(1, 257, dtype=np.uint64))
+
+
 def _gram_hashes(data: np.ndarray, size: int, hashes: np.ndarray | None = None, known: int = 1) -> np.ndarray:
     """Polynomial hashes of all runs of ``size`` bytes, ``size`` a power of two."""
-    hashes = _mix(data.astype(np.uint64) + np.uint64(1)) if hashes is None else hashes
+    hashes = _BYTES[data] if hashes is None else hashes
     while known < size:
         hashes = hashes[:-known] * np.uint64(pow(_BASE, known, _WORD)) + hashes[known:]
         known *= 2
     return hashes
 
 
-def strips(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """The strips of several texts: row, start in it, length, anchor and fingerprint."""
+def strips(texts: list[bytes], prints: bool = True) -> tuple[np.ndarray, ...]:
+    """The strips of several texts: row, start in it, length, anchor and, if wanted, fingerprint."""
     sizes = np.array([len(text) for text in texts], dtype=np.int64)
     total = int(sizes.sum())
     if total < WINDOW:
@@ -78,13 +81,14 @@ def strips(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     if not len(starts):
         return strips([])
     lengths = np.add.reduceat(whole, starts, dtype=np.int64) + WINDOW - 1
-    wide = _gram_hashes(data, 2 * GRAM, grams, GRAM)
-    last = lengths - 2 * GRAM
-    prints = _mix(wide[starts]) + lengths.astype(np.uint64)
-    for shift in (np.minimum(2 * GRAM, last), last):
-        prints = _mix(prints * np.uint64(_BASE) + wide[starts + shift])
     rows = np.searchsorted(np.cumsum(sizes), starts, side="right")
-    return rows, starts - (np.cumsum(sizes) - sizes)[rows], lengths, anchors[at[starts]], prints
+    whole_print = lengths.astype(np.uint64)
+    if prints:
+        wide = _gram_hashes(data, 2 * GRAM, grams, GRAM)
+        last = lengths - 2 * GRAM
+        for shift in (0, np.minimum(2 * GRAM, last), last):
+            whole_print = _mix(whole_print * np.uint64(_BASE) + wide[starts + shift])
+    return rows, starts - (np.cumsum(sizes) - sizes)[rows], lengths, anchors[at[starts]], whole_print
 
 
 class RunLengthIndex:
@@ -97,22 +101,26 @@ class RunLengthIndex:
         match goes beyond a text.
         """
         sizes = np.array([len(text) + 1 for text in texts])
-        data = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int64) + len(texts)
-        data[np.cumsum(sizes) - 1] = np.arange(len(texts))
+        data = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int64) + len(texts) + 1
+        data[np.cumsum(sizes) - 1] = np.arange(1, len(texts) + 1)
         self.size = size = len(data)
-        levels = [np.unique(data, return_inverse=True)[1].astype(np.int64)]
-        reach = 1
-        while reach < sizes.max():
-            rank = levels[-1]
-            pairs = rank * (size + 1)
-            pairs[: size - reach] += rank[reach:] + 1
-            order = np.argsort(pairs, kind="stable")
+        # Ranks of all strings of 4 signs, then 8, 16 and so on; a string that leaves the text goes first.
+        padded = np.concatenate([data, np.zeros(3, dtype=np.int64)])
+        base = len(texts) + 257
+        pairs = ((padded[:size] * base + padded[1 : size + 1]) * base + padded[2 : size + 2]) * base + padded[3:]
+        reach, levels = 4, []
+        while True:
+            order = np.argsort(pairs)
             ranked = pairs[order]
             rank = np.empty(size, dtype=np.int64)
             rank[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
-            levels.append(rank)
+            levels.append((reach, rank))
+            if rank[order[-1]] == size - 1:
+                break
+            pairs = rank * (size + 1)
+            pairs[: size - reach] += rank[reach:] + 1
             reach *= 2
-        self.order = order = np.argsort(levels[-1], kind="stable")
+        self.order = order
         before = data[order - 1]
         begins = np.concatenate([[True], before[1:] != before[:-1]])
         rows = np.flatnonzero(begins)
@@ -122,12 +130,10 @@ class RunLengthIndex:
         # how far each run's first suffix agrees with the suffix sorted before it
         one, two = order[rows[1:]].copy(), order[rows[1:] - 1].copy()
         agree = np.zeros(len(one), dtype=np.int64)
-        for level in range(len(levels) - 1, -1, -1):
-            rank = levels[level]
-            open_ = np.flatnonzero((one < size) & (two < size))
-            open_ = open_[rank[one[open_]] == rank[two[open_]]]
+        for length, rank in [*reversed(levels), (1, data), (1, data), (1, data)]:
+            equal = length * (rank[one] == rank[two])  # no suffix ends before its own last sign
             for side in (one, two, agree):
-                side[open_] += 1 << level
+                side += equal
         self.run_matches = np.concatenate([[0], agree])
 
     def matching_statistics(self) -> np.ndarray:
@@ -192,62 +198,116 @@ def _passes(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return bits[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1 > 0
 
 
-def _with_first(found: DataFrame) -> DataFrame:
-    """Each strip with the earliest start of an equal one."""
-    first = found.groupBy("anchor", "print").agg(F.min(F.struct("id", "start")).alias("first"))
-    return found.join(first, ["anchor", "print"])
+def _first_here(rows: np.ndarray, starts: np.ndarray, anchors: np.ndarray, prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which strips are the earliest of their kind among those at hand; of a repeated row both are."""
+    order = np.lexsort((starts, ids[rows], prints, anchors))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (anchors[order[1:]] != anchors[order[:-1]]) | (prints[order[1:]] != prints[order[:-1]])
+    leader = order[new][np.cumsum(new) - 1] if len(order) else order
+    first = np.empty(len(order), dtype=bool)
+    first[order] = (ids[rows[order]] == ids[rows[leader]]) & (starts[order] == starts[leader])
+    return first
+
 
+def _joined(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans in order of row and start, joined where they overlap or touch."""
+    new = np.ones(len(rows), dtype=bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (starts[1:] > ends[:-1])
+    last = np.concatenate([np.flatnonzero(new)[1:] - 1, [len(rows) - 1]]) if len(rows) else new.nonzero()[0]
+    return rows[new], starts[new], ends[last]
 
-def _later(strips_: DataFrame) -> DataFrame:
+
+def _numbered(strips_: DataFrame) -> DataFrame:
+    """Strips with their place among those that are equal as a whole, earliest first."""
+    kinds = Window.partitionBy("anchor", "print").orderBy("id", "start")
+    return strips_.withColumn("place", F.rank().over(kinds))
+
+
+def _later(numbered: DataFrame) -> DataFrame:
     """The spans of strips that are not the first of their kind."""
-    copies = strips_.where(F.struct("id", "start") > F.col("first"))
-    return copies.select("id", "start", (F.col("start") + F.col("length")).alias("end"))
+    return numbered.where("place > 1").select("id", "start", (F.col("start") + F.col("length")).alias("end"))
+
 
+def _with_texts(strips_: DataFrame, docs: DataFrame, kind: str) -> DataFrame:
+    """Strips (anchor, id, start, length, crowd) with their bytes, read from the documents again."""
 
-def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Spans (id, start, end) in bytes that repeat earlier text; spans may overlap or touch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                anchors, rows, starts, texts, crowds = [], [], [], [], []
+                for row, (text, own) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                    data = text.encode()
+                    for x in own:
+                        anchors.append(x["anchor"])
+                        rows.append(row)
+                        starts.append(x["start"])
+                        crowds.append(x["crowd"])
+                        texts.append(data[x["start"] : x["start"] + x["length"]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchors, pa.int64()), batch.column(0).take(pa.array(rows, pa.int64())),
+                     pa.array(starts, pa.int64()), pa.array(texts, pa.binary()), pa.array(crowds, pa.bool_())],
+                    names=["anchor", "id", "start", "text", "crowd"],
+                )
+
+    own = strips_.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "length", "crowd")).alias("own"))
+    return docs.join(own, "id").select("id", "text", "own").mapInArrow(
+        run, f"anchor long, id {kind}, start long, text binary, crowd boolean"
+    )
+
+
+def repeated_spans(docs: DataFrame, scratch: Scratch, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Spans (id, start, end) in bytes that repeat earlier text; spans may overlap or touch.
+
+    The result is read from ``scratch``.
+    """
     kind = id_type(docs, id_column)
-    docs = docs.where(F.col(f"`{id_column}`").isNotNull() & (F.octet_length(F.col(f"`{text_column}`").cast("string")) >= WINDOW))
+    docs = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"))
+    docs = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= WINDOW))
 
     def anchors(ids: pa.Array, texts: list[str]) -> Iterator[pa.RecordBatch]:
-        *_, found, prints = strips([text.encode() for text in texts])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), pa.array(prints.view(np.int64))], names=["anchor", "print"]
-        )
+        found = strips([text.encode() for text in texts], prints=False)[3]
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["anchor"])
 
-    counted = (
-        map_texts(docs, anchors, "anchor long, print long", id_column, text_column)
-        .groupBy("anchor").agg(F.count("*").alias("n"), F.min("print").alias("low"), F.max("print").alias("high"))
-        .where("n > 1").select("anchor", (F.col("low") < F.col("high")).alias("differ"))
-    )
-    counted = reliable_checkpoint(counted)
-    repeated, differing = _anchor_filter(counted), _anchor_filter(counted.where("differ"))
-    filters = docs.sparkSession.sparkContext.broadcast((repeated, differing))
+    counted = map_texts(docs, anchors, "anchor long", "id", "text", ARRAY_BYTES).groupBy("anchor").count()
+    filters = docs.sparkSession.sparkContext.broadcast(_anchor_filter(counted.where("count > 1")))
 
     def candidates(ids: pa.Array, texts: list[str]) -> Iterator[pa.RecordBatch]:
-        some, mixed = (np.frombuffer(x, dtype=np.uint8) for x in filters.value)
-        encoded = [text.encode() for text in texts]
-        found = strips(encoded)
-        kept = _passes(some, found[3])
-        rows, starts, lengths, anchor, prints = (x[kept] for x in found)
-        own = _passes(mixed, anchor)
-        text = [encoded[r][s : s + n] if m else None for r, s, n, m in zip(rows.tolist(), starts.tolist(), lengths.tolist(), own.tolist())]
+        """Strips that may repeat; those that already do among the texts at hand come as finished spans, without an anchor."""
+        bits, parts, at = np.frombuffer(filters.value, dtype=np.uint8), [], 0
+        while at < len(texts):
+            size, end = 0, at
+            while end < len(texts) and size < ARRAY_BYTES:
+                size, end = size + len(texts[end]), end + 1
+            found = strips([text.encode() for text in texts[at:end]])
+            kept = _passes(bits, found[3])
+            parts.append([x[kept] for x in (found[0] + at, *found[1:])])
+            at = end
+        rows, starts, lengths, anchor, prints = (np.concatenate(x) for x in zip(*parts))
+        places = np.unique(np.array(ids.to_pylist()), return_inverse=True)[1]
+        first = _first_here(rows, starts, anchor, prints, places)
+        done = _joined(rows[~first], starts[~first], (starts + lengths)[~first])
+        none = np.ones(len(done[0]), dtype=bool)
+        mask = np.concatenate([np.zeros(first.sum(), dtype=bool), none])
+
+        def column(strip: np.ndarray) -> pa.Array:
+            return pa.array(np.concatenate([strip[first].view(np.int64), np.zeros(len(none), dtype=np.int64)]), mask=mask)
+
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor.view(np.int64)), pa.array(prints.view(np.int64)), ids.take(pa.array(rows)), pa.array(starts),
-             pa.array(lengths), pa.array(text, pa.binary())],
-            names=["anchor", "print", "id", "start", "length", "text"],
+            [column(anchor), column(prints), ids.take(pa.array(np.concatenate([rows[first], done[0]]))),
+             pa.array(np.concatenate([starts[first], done[1]])), pa.array(np.concatenate([lengths[first], done[2] - done[1]]))],
+            names=["anchor", "print", "id", "start", "length"],
         )
 
-    schema = f"anchor long, print long, id {kind}, start long, length long, text binary"
-    found = _with_first(reliable_checkpoint(map_texts(docs, candidates, schema, id_column, text_column)))
-    firsts = reliable_checkpoint(
-        found.where(F.col("text").isNotNull() & (F.struct("id", "start") == F.col("first"))).select("anchor", "id", "start", "text")
-    )
-    crowds = firsts.groupBy("anchor").count().where("count > 1")
-    crowded = firsts.join(crowds, "anchor")
-    return _later(found).union(_indexed(crowded.where(F.col("count") <= ANCHOR_STRIPS), kind)).union(
-        _later(_with_first(_single_windows(crowded.where(F.col("count") > ANCHOR_STRIPS), kind)))
-    )
+    schema = f"anchor long, print long, id {kind}, start long, length long"
+    found = scratch.keep(map_texts(docs, candidates, schema, "id", "text"))
+    done = found.where("anchor IS NULL").select("id", "start", (F.col("start") + F.col("length")).alias("end"))
+    numbered = scratch.keep(_numbered(found.where("anchor IS NOT NULL")))
+    first = numbered.where("place = 1")
+    crowds = first.groupBy("anchor").count().where("count > 1")
+    differing = first.join(crowds, "anchor").select("anchor", "id", "start", "length", (F.col("count") > ANCHOR_STRIPS).alias("crowd"))
+    texts = scratch.keep(_with_texts(differing, docs, kind))
+    windows = _numbered(_single_windows(texts.where("crowd"), kind))
+    return scratch.keep(done.union(_later(numbered)).union(_indexed(texts.where("NOT crowd"), kind)).union(_later(windows)))
 
 
 def _indexed(firsts: DataFrame, kind: str) -> DataFrame:
@@ -310,9 +370,10 @@ def _single_windows(firsts: DataFrame, kind: str) -> DataFrame:
 
 def _spans_by_document(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Per document with repeats the runs to cut, still unmerged, as ``spans`` beside ``id``."""
-    found = repeated_spans(docs, id_column, text_column)
-    gathered = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return broadcast_if_small(reliable_checkpoint(gathered))
+    with Scratch(docs.sparkSession) as scratch:
+        found = repeated_spans(docs, scratch, id_column, text_column)
+        gathered = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        return reliable_checkpoint(gathered)
 
 
 def _cut(text: Column | str, spans: Column | str) -> Column:
