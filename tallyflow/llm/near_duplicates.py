@@ -7,24 +7,31 @@ equal key among the chunk's symbols with one left out. Two documents that
 share 80 % of their shingles miss each other once in some 40,000 cases. Links
 are confirmed on the full shingle sets.
 
-Documents with equal sets count as one from the start. The others are first
-compared with a few hubs, the smallest documents of the keys they share; this
-joins almost all of a large group without comparing its members with each
-other. Only members of a key that are still apart are then compared directly.
+Documents with equal sets count as one from the start. The others are compared
+in three steps, none of which lists the pairs of a large group:
+
+1. Each document with a few hubs, the smallest documents of the keys it shares.
+   This joins almost all of a large group.
+2. Documents that share a key with such a group but are outside it with all of
+   its members and with each other, in blocks; only links that join two groups
+   leave a task.
+3. What shares a key without such a group pair by pair, as far as the
+   signatures' distance allows a link.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import id_type, map_texts
+from tallyflow.llm.batches import ARRAY_BYTES, id_type, map_texts
 from tallyflow.llm.components import connected_components
 from tallyflow.session import broadcast_if_small, reliable_checkpoint
 
@@ -34,6 +41,18 @@ CHUNKS = 10
 CHUNK_SYMBOLS = 6
 # Hubs that a document is compared with before anything else.
 HUBS = 2
+# Documents on either side of a comparison in blocks.
+BLOCK_DOCUMENTS = 1024
+
+
+
+def farthest_bits(percent: int) -> int:
+    """The distance in bits between two signatures beyond which a link has a chance below about 1 in 10,000."""
+    share = percent / 100
+    symbols = CHUNKS * CHUNK_SYMBOLS
+    differing = symbols * (1 - share) + 4 * math.sqrt(symbols * share * (1 - share))
+    return math.ceil(8 * differing + 3 * math.sqrt(4 * differing))  # half of a differing symbol's 16 bits agree
+
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 63, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,16 +119,16 @@ def _sketches(docs: DataFrame, words: int, kind: str, id_column: str, text_colum
         sets = shingle_sets(texts, words)
         filled = [k for k, found in enumerate(sets) if len(found)]
         digests: list[bytes | None] = [None] * len(sets)
-        symbols: list[bytes | None] = [None] * len(sets)
+        symbols: list[np.ndarray | None] = [None] * len(sets)
         for k, row in zip(filled, signatures([sets[k] for k in filled]) if filled else ()):
-            digests[k], symbols[k] = hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest(), row.tobytes()
+            digests[k], symbols[k] = hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest(), row.view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(symbols, pa.binary())],
+            [ids, pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(symbols, pa.list_(pa.int64()))],
             names=["id", "n_shingles", "same", "symbols"],
         )
 
-    schema = f"id {kind}, n_shingles long, same binary, symbols binary"
-    return map_texts(docs, work, schema, id_column, text_column)
+    schema = f"id {kind}, n_shingles long, same binary, symbols array<long>"
+    return map_texts(docs, work, schema, id_column, text_column, ARRAY_BYTES)
 
 
 def _keys(classes: DataFrame, kind: str) -> DataFrame:
@@ -118,7 +137,7 @@ def _keys(classes: DataFrame, kind: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                symbols = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint16)
+                symbols = batch.column(1).flatten().to_numpy().view(np.uint16)
                 keys = chunk_keys(symbols.reshape(batch.num_rows, -1))
                 rows = pa.array(np.repeat(np.arange(batch.num_rows), keys.shape[1]))
                 yield pa.RecordBatch.from_arrays(
@@ -151,6 +170,68 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, kin
     return joined.mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _outsiders_linked(
+    outside: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int, kind: str
+) -> DataFrame:
+    """Links (a, b) that join documents outside a group (target) to it or to each other.
+
+    ``outside`` has id, component and target. Both sides are dealt into
+    blocks, and every two blocks of a target meet in one task. Documents that
+    a task knows to be joined already are not compared again.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, ids, sets, labels, flat, joined = None, [], [], [], None, {}
+        for batch in batches:
+            a, b = [], []
+            for target, one, two, partner, component, id_, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if (target, one, two) != now:
+                    now, ids, sets, labels, flat, joined = (target, one, two), [], [], [], None, {}
+                own = shingle_sets([text], words)[0]
+                if not partner:
+                    ids.append(id_)
+                    sets.append(own)
+                    labels.append(component)
+                    continue
+                if not ids:
+                    continue
+                if flat is None:
+                    sizes, labels = np.array([len(x) for x in sets]), np.array(labels)
+                    flat, starts = np.concatenate(sets), np.cumsum(sizes) - sizes
+                while component in joined:
+                    component = joined[component]
+                apart = labels != component
+                if not apart.any():
+                    continue
+                place = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+                common = np.add.reduceat(own[place] == flat, starts, dtype=np.int64)
+                close = apart & (100 * common >= percent * (sizes + len(own) - common))
+                for row in np.flatnonzero(close):
+                    if (old := labels[row]) != component:
+                        a.append(ids[row])
+                        b.append(id_)
+                        joined[old.item()] = component
+                        labels[labels == old] = component
+            yield pa.RecordBatch.from_arrays([pa.array(a, batch.column(5).type), pa.array(b, batch.column(5).type)], names=["a", "b"])
+
+    def parts(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy("target").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias(name))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    members = groups.select("id", "component", F.col("component").alias("target")).join(outside.select("target").distinct(), "target", "left_semi")
+    partners = members.unionByName(outside)
+    sizes = parts(partners, "ones").join(parts(outside, "twos"), "target")
+    columns = ["target", "one", "two", "partner", "component", "id"]
+    one, two = F.pmod(F.xxhash64("id"), "ones"), F.pmod(F.xxhash64("id"), "twos")
+    inside = partners.join(sizes, "target").withColumns({"one": one, "partner": F.lit(True)}).withColumn("two", every("twos"))
+    beside = outside.join(sizes, "target").withColumns({"two": two, "partner": F.lit(False)}).withColumn("one", every("ones"))
+    dealt = beside.select(columns).union(inside.select(columns)).join(texts, "id").repartition("target", "one", "two")
+    ordered = dealt.sortWithinPartitions("target", "one", "two", "partner").select(*columns, "text")
+    return ordered.mapInArrow(run, f"a {kind}, b {kind}")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT,
     id_column: str = "doc_id", text_column: str = "text",
@@ -166,7 +247,7 @@ def near_duplicates(
     kind = id_type(docs, id_column)
     sketches = reliable_checkpoint(_sketches(docs, words, kind, id_column, text_column))
     linked = sketches.where("id IS NOT NULL AND same IS NOT NULL")
-    classes = linked.groupBy("same").agg(F.min(F.struct("id", "symbols")).alias("first")).select("same", "first.*")
+    classes = linked.groupBy("same").agg(F.min(F.struct("id", "n_shingles", "symbols")).alias("first")).select("same", "first.*")
     keys = _keys(classes, kind)
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     shared = reliable_checkpoint(keys.join(hubs.select("key", "hub"), "key"))
@@ -179,22 +260,29 @@ def near_duplicates(
         .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= HUBS).select("a", "b")
     )
     links = reliable_checkpoint(_confirmed(to_hubs, texts, words, percent, kind))
-    groups = connected_components(links)
-
-    placed = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component")
-    )
-    apart = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    placed = reliable_checkpoint(placed.join(apart.select("key"), "key", "left_semi"))
-    other = placed.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = placed.withColumnRenamed("id", "a").join(other, "key").where("component < other").select("a", "b").distinct()
-    more = _confirmed(rest, texts, words, percent, kind)
-    groups = connected_components(links.union(more)).withColumnRenamed("node", "first")
+    groups = connected_components(links).withColumnRenamed("node", "id")
+
+    placed = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"), F.col("component").alias("group"))
+    apart = placed.groupBy("key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.mode("group").alias("target")
+    ).where("least < most").select("key", "target")
+    left = reliable_checkpoint(placed.join(apart, "key").where("target IS NULL OR component != target"))
+    outside = left.where("target IS NOT NULL").select("id", "component", "target").distinct()
+    more = reliable_checkpoint(_outsiders_linked(outside, groups, texts, words, percent, kind))
+
+    signed = left.where("target IS NULL").join(classes.select("id", "n_shingles", "symbols"), "id")
+    one = signed.select("key", F.col("id").alias("a"), F.col("component").alias("own"), F.col("n_shingles").alias("size_a"), F.col("symbols").alias("bits_a"))
+    two = signed.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("size_b"), F.col("symbols").alias("bits_b"))
+    distance = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(CHUNKS * CHUNK_SYMBOLS // 4)), F.lit(0))
+    near = (distance <= farthest_bits(percent)) & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+    pairs = one.join(two, (one["key"] == two["key"]) & (F.col("own") < F.col("other")) & near).select("a", "b").distinct()
+    rest = _confirmed(pairs, texts, words, percent, kind)
+    groups = connected_components(links.union(more).union(rest)).withColumnRenamed("node", "first")
 
     found = (
         sketches.join(classes.select("same", F.col("id").alias("first")), "same", "left")
         .join(groups, "first", "left")
-        .select("id", "n_shingles", F.coalesce("component", "first", "id").alias("component_id"))
+        .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id"))
     )
     return found.select(
         F.col("id").alias(id_column), "n_shingles", "component_id",
