@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import id_type, map_texts
-from tallyflow.llm.pieces import PieceTable, tokenizer_file
+from tallyflow.llm.pieces import PieceTable, piece_text, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
@@ -39,8 +40,8 @@ def _token_table(path: str) -> PieceTable:
     tokenizer = Tokenizer.from_file(path)
 
     def encode(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        found = tokenizer.encode_batch_fast(list(map(piece_text, pieces)), add_special_tokens=False)
+        return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
 
     return PieceTable(encode)
 

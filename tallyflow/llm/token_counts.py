@@ -43,7 +43,7 @@ def _lengths(path: str, words: list[str]) -> list[int]:
 
 @functools.cache
 def _length_table(path: str) -> PieceTable:
-    return PieceTable(functools.partial(_lengths, path), split=list)
+    return PieceTable(functools.partial(_lengths, path), split=list, mark="")
 
 
 def frequent_lengths(
