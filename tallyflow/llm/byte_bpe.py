@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import id_type, map_texts
-from tallyflow.llm.pieces import PieceTable, tokenizer_file
+from tallyflow.llm.pieces import PieceTable, piece_text, tokenizer_file
 
 # Where the vocabulary's tokens may not cross: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,60 +39,78 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.single = [ranks[bytes([b])] for b in range(256)]
-        self.made: dict[tuple[int, int], int] = {}
-
-    def _pair(self, left: int, right: int) -> int:
-        """The token that a pair makes, or -1."""
-        key = (left, right)
-        found = self.made.get(key)
-        if found is None:
-            if len(self.made) > 1_000_000:
-                self.made.clear()
-            found = self.made[key] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.double = np.array([ranks.get(bytes(x), -1) for x in np.ndindex(256, 256)], dtype=np.int32)
+        self.made: dict[int, int] = {}
+
+    def _make(self, left: int, right: int) -> int:
+        """The token that a pair makes, or -1; remembered for the next time."""
+        if len(self.made) > 200_000:
+            self.made.clear()
+        found = self.made[left << 32 | right] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
         return found
 
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        """The token ids of each word."""
-        single, pair = self.single, self._pair
-        ids: list[int] = []
-        starts = []
-        for word in words:
-            starts.append(len(ids))
-            ids.extend([single[b] for b in word])
-            ids.append(-1)  # ends the word
-        after = list(range(1, len(ids) + 1))
-        before = list(range(-1, len(ids) - 1))
-        places: dict[int, list[int]] = defaultdict(list)
-        for at in range(len(ids) - 1):
-            if ids[at] >= 0 <= ids[at + 1] and (token := pair(ids[at], ids[at + 1])) >= 0:
-                places[token].append(at)
+    def encode(self, words: list[bytes]) -> list[np.ndarray]:
+        """The token ids of each word; no word may be empty."""
+        if not words:
+            return []
+        data = np.frombuffer(b"\0".join(words) + b"\0", dtype=np.uint8).astype(np.int64)
+        ends = np.cumsum([len(word) + 1 for word in words]) - 1
+        signs = self.single[data]
+        signs[ends] = -1
+        pairs = np.append(self.double[data[:-1] * 256 + data[1:]], -1)
+        pairs[ends] = pairs[ends - 1] = -1
+        # The inverted index: from each token that can be made to the places of its pairs.
+        found = np.flatnonzero(pairs >= 0)
+        found = found[np.argsort(pairs[found], kind="stable")]
+        tokens, starts = np.unique(pairs[found], return_index=True)
+        places = dict(zip(tokens.tolist(), (part.tolist() for part in np.split(found, starts[1:]))))
         waiting = list(places)
         heapq.heapify(waiting)
+        ids = signs.tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        made, make = self.made.get, self._make
         while waiting:
             token = heapq.heappop(waiting)
             found = sorted(places.pop(token, ()))
             for k, at in enumerate(found):
-                left = ids[at]
-                right_at = after[at]
-                if left < 0 or ids[right_at] < 0 or pair(left, ids[right_at]) != token:
+                left, right_at = ids[at], after[at]
+                if left < 0 or (right := ids[right_at]) < 0:
                     continue  # an earlier merge took one of the two
+                now = made(left << 32 | right)
+                if (make(left, right) if now is None else now) != token:
+                    continue
                 ids[at], ids[right_at] = token, -2
                 after[at] = next_at = after[right_at]
                 before[next_at] = at
                 sooner = False
-                for first, second in ((before[at], at), (at, next_at)):
-                    if first >= 0 and ids[first] >= 0 <= ids[second] and (new := pair(ids[first], ids[second])) >= 0:
-                        if new not in places:
+                if (first := before[at]) >= 0 and (left := ids[first]) >= 0:
+                    new = made(left << 32 | token)
+                    new = make(left, token) if new is None else new
+                    if new >= 0:
+                        if new in places:
+                            places[new].append(first)
+                        else:
+                            places[new] = [first]
+                            heapq.heappush(waiting, new)
+                        sooner = new < token
+                if (right := ids[next_at]) >= 0:
+                    new = made(token << 32 | right)
+                    new = make(token, right) if new is None else new
+                    if new >= 0:
+                        if new in places:
+                            places[new].append(at)
+                        else:
+                            places[new] = [at]
                             heapq.heappush(waiting, new)
-                        places[new].append(first)
                         sooner |= new < token
                 if sooner and k + 1 < len(found):  # the new pair comes before what is left of this token
-                    places[token].extend(found[k + 1 :])
+                    places.setdefault(token, []).extend(found[k + 1 :])
                     heapq.heappush(waiting, token)
                     break
-        ends = [*starts[1:], len(ids)]
-        return [[x for x in ids[a:b] if x >= 0] for a, b in zip(starts, ends)]
+        signs = np.array(ids, dtype=np.int32)
+        kept = np.cumsum(signs >= 0)
+        return np.split(signs[signs >= 0], kept[ends[:-1]])
 
 
 @functools.cache
@@ -104,10 +121,10 @@ def _replay(path: str) -> MergeReplay:
 @functools.cache
 def _piece_table(path: str) -> PieceTable:
     words = PieceTable(
-        lambda new: [np.array(x, dtype=np.int32).tobytes() for x in _replay(path).encode([w.encode() for w in new])],
-        split=_SPLIT.findall,
+        lambda new: [x.tobytes() for x in _replay(path).encode([w.encode() for w in new])],
+        split=_SPLIT.findall, limit=100_000, mark="",
     )
-    return PieceTable(lambda pieces: [b"".join(found) for found in words.of(pieces)])
+    return PieceTable(lambda pieces: [b"".join(found) for found in words.of(list(map(piece_text, pieces)))], limit=200_000)
 
 
 def encode_texts(
@@ -138,8 +155,9 @@ def decode_ids(token_ids: Column, ranks: str = "byte_bpe_50k.tiktoken", tokenize
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         tokens = _replay(tokenizer_file(ranks, tokenizer_dir)).tokens
-        return pa.array(
-            [None if ids is None else b"".join([tokens[x] for x in ids]) for ids in column.to_pylist()], pa.binary()
-        )
+        texts: list[bytes | None] = []
+        for ids in column:  # one document at a time, as Python's numbers take much more room than Arrow's
+            texts.append(b"".join([tokens[x] for x in ids.values.to_numpy().tolist()]) if ids.is_valid else None)
+        return pa.array(texts, pa.binary())
 
     return decode(token_ids)
