@@ -26,7 +26,7 @@ _MARKUP = re.compile(
 _HIDING = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object audio video canvas datalist".split())
+HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
 # Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title iframe noscript".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
