@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow import presets
 from tallyflow.functions.labels import SECONDS_PER_DAY, event_date
+from tallyflow.session import reliable_checkpoint
 
 def _zero_minus(c):
     # 0 - x instead of -x, so a zero mean stays 0.0 and never becomes -0.0.
@@ -199,3 +202,44 @@ def forecast_site_volume(flow: DataFrame, start: int, days: int = 31) -> DataFra
     )
     expected = F.coalesce("usual", "any_day", "any_time").cast("double")
     return joined.select("site_id", "epoch_s", F.greatest(expected, F.lit(0.0)).alias("forecast"))
+
+
+def group_sites_by_profile(flow: DataFrame, k: int = 4) -> DataFrame:
+    """Sites grouped by the shape of their average day, to tell commuter routes from leisure routes.
+
+    A profile is the mean inflow and mean outflow of all slots, divided by
+    their sum, so busy and quiet sites compare by shape alone. Sites without
+    traffic are left out. With fewer than ``k`` distinct profiles each is a group.
+
+    Columns: site_id, group_no from 1, distance from the group's mean profile.
+    """
+    minutes = F.pmod("epoch_s", F.lit(SECONDS_PER_DAY)) / (SECONDS_PER_DAY // presets.SLOTS_PER_DAY)
+    means = flow.groupBy("site_id", minutes.cast("int").alias("slot")).agg(F.avg("inflow").alias("i"), F.avg("outflow").alias("o"))
+    days = means.groupBy("site_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", F.struct("i", "o")))).alias("day"), F.sum(F.col("i") + F.col("o")).alias("sum")
+    ).filter("sum > 0")
+    slots = F.sequence(F.lit(0), F.lit(presets.SLOTS_PER_DAY - 1))
+
+    def side(name: str) -> Column:
+        return F.transform(slots, lambda slot: F.coalesce(F.try_element_at("day", slot).getField(name), F.lit(0.0)) / F.col("sum"))
+
+    shape = F.concat(side("i"), side("o"))
+    shapes = reliable_checkpoint(days.select("site_id", shape.alias("shape")).withColumn("profile", array_to_vector("shape")))
+    groups = min(k, shapes.select("shape").distinct().limit(k).count())
+    if groups < 2:
+        return _from_centre(shapes.withColumn("group", F.lit(0)))
+    # Runs until no centre moves, so each is the mean of its group.
+    model = KMeans(k=groups, featuresCol="profile", predictionCol="group", seed=1, maxIter=500, tol=0.0).fit(shapes)
+    return _from_centre(model.transform(shapes))
+
+
+def _from_centre(grouped: DataFrame) -> DataFrame:
+    """Each site's distance from the mean of its group's profiles."""
+    places = grouped.select("group", F.posexplode("shape").alias("at", "value"))
+    centres = places.groupBy("group", "at").agg(F.avg("value").alias("mean")).groupBy("group").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("at", "mean"))), lambda x: x["mean"]).alias("centre")
+    )
+    squares = F.zip_with("shape", "centre", lambda a, b: (a - b) * (a - b))
+    return grouped.join(centres, "group").select(
+        "site_id", (F.col("group") + 1).alias("group_no"), F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance")
+    )

@@ -174,6 +174,11 @@ def forecast_site_volume(spark: SparkSession, tables: str, start: int = 14489280
     return profiles.forecast_site_volume(flow_of(spark, tables), start)
 
 
+def group_sites_by_profile(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
+    """Sites grouped by the shape of their average day."""
+    return profiles.group_sites_by_profile(flow_of(spark, tables), k)
+
+
 def volume_by_district(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly traffic by district and road class with all subtotals."""
     return flow.volume_by_district(flow_of(spark, tables), site_rows(spark, tables))

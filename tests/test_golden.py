@@ -311,3 +311,13 @@ def test_district_totals_add_up(spark, site_flow):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in flow.volume_by_district(site_flow, places).collect()}
     assert got[None, None, None] == (2, 1129, 1111, 2240)
     assert got["east", None, "2015-06"] == (1, 121, 110, 231) and got[None, "b", None] == got[None, None, None]
+
+
+def test_sites_are_grouped_by_the_shape_of_their_day(spark):
+    """Two sites busy inbound in the morning, at different volumes, and one busy outbound in the evening."""
+    rows = [("a", 8, 10, 2), ("a", 17, 2, 4), ("b", 8, 100, 20), ("b", 17, 20, 40), ("c", 8, 1, 1), ("c", 17, 1, 30), ("d", 8, 0, 0)]
+    table = spark.createDataFrame([(s, h * 3600, i, o) for s, h, i, o in rows], "site_id string, epoch_s long, inflow long, outflow long")
+    got = {r.site_id: (r.group_no, r.distance) for r in profiles.group_sites_by_profile(table).collect()}
+    assert set(got) == {"a", "b", "c"} and got["a"][0] == got["b"][0] != got["c"][0]
+    assert {g for g, _ in got.values()} == {1, 2} and max(d for _, d in got.values()) < 1e-9
+    assert {r.group_no for r in profiles.group_sites_by_profile(table, 1).collect()} == {1}
