@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import id_type, map_texts
+from tallyflow.llm.batches import SLICE_BYTES, id_type, map_texts
 from tallyflow.llm.pieces import PieceTable, piece_text, tokenizer_file
 
 # Where the vocabulary's tokens may not cross: contractions, letters, digits, other signs, white space.
@@ -146,7 +146,7 @@ def encode_texts(
         )
 
     schema = f"`{id_column}` {id_type(docs, id_column)}, token_ids array<int>"
-    return map_texts(docs, work, schema, id_column, text_column)
+    return map_texts(docs, work, schema, id_column, text_column, SLICE_BYTES // 2)
 
 
 def decode_ids(token_ids: Column, ranks: str = "byte_bpe_50k.tiktoken", tokenizer_dir: str | None = None) -> Column:
