@@ -47,6 +47,8 @@ IMPLIED_ENDS = {
     "tbody": (_PARTS, _TABLE), "thead": (_PARTS, _TABLE), "tfoot": (_PARTS, _TABLE),
 }
 _PARAGRAPH = (frozenset(["p"]), _ROWS | {"table", "li", "button", "object"})
+# What may stand in a page's head. Anything else, text included, ends the head.
+HEAD_PARTS = frozenset("base link meta title script style template noscript noframes".split())
 
 # A column is padded to its widest cell, but not beyond this.
 WIDEST_PADDING = 40
@@ -149,6 +151,8 @@ def page_text(page: str) -> str:
     stack = elements.stack
 
     def text(part: str) -> None:
+        if stack[-1].tag == "head" and part.strip():
+            elements.pop()
         if part and not stack[-1].hidden:
             stack[-1].block.inline.append(html.unescape(part) if "&" in part else part)
 
@@ -161,6 +165,8 @@ def page_text(page: str) -> str:
         if found["close"]:
             elements.end(frozenset([tag]), frozenset() if tag in ("table", "html", "body") else _TABLE, innermost=True)
             continue
+        if stack[-1].tag == "head" and tag not in HEAD_PARTS:
+            elements.pop()
         if tag in BLOCKS:
             elements.end(*_PARAGRAPH)
         if tag in IMPLIED_ENDS:

@@ -247,3 +247,9 @@ def test_page_text_keeps_the_layout():
 @pytest.mark.parametrize("page", ["<", "</p></div>", "<table><td>x", "<div>" * 20000 + "x", "<a href='x>y", "<!--", "&#xffffffff;", "<script>"])
 def test_broken_pages_do_not_fail(page):
     assert isinstance(html_text.page_text(page), str)
+
+
+@pytest.mark.parametrize("start", ["<body>", "<p>", "<img src=x>", "", "<foo>", "<template><p>no</template><div>"])
+def test_a_head_without_end_tag_ends_where_the_body_begins(start):
+    page = f"<html><head><meta charset=utf-8>\n<title>no</title><script>no</script>\n{start}Shown<p>Too"
+    assert html_text.page_text(page) == "Shown\n\nToo"
