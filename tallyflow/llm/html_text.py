@@ -23,7 +23,12 @@ _MARKUP = re.compile(
     r"<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>[^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+)>",
     re.S,
 )
-_HIDING = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Without one of these words no attribute can hide an element.
+_MAY_HIDE = re.compile(r"hidden|none", re.I)
+# A name and, if there is one, its value: in double quotes, in single quotes or bare.
+_ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"']\S*+)))?")
+# Parts of a style that may hold a semicolon or colon of their own.
+_STYLE_ASIDES = re.compile(r"/\*.*?(?:\*/|\Z)|\"[^\"]*+\"|'[^']*+'|\([^()]*+\)", re.S)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
@@ -54,6 +59,22 @@ HEAD_PARTS = frozenset("base link meta title script style template noscript nofr
 WIDEST_PADDING = 40
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes keep its element from being shown."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    if "hidden" in values:
+        return True
+    style = _STYLE_ASIDES.sub(" ", html.unescape(values.get("style", ""))).lower()
+    # The last rule for a property holds, but important ones come before all others.
+    rules = [rule.partition(":") for rule in sorted(style.split(";"), key=lambda rule: "!" in rule)]
+    holds = {name.strip(): value.partition("!")[0].strip() for name, _, value in rules if value.strip()}
+    return holds.get("display") == "none" or holds.get("visibility") == "hidden"
+
+
 class _Element:
     """An open element. Inline elements write into the lines of the block around them."""
 
@@ -176,7 +197,7 @@ def page_text(page: str) -> str:
                 stack[-1].block.end_line()
         if tag in VOID:
             continue
-        element = _Element(tag, stack[-1], tag in HIDDEN or bool(found["attributes"] and _HIDING.search(found["attributes"])))
+        element = _Element(tag, stack[-1], tag in HIDDEN or _hides(found["attributes"]))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             elements.push(element)

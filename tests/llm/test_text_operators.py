@@ -253,3 +253,15 @@ def test_broken_pages_do_not_fail(page):
 def test_a_head_without_end_tag_ends_where_the_body_begins(start):
     page = f"<html><head><meta charset=utf-8>\n<title>no</title><script>no</script>\n{start}Shown<p>Too"
     assert html_text.page_text(page) == "Shown\n\nToo"
+
+
+@pytest.mark.parametrize("attributes, shown", [
+    ('title="a hidden gem"', True), ('class="nav hidden md:flex"', True), ("data-hidden=1 aria-hidden=true", True),
+    ('style="backface-visibility: hidden"', True), ('style="overflow: hidden !important"', True),
+    ('title="display: none"', True), ("style='display: none; display: block'", True), ("class = hidden", True),
+    ("hidden", False), ('class="a"HIDDEN=""', False), ("id=x hidden/", False), ("style=display:none", False),
+    ('style="color: red; Display : NONE !important; display: block"', False), ("style='visibility:hidden'", False),
+    ('style="background: url(a;b:c); /* ; */ display: none"', False),
+])
+def test_only_hiding_attributes_hide(attributes, shown):
+    assert html_text.page_text(f"<body {attributes}><p>Text</body>") == ("Text" if shown else "")
