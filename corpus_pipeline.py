@@ -26,9 +26,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, whose language cannot be told; learns from the labelled ones."""
+    """Drop documents whose language cannot be told; learns from the labelled ones.
+
+    Those are documents without letters, and those that look about as much like
+    one language as like another.
+    """
     found = identify_languages(docs, fit_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | F.col("ambiguous")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
