@@ -404,6 +404,21 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
+def _whole_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text outside its spans, without characters that a span cuts into; null where there are no spans."""
+    left: list[str | None] = []
+    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+        if text is None or found is None:
+            left.append(None)
+            continue
+        data, parts, at = text.encode(), [], 0
+        for start, end in sorted((x["start"], x["end"]) for x in found):
+            parts.append(data[at:start])
+            at = max(at, end)
+        left.append("".join(part.decode(errors="ignore") for part in [*parts, data[at:]]))
+    return pa.array(left, pa.string())
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut every byte out that lies in a 100-byte string which also starts earlier.
 
@@ -421,12 +436,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The table with :func:`remove_repeats` applied to its texts, all other columns as they were.
 
-    In texts that are cut, characters of which only some bytes are left go too,
-    as do replacement characters. Null texts stay null.
+    A character at the edge of a cut goes too if only some of its bytes are
+    left. Null texts stay null.
     """
     text = F.col(f"row.`{text_column}`")
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{id_column}`").alias("id"))
     cut = rows.join(_spans_by_document(docs, id_column, text_column), "id", "left")
-    return cut.select("row", F.when(F.col("spans").isNotNull(), F.replace(F.make_valid_utf8(_cut(text, "spans")["kept"].cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(text).alias("left")).select(
+    whole = F.arrow_udf(_whole_characters, "string")(text.cast("string"), "spans")
+    return cut.select("row", F.when(F.col("spans").isNotNull(), whole).otherwise(text).alias("left")).select(
         *[F.col("left").alias(name) if name == text_column else F.col(f"row.`{name}`") for name in docs.columns]
     )

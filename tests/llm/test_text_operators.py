@@ -155,6 +155,14 @@ def test_repeats_equal_brute_force(spark, monkeypatch, crowd):
     assert all((kept[k].text or "").encode() == bytes(got[k].kept) for k in range(25))
 
 
+def test_cuts_take_only_the_characters_at_their_edges(spark):
+    """The passage's neighbours share a byte with it: c2 a9 and c3 a9 before, c3 83 and c3 a9 after."""
+    passage = " ".join(f"word{k}" for k in range(30))
+    texts = [f"é{passage}é", f"made up \ufffd text ©{passage}Ã and \ufffd more"]
+    left = {row.doc_id: row.text for row in repeats.without_repeats(documents(spark, texts)).collect()}
+    assert left == {0: texts[0], 1: "made up \ufffd text  and \ufffd more"}
+
+
 def test_run_length_index_matches_all_pairs():
     texts = [b"banana bandana", b"a banana", b"bandana", b"xyz", b"bandana"]
     index = repeats.RunLengthIndex(texts)
