@@ -1,10 +1,10 @@
-"""Token counts of texts by a two-tier lookup, without shuffling any word.
+"""Token counts of texts by a two-tier lookup.
 
-The first tier is a small table of the lengths, in tokens, of frequent words.
-It is built once from a bounded sample of documents and broadcast. Words it
-lacks are encoded by the worker that meets them and remembered there. Which
-words the first tier holds decides only how much is encoded again, so counts
-do not depend on the sample.
+The first tier is a small table of the lengths, in tokens, of the words that are
+most frequent in all documents. Each task adds up its own words before any are
+shuffled, and the table is broadcast. Words it lacks are encoded by the worker
+that meets them and remembered there. Which words the first tier holds decides
+only how much is encoded again, so counts do not depend on it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from tallyflow.llm.pieces import LONGEST_KEPT, PieceTable, tokenizer_file
 _WORDS = re.compile(r"[^ \n]+")
 
 FREQUENT_WORDS = 50_000
-SAMPLE_DOCUMENTS = 2_000
 CONTEXT_TOKENS = 2048
 
 
@@ -48,19 +47,14 @@ def _length_table(path: str) -> PieceTable:
 
 def frequent_lengths(
     docs: DataFrame, tokenizer: str, tokenizer_dir: str | None = None, text_column: str = "text",
-    words: int = FREQUENT_WORDS, sample: int = SAMPLE_DOCUMENTS,
+    words: int = FREQUENT_WORDS,
 ) -> dict[str, int]:
-    """Token lengths of the ``words`` most frequent short words in about ``sample`` documents.
+    """Token lengths of the ``words`` most frequent short words in all documents.
 
-    Both arguments bound the table: it holds at most ``words`` entries of 48 characters.
+    The table holds at most ``words`` entries of 48 characters.
     """
-    total = docs.count()
-    if not total:
-        return {}
-    text = F.col(f"`{text_column}`")
-    chosen = docs.select(text.alias("text")).sample(fraction=min(1.0, sample / total), seed=7)
     found = (
-        chosen.select(F.explode(F.split("text", "[ \n]+")).alias("word"))
+        docs.select(F.explode(F.split(F.col(f"`{text_column}`"), "[ \n]+")).alias("word"))
         .where(F.length("word").between(1, LONGEST_KEPT))
         .groupBy("word").count()
         .where("count > 1")

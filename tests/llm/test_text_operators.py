@@ -61,6 +61,11 @@ def test_token_counts_equal_the_library(odd):
         assert (got[k].n_tokens, got[k].n_bytes, got[k].over_limit) == (len(ids), len((ODD_TEXTS[k] or "").encode()), len(ids) > 100)
 
 
+def test_frequent_words_come_from_all_documents(spark):
+    docs = spark.range(4000).selectExpr("concat('w', id, ' w', id) AS text")
+    assert set(token_counts.frequent_lengths(docs, "word_bpe_49k.json")) == {f"w{k}" for k in range(4000)}
+
+
 def test_merge_replay_equals_the_library_and_decodes_back(spark, odd):
     import tiktoken
 
