@@ -27,14 +27,17 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position_col: str = "p
     )
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column], position_col: str = "position", position_type: str = "int"
+) -> DataFrame:
     """Number all rows 1, 2, 3... in ``order``, spread over all tasks.
 
     The rows are range-partitioned and sorted, each row takes its index within
     its partition, and each partition's offset comes from the row counts of the
     partitions before it (one small row per partition). The sorted rows are
     checkpointed first so that the counts and the rows come from the same
-    partitioning. ``order`` must make rows distinct.
+    partitioning. ``order`` must make rows distinct. Tables that may exceed two
+    billion rows take ``long`` as ``position_type``.
     """
     ordered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
     ordered = reliable_checkpoint(ordered)
@@ -57,5 +60,5 @@ def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "pos
     # One row per partition of the sorted rows.
     numbered = ordered.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(
-        position_col, (F.col("_offset") + F.col("_local") + 1).cast("int")
+        position_col, (F.col("_offset") + F.col("_local") + 1).cast(position_type)
     ).drop("_row_id", "_part", "_local", "_offset")
