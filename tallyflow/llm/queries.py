@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm import (
+    bin_packing,
     byte_bpe,
     html_text,
     language_id,
@@ -91,3 +92,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def tightly_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document packed into as few training sequences as possible, with a checksum per piece."""
+    packed = bin_packing.pack_tightly(_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
