@@ -9,9 +9,6 @@ shape can be drawn.
 
 from __future__ import annotations
 
-import functools
-import os
-import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import id_type, map_texts
-from tallyflow.llm.pieces import PieceTable, piece_text, tokenizer_file
+from tallyflow.llm.tokens import token_ids
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
@@ -32,23 +29,9 @@ def piece_lengths(tokens: int, limit: int = SEQUENCE_TOKENS) -> list[int]:
     return [limit] * full + [1 << bit for bit in range(limit.bit_length() - 2, -1, -1) if rest >> bit & 1]
 
 
-@functools.cache
-def _token_table(path: str) -> PieceTable:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(list(map(piece_text, pieces)), add_special_tokens=False)
-        return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
-
-    return PieceTable(encode)
-
-
 def pack_documents(
     docs: DataFrame,
-    tokenizer: str = "byte_bpe_50k.json",
+    ranks: str = "byte_bpe_50k.tiktoken",
     tokenizer_dir: str | None = None,
     limit: int = SEQUENCE_TOKENS,
     id_column: str = "doc_id",
@@ -68,10 +51,9 @@ def pack_documents(
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def work(ids: pa.Array, texts: list[str | None]) -> Iterator[pa.RecordBatch]:
-        table = _token_table(tokenizer_file(tokenizer, tokenizer_dir))
         rows, starts, lengths, pieces, totals = [], [], [], [], []
-        for row, found in enumerate(table.of(texts)):
-            tokens = b"".join(found) + end
+        for row, found in enumerate(token_ids(texts, ranks, tokenizer_dir)):
+            tokens = found.tobytes() + end
             total, start = len(tokens) // 4, 0
             for length in piece_lengths(total, limit):
                 rows.append(row)
