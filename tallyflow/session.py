@@ -65,6 +65,16 @@ def hadoop_path(spark: SparkSession, path: str):
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
+def stored_copy(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as Parquet files in the shared checkpoint folder, and read it from there.
+
+    Unlike a checkpoint, a copy is read by column. It stays until the folder is cleaned.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/copy-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Scratch:
     """Copies of tables in the shared checkpoint folder, deleted when the ``with`` block ends.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyflow import presets, schemas
 from tallyflow.functions.labels import date_text_of, epoch_of, is_integer_text, label_parts, slot_text_of
 from tallyflow.sources.delimited import member_headers, select_members, with_member_header
-from tallyflow.session import DEFAULT_BROADCAST_ROWS, reliable_checkpoint
+from tallyflow.session import DEFAULT_BROADCAST_ROWS, reliable_checkpoint, stored_copy
 from tallyflow.sources.store import write_rejects
 
 MIN_COUNT_FIELDS = 5
@@ -151,11 +151,14 @@ def load_counts(lines: DataFrame, rejects_root: str | None = None) -> DataFrame:
     """Count rows of all count-file lines that parse.
 
     A line that does not parse fails the load. With ``rejects_root`` such
-    lines are written to the rejects table under that folder instead.
+    lines are written to the rejects table under that folder instead. Lines
+    are parsed once; both tables come from a stored copy, which keeps the text
+    of rejected lines only.
 
     Columns: channel_id, date_text, slot, category, intensity, epoch_s.
     """
-    parsed = parse_count_lines(lines)
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    parsed = stored_copy(parse_count_lines(lines).withColumn("line", rejected_text))
     if rejects_root is not None:
         write_rejects(rejected_lines(parsed), rejects_root)
         return good_rows(parsed)
