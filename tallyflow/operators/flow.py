@@ -8,13 +8,13 @@ replaces a self-join of inbound to outbound rows and reads the counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.keys import usable_direction
 from tallyflow.functions.labels import month_label, date_label, event_date, with_labels
-from tallyflow.functions.ranking import top_k
-from tallyflow.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tallyflow.functions.ranking import number_rows, top_k
+from tallyflow.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, reliable_checkpoint
 
 FLOW_COLUMNS = (
     "site_id", "date_text", "slot", "epoch_s", "inflow", "outflow", "net_flow", "volume"
@@ -84,6 +84,41 @@ def site_flow(
     return with_labels(flow_measures(both)).select(*FLOW_COLUMNS)
 
 
+def _month_number(year: Column, month: Column) -> Column:
+    return year * 12 + month
+
+
+def flow_with_valid_records(counts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Site flow by the site records that were valid in each count's month.
+
+    ``periods`` are those of :func:`~tallyflow.operators.dimension.site_history`.
+    Each is laid out over its months, so counts find theirs by an equality of
+    channel and month. Counts of a month without a record drop out. Street and
+    position are those of the smallest inbound channel that was counted.
+
+    Columns: site_id, epoch_s, street, x_rd, y_rd, inflow, outflow, net_flow, volume.
+    """
+    usable = periods.withColumn("direction", usable_direction("direction")).filter("direction IS NOT NULL")
+    # Numbers in the order of the channels, so that the least one is that of the smallest channel.
+    records = reliable_checkpoint(number_rows(usable, [F.col("channel_id"), F.col("valid_from")], "record", "long"))
+    first, last = (
+        _month_number(F.substring(c, 1, 4).try_cast("int"), F.substring(c, 6, 2).try_cast("int")) for c in ("valid_from", "valid_to")
+    )
+    months = records.select("channel_id", "site_id", "direction", "record", F.explode(F.sequence(first, last)).alias("month"))
+    day = event_date("epoch_s")
+    dated = counts.select("channel_id", "epoch_s", "intensity", _month_number(F.year(day), F.month(day)).alias("month"))
+    is_in, is_out = F.col("direction") == 1, F.col("direction") == 2
+    sides = dated.join(broadcast_if_small(months), ["channel_id", "month"]).groupBy("site_id", "epoch_s").agg(
+        F.sum(F.when(is_in, F.col("intensity"))).alias("inflow"), F.sum(F.when(is_out, F.col("intensity"))).alias("outflow"),
+        F.min(F.when(is_in, F.col("record"))).alias("record"), F.count_if(is_out).alias("out_rows"),
+    )
+    both = sides.filter("record IS NOT NULL AND out_rows > 0")
+    placed = both.join(broadcast_if_small(records.select("record", "street", "x_rd", "y_rd")), "record")
+    return flow_measures(placed).select(
+        "site_id", "epoch_s", "street", "x_rd", "y_rd", "inflow", "outflow", "net_flow", "volume"
+    )
+
+
 def one_sided_intervals(
     counts: DataFrame, sites: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

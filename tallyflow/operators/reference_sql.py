@@ -7,22 +7,23 @@ analysis of the same name returns. The statements are written the direct way
 both and compare the rows.
 """
 
-# The clean site dimension.
-BUILD_SITES = r"""
+def _build_sites(rows: str, keys: str) -> str:
+    """One clean record per value of ``keys``, ``channel_id`` among them, from raw site records."""
+    return rf"""
 WITH collapsed AS (
-    SELECT channel_id, max(street) AS street, max(site_id) AS site_id,
+    SELECT {keys}, max(street) AS street, max(site_id) AS site_id,
            max(direction) AS direction, max(x_rd) AS x_text, max(y_rd) AS y_text
-    FROM site_rows WHERE site_id NOT IN ('1160', '1161')
-    GROUP BY channel_id
+    FROM {rows} WHERE site_id NOT IN ('1160', '1161')
+    GROUP BY {keys}
 ), typed AS (
-    SELECT channel_id, street, site_id, direction,
+    SELECT {keys}, street, site_id, direction,
            CASE WHEN regexp_full_match(x_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN TRY_CAST(trunc(TRY_CAST(x_text AS DOUBLE)) AS INTEGER) END AS x_rd,
            CASE WHEN regexp_full_match(y_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN TRY_CAST(trunc(TRY_CAST(y_text AS DOUBLE)) AS INTEGER) END AS y_rd
     FROM collapsed
 )
-SELECT channel_id, street, site_id, direction,
+SELECT {keys}, street, site_id, direction,
        CAST(CASE site_id WHEN '1156' THEN 134144 WHEN '1157' THEN 134772
                          WHEN '1153' THEN 134944 ELSE x_rd END AS INTEGER) AS x_rd,
        CAST(CASE site_id WHEN '1156' THEN 458090 WHEN '1157' THEN 457492
@@ -30,6 +31,10 @@ SELECT channel_id, street, site_id, direction,
 FROM typed
 """
 
+
+# The clean site dimension.
+BUILD_SITES = _build_sites("site_rows", "channel_id")
+
 _SITES = f"sites AS ({BUILD_SITES})"
 
 # Inbound and outbound sides of every site interval, by self-join of the two directions.
@@ -441,3 +446,56 @@ SELECT channel_id, first_q * 900 AS start_epoch_s, last_q * 900 AS end_epoch_s,
        strftime(epoch_ms(first_q * 900 * 1000), '%H:%M') AS start_slot
 FROM runs WHERE intervals >= 96
 """
+
+# A month's record is the last one before it, if the next one after it says the same.
+_RECORD = ("street", "site_id", "direction", "x_rd", "y_rd")
+FLOW_WITH_VALID_RECORDS = rf"""
+WITH dated AS (
+    SELECT *, regexp_extract(source_file, '_(\d{{4}})_', 1) || '-' || lpad(CAST(list_position(
+        ['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'],
+        lower(regexp_extract(source_file, '_\d{{4}}_([A-Za-z]{{3}})', 1))) AS VARCHAR), 2, '0') AS month
+    FROM site_rows
+), monthly AS ({_build_sites("dated", "channel_id, month")}),
+counted AS (
+    SELECT channel_id, epoch_s, intensity, strftime(make_timestamp(epoch_s * 1000000), '%Y-%m') AS month FROM readings
+), sides AS (
+    SELECT m.channel_id, m.month,
+           (SELECT max(month) FROM monthly q WHERE q.channel_id = m.channel_id AND q.month <= m.month) AS before,
+           (SELECT min(month) FROM monthly q WHERE q.channel_id = m.channel_id AND q.month >= m.month) AS after
+    FROM (SELECT DISTINCT channel_id, month FROM counted) m
+), valid AS (
+    SELECT s.channel_id, s.month, b.street, b.site_id, b.x_rd, b.y_rd, TRY_CAST(b.direction AS INTEGER) AS dir
+    FROM sides s JOIN monthly b ON b.channel_id = s.channel_id AND b.month = s.before
+                 JOIN monthly a ON a.channel_id = s.channel_id AND a.month = s.after
+    WHERE {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _RECORD)}
+), joined AS (
+    SELECT v.*, c.epoch_s, c.intensity FROM counted c JOIN valid v ON c.channel_id = v.channel_id AND c.month = v.month
+), inbound AS (
+    SELECT site_id, epoch_s, CAST(sum(intensity) AS BIGINT) AS total,
+           arg_min({{'street': street, 'x': x_rd, 'y': y_rd}}, channel_id) AS record
+    FROM joined WHERE dir = 1 GROUP BY site_id, epoch_s
+), outbound AS (
+    SELECT site_id, epoch_s, CAST(sum(intensity) AS BIGINT) AS total FROM joined WHERE dir = 2 GROUP BY site_id, epoch_s
+)
+SELECT i.site_id, i.epoch_s, i.record.street AS street, i.record.x AS x_rd, i.record.y AS y_rd,
+       i.total AS inflow, o.total AS outflow, i.total - o.total AS net_flow, i.total + o.total AS volume
+FROM inbound i JOIN outbound o ON i.site_id = o.site_id AND i.epoch_s = o.epoch_s
+"""
+
+NEAREST_COUNTERS = f"""
+WITH {_SITES},
+measured AS (
+    SELECT p.point_id, s.site_id, sqrt((s.x_rd - p.x_rd) * (s.x_rd - p.x_rd) + (s.y_rd - p.y_rd) * (s.y_rd - p.y_rd)) AS distance_m
+    FROM grid_points p, sites s
+    WHERE s.channel_id = s.site_id || '-1' AND s.x_rd IS NOT NULL AND s.y_rd IS NOT NULL AND isfinite(p.x_rd) AND isfinite(p.y_rd)
+)
+SELECT point_id, CAST(row_number() OVER (PARTITION BY point_id ORDER BY distance_m, site_id) AS INTEGER) AS rank, site_id, distance_m
+FROM measured QUALIFY rank <= 3
+"""
+
+SILENT_COUNTERS = r"""
+WITH times AS (SELECT DISTINCT channel_id, epoch_s FROM readings),
+next AS (SELECT *, lead(epoch_s) OVER (PARTITION BY channel_id ORDER BY epoch_s) AS resumed_at FROM times)
+SELECT channel_id, epoch_s AS silent_since, resumed_at FROM next
+WHERE coalesce(resumed_at, (SELECT max(epoch_s) FROM readings)) - epoch_s > 21600
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.labels import SECONDS_PER_DAY, day_number, with_labels
 
+INTERVAL_SECONDS = 900
+
 
 def interval_totals(counts: DataFrame, labels: bool = True) -> DataFrame:
     """One row per channel and interval with the summed intensity.
@@ -36,7 +38,8 @@ def positive_totals(totals: DataFrame) -> DataFrame:
 def fill_interval_gaps(counts: DataFrame) -> DataFrame:
     """Each channel's whole series of quarter hours, missing totals estimated.
 
-    An estimate is the mean of the channel's counted totals in the same slot
+    The series runs every 900 seconds from the channel's first reading to its
+    last. Totals at other times are kept between them. An estimate is the mean of the channel's counted totals in the same slot
     on the same day of the week, else in the same slot on any day, else null.
 
     Columns: channel_id, epoch_s, total, filled.
@@ -46,16 +49,16 @@ def fill_interval_gaps(counts: DataFrame) -> DataFrame:
     weekday = F.pmod(day_number("epoch_s"), F.lit(7))
     # Days first, so that no task makes a channel's whole series at once.
     span = totals.groupBy("channel_id").agg(F.min("epoch_s").alias("first"), F.max("epoch_s").alias("last"))
-    days = span.withColumn("day", F.explode(F.sequence(day_number("first"), day_number("last"))))
-    midnight = F.col("day").cast("long") * SECONDS_PER_DAY
-    series = days.withColumn("epoch_s", F.explode(F.sequence(midnight, midnight + SECONDS_PER_DAY - 900, F.lit(900).cast("long"))))
-    series = series.filter("epoch_s BETWEEN first AND last").select("channel_id", "epoch_s")
+    day, step = F.lit(SECONDS_PER_DAY).cast("long"), F.lit(INTERVAL_SECONDS).cast("long")
+    days = span.withColumn("start", F.explode(F.sequence("first", "last", day)))
+    series = days.withColumn("epoch_s", F.explode(F.sequence(F.col("start"), F.col("start") + day - step, step)))
+    series = series.filter("epoch_s <= last").select("channel_id", "epoch_s")
     usual = totals.groupBy("channel_id", weekday.alias("weekday"), second.alias("second")).agg(
         F.sum("total").alias("sum"), F.count("*").alias("rows")
     )
     any_day = usual.groupBy("channel_id", "second").agg((F.sum("sum") / F.sum("rows")).alias("slot_mean"))
     joined = (
-        series.join(totals, ["channel_id", "epoch_s"], "left").withColumns({"weekday": weekday, "second": second})
+        series.join(totals, ["channel_id", "epoch_s"], "full").withColumns({"weekday": weekday, "second": second})
         .join(usual, ["channel_id", "weekday", "second"], "left").join(any_day, ["channel_id", "second"], "left")
     )
     estimate = F.coalesce(F.col("sum") / F.col("rows"), F.col("slot_mean"))

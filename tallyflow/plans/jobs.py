@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow import presets, schemas
 from tallyflow.operators import (
-    balance, dimension, flow, markers, peaks, profiles, quality, rush, totals,
+    balance, dimension, flow, levels, markers, nearby, peaks, profiles, quality, rush, totals,
 )
 from tallyflow.sources import counts as count_lines
 from tallyflow.sources import archives, delimited, sites as site_lines
@@ -149,6 +149,11 @@ def site_category_mix(spark: SparkSession, tables: str) -> DataFrame:
     return flow.site_category_mix(readings(spark, tables), dimension_of(spark, tables))
 
 
+def flow_with_valid_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Site flow with the street, direction and position that each channel had in the count's month."""
+    return flow.flow_with_valid_records(readings(spark, tables), site_history(spark, tables))
+
+
 def daily_site_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Daily inflow, outflow, net flow and volume per site."""
     return flow.daily_site_volume(flow_of(spark, tables))
@@ -295,6 +300,11 @@ def reproject_points(spark: SparkSession, tables: str) -> DataFrame:
     return dimension.reproject_points(read_input(spark, tables, "grid_points"))
 
 
+def nearest_counters(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
+    """The ``k`` counting sites nearest to every complete grid point."""
+    return nearby.nearest_counters(read_input(spark, tables, "grid_points"), dimension_of(spark, tables), k)
+
+
 def site_history(spark: SparkSession, tables: str) -> DataFrame:
     """The periods in which each channel's site record stayed the same."""
     return dimension.site_history(site_rows(spark, tables))
@@ -333,6 +343,11 @@ def channel_gap_report(spark: SparkSession, tables: str) -> DataFrame:
     return quality.channel_gap_report(readings(spark, tables))
 
 
+def channel_level_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods between the dates on which each channel's level changed for good."""
+    return levels.channel_level_shifts(readings(spark, tables))
+
+
 def stuck_channel_report(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of a day or more of consecutive zero-total intervals per channel."""
     return quality.stuck_channel_report(readings(spark, tables))

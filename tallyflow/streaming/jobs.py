@@ -14,13 +14,13 @@ size as the stored result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow import presets, schemas
-from tallyflow.functions.labels import month_label, with_labels
+from tallyflow.functions.labels import day_number, month_label, with_labels
 from tallyflow.operators.balance import network_totals, overall_balance
 from tallyflow.operators.flow import FLOW_COLUMNS, channel_directions, flow_measures
 from tallyflow.operators.peaks import peak_rows
@@ -272,6 +272,62 @@ class NetworkBalanceStream(SiteFlowStream):
         return read_current(self.spark, self.balance_path).select(*schemas.BALANCE.fieldNames())
 
 
+def _joined_runs(runs: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """Runs (first, last) of the same ``keys`` joined where no more than ``limit`` seconds lie between them."""
+    in_time = Window.partitionBy(*keys).orderBy("first", "last")
+    before = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = runs.withColumn("begins", F.coalesce((F.col("first") - before > limit).cast("long"), F.lit(0)))
+    numbered = marked.withColumn("run", F.sum("begins").over(in_time))
+    return numbered.groupBy(*keys, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
+class SilentCountersStream(_StreamJob):
+    """Stretches in which a channel sent nothing, reported while count rows arrive.
+
+    What is stored of a channel are its runs: stretches without a silence.
+    Readings that arrive late extend, join or split what lies between runs,
+    and joining runs again changes nothing, so neither the order of arrival
+    nor a repeated batch matters. A silence is open until the channel's next
+    reading, and counts from when any other channel has passed its limit.
+    """
+
+    output_mode = "append"
+
+    def __init__(self, spark, root, checkpoint, limit: int = 21_600, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, checkpoint)
+        self.limit, self.buckets = limit, buckets
+
+    @property
+    def runs_path(self) -> str:
+        return f"{self.root}/runs"
+
+    def _plan(self, stream: DataFrame) -> DataFrame:
+        return stream.select("channel_id", "epoch_s")
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(self.spark) as scratch:
+            # Days first, so that a channel's readings are never sorted in one task.
+            readings = batch.distinct().select("channel_id", day_number("epoch_s").alias("day"), F.col("epoch_s").alias("first"), F.col("epoch_s").alias("last"))
+            daily = _joined_runs(readings, self.limit, "channel_id", "day").select("channel_id", "first", "last")
+            arrived = scratch.keep(daily.withColumn("bucket", channel_bucket("channel_id", self.buckets)))
+            stored = read_table(self.spark, self.runs_path)
+            if stored is not None:
+                known = in_partitions(stored, arrived.select("bucket")).join(arrived.select("channel_id").distinct(), "channel_id", "left_semi")
+                arrived = arrived.unionByName(known.select(arrived.columns))
+            runs = _joined_runs(arrived, self.limit, "channel_id", "bucket")
+            merge_into(self.spark, self.runs_path, runs, ["channel_id"], ["bucket"], scratch)
+
+    def read(self) -> DataFrame:
+        """The silences so far. Columns: channel_id, silent_since, resumed_at (null while it lasts)."""
+        runs = read_table(self.spark, self.runs_path)
+        if runs is None:
+            return self.spark.createDataFrame([], "channel_id string, silent_since long, resumed_at long")
+        latest = runs.agg(F.max("last")).first()[0]
+        after = F.lead("first").over(Window.partitionBy("channel_id").orderBy("first"))
+        found = runs.select("channel_id", F.col("last").alias("silent_since"), after.alias("resumed_at"))
+        return found.filter(F.col("resumed_at").isNotNull() | (F.lit(latest) - F.col("silent_since") > self.limit))
+
+
 def _of_batches(schema: T.StructType) -> T.StructType:
     """The schema of a table with a partition for each batch."""
     return T.StructType(schema.fields + [T.StructField("batch", T.IntegerType())])

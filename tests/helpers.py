@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-INPUT_TABLES = ("readings", "site_rows", "csv_lines", "source_list")
+INPUT_TABLES = ("readings", "site_rows", "csv_lines", "source_list", "grid_points")
 
 
 def norm(v):

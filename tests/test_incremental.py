@@ -12,7 +12,7 @@ from tallyflow.operators import balance, dimension, flow, peaks, rush, totals
 from tallyflow.plans.incremental import SiteDimension, SiteFlowTable, apply_site_files
 from tallyflow.streaming.jobs import (
     CountLinesStream, IntervalTotalsStream, NetworkBalanceStream, PeakIntensityStream,
-    RushAveragesStream, SiteFlowStream, count_stream, line_stream,
+    RushAveragesStream, SilentCountersStream, SiteFlowStream, count_stream, line_stream,
 )
 from tallyflow.sources.counts import good_rows, parse_count_lines
 from tests import golden
@@ -81,6 +81,22 @@ def test_streams_match_the_batch_results(spark, scratch):
         assert same_rows(spark_rows(job.read()), spark_rows(want)), cls.__name__
 
 
+def test_silences_do_not_depend_on_the_order_of_arrival(spark, scratch):
+    hours = {"a": [0, 1, 7, 7, 14, 15, 40], "b": [3, 9, 30], "c": [38]}
+    rows = [(channel, hour * 3600) for channel, found in hours.items() for hour in found]
+    want = {("a", 1 + 6, 14), ("a", 15, 40), ("b", 9, 30), ("b", 30, None)}  # six hours are not yet a silence
+    for name, order in {"in-time": sorted(rows, key=lambda r: r[1]), "late": sorted(rows, key=lambda r: (r[1] * 7919) % 101)}.items():
+        folder = os.path.join(scratch, f"stream-silences-{name}")
+        job = SilentCountersStream(spark, f"{folder}/tables", f"{folder}/checkpoint")
+        assert job.read().collect() == []
+        for k in range(0, len(order), 4):
+            piece = spark.createDataFrame([(c, "", "", "", 0, t) for c, t in order[k : k + 4]], schemas.COUNTS)
+            piece.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+            job.start(count_stream(spark, f"{folder}/landing")).awaitTermination()
+        found = {(r.channel_id, r.silent_since // 3600, r.resumed_at and r.resumed_at // 3600) for r in job.read().collect()}
+        assert found == want, name
+
+
 def test_line_stream_binds_headers_from_earlier_batches(spark, scratch):
     folder = os.path.join(scratch, "stream-lines")
     job = CountLinesStream(spark, f"{folder}/tables", f"{folder}/checkpoint")
