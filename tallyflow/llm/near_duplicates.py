@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +46,6 @@ HUBS = 2
 BLOCK_DOCUMENTS = 1024
 
 
-
 def farthest_bits(percent: int) -> int:
     """The distance in bits between two signatures beyond which a link has a chance below about 1 in 10,000."""
     share = percent / 100
@@ -147,31 +147,27 @@ def _keys(classes: DataFrame, kind: str) -> DataFrame:
     return classes.select("id", "symbols").mapInArrow(run, f"key long, id {kind}")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, kind: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _sets(docs: DataFrame, words: int, kind: str, id_column: str, text_column: str) -> DataFrame:
+    """Each row's id and shingle set."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            last, second = None, np.zeros(0)
-            for row in range(batch.num_rows):
-                one, two = batch.column(2)[row].as_py(), batch.column(3)[row].as_py()
-                if two != last:  # rows arrive sorted by the second document
-                    last, second = two, shingle_sets([two], words)[0]
-                first = shingle_sets([one], words)[0]
-                common = len(np.intersect1d(first, second, assume_unique=True))
-                if 100 * common >= percent * (len(first) + len(second) - common):
-                    kept.append(row)
-            yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
-
-    one = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    joined = pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(run, f"a {kind}, b {kind}")
+    def work(ids: pa.Array, texts: list[str | None]) -> Iterator[pa.RecordBatch]:
+        sets = [found.view(np.int64) for found in shingle_sets(texts, words)]
+        yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+
+    return map_texts(docs, work, f"id {kind}, shingles array<long>", id_column, text_column, ARRAY_BYTES)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
+    two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    similar = 100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)
+    return pairs.join(one, "a").join(two, "b").where(similar).select("a", "b")
 
 
 def _outsiders_linked(
-    outside: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int, kind: str
+    outside: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, kind: str
 ) -> DataFrame:
     """Links (a, b) that join documents outside a group (target) to it or to each other.
 
@@ -181,23 +177,24 @@ def _outsiders_linked(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, ids, sets, labels, flat, joined = None, [], [], [], None, {}
+        now, ids, members, labels, flat, joined = None, [], [], [], None, {}
         for batch in batches:
             a, b = [], []
-            for target, one, two, partner, component, id_, text in zip(*(column.to_pylist() for column in batch.columns)):
+            shingles, ends = batch.column(6).flatten().to_numpy(), np.cumsum([0, *pc.list_value_length(batch.column(6)).to_pylist()])
+            for row, (target, one, two, partner, component, id_) in enumerate(zip(*(column.to_pylist() for column in batch.columns[:6]))):
                 if (target, one, two) != now:
-                    now, ids, sets, labels, flat, joined = (target, one, two), [], [], [], None, {}
-                own = shingle_sets([text], words)[0]
+                    now, ids, members, labels, flat, joined = (target, one, two), [], [], [], None, {}
+                own = shingles[ends[row] : ends[row + 1]].view(np.uint64)
                 if not partner:
                     ids.append(id_)
-                    sets.append(own)
+                    members.append(own)
                     labels.append(component)
                     continue
                 if not ids:
                     continue
                 if flat is None:
-                    sizes, labels = np.array([len(x) for x in sets]), np.array(labels)
-                    flat, starts = np.concatenate(sets), np.cumsum(sizes) - sizes
+                    sizes, labels = np.array([len(x) for x in members]), np.array(labels)
+                    flat, starts = np.concatenate(members), np.cumsum(sizes) - sizes
                 while component in joined:
                     component = joined[component]
                 apart = labels != component
@@ -206,9 +203,9 @@ def _outsiders_linked(
                 place = np.minimum(np.searchsorted(own, flat), len(own) - 1)
                 common = np.add.reduceat(own[place] == flat, starts, dtype=np.int64)
                 close = apart & (100 * common >= percent * (sizes + len(own) - common))
-                for row in np.flatnonzero(close):
-                    if (old := labels[row]) != component:
-                        a.append(ids[row])
+                for member in np.flatnonzero(close):
+                    if (old := labels[member]) != component:
+                        a.append(ids[member])
                         b.append(id_)
                         joined[old.item()] = component
                         labels[labels == old] = component
@@ -227,8 +224,8 @@ def _outsiders_linked(
     one, two = F.pmod(F.xxhash64("id"), "ones"), F.pmod(F.xxhash64("id"), "twos")
     inside = partners.join(sizes, "target").withColumns({"one": one, "partner": F.lit(True)}).withColumn("two", every("twos"))
     beside = outside.join(sizes, "target").withColumns({"two": two, "partner": F.lit(False)}).withColumn("one", every("ones"))
-    dealt = beside.select(columns).union(inside.select(columns)).join(texts, "id").repartition("target", "one", "two")
-    ordered = dealt.sortWithinPartitions("target", "one", "two", "partner").select(*columns, "text")
+    dealt = beside.select(columns).union(inside.select(columns)).join(sets, "id").repartition("target", "one", "two")
+    ordered = dealt.sortWithinPartitions("target", "one", "two", "partner").select(*columns, "shingles")
     return ordered.mapInArrow(run, f"a {kind}, b {kind}")
 
 
@@ -254,12 +251,13 @@ def near_duplicates(
 
     wanted = broadcast_if_small(shared.select("id").distinct())
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")).join(wanted, "id", "left_semi")
+    sets = reliable_checkpoint(_sets(texts, words, kind, "id", "text"))
     nearest = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     to_hubs = (
         shared.where("id != hub").groupBy(F.col("id").alias("a"), F.col("hub").alias("b")).count()
         .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= HUBS).select("a", "b")
     )
-    links = reliable_checkpoint(_confirmed(to_hubs, texts, words, percent, kind))
+    links = reliable_checkpoint(_confirmed(to_hubs, sets, percent))
     groups = connected_components(links).withColumnRenamed("node", "id")
 
     placed = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"), F.col("component").alias("group"))
@@ -268,7 +266,7 @@ def near_duplicates(
     ).where("least < most").select("key", "target")
     left = reliable_checkpoint(placed.join(apart, "key").where("target IS NULL OR component != target"))
     outside = left.where("target IS NOT NULL").select("id", "component", "target").distinct()
-    more = reliable_checkpoint(_outsiders_linked(outside, groups, texts, words, percent, kind))
+    more = reliable_checkpoint(_outsiders_linked(outside, groups, sets, percent, kind))
 
     signed = left.where("target IS NULL").join(classes.select("id", "n_shingles", "symbols"), "id")
     one = signed.select("key", F.col("id").alias("a"), F.col("component").alias("own"), F.col("n_shingles").alias("size_a"), F.col("symbols").alias("bits_a"))
@@ -276,7 +274,7 @@ def near_duplicates(
     distance = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(CHUNKS * CHUNK_SYMBOLS // 4)), F.lit(0))
     near = (distance <= farthest_bits(percent)) & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
     pairs = one.join(two, (one["key"] == two["key"]) & (F.col("own") < F.col("other")) & near).select("a", "b").distinct()
-    rest = _confirmed(pairs, texts, words, percent, kind)
+    rest = _confirmed(pairs, sets, percent)
     groups = connected_components(links.union(more).union(rest)).withColumnRenamed("node", "first")
 
     found = (
