@@ -37,80 +37,75 @@ class MergeReplay:
     """Encodes lists of words with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.double = np.array([ranks.get(bytes(x), -1) for x in np.ndindex(256, 256)], dtype=np.int32)
-        self.made: dict[int, int] = {}
-
-    def _make(self, left: int, right: int) -> int:
-        """The token that a pair makes, or -1; remembered for the next time."""
-        if len(self.made) > 200_000:
-            self.made.clear()
-        found = self.made[left << 32 | right] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-        return found
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        # All pairs of tokens that make a token, in the order of their keys.
+        made = [
+            (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
+            for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks
+        ]
+        self.keys, self.made = np.array(sorted(made), dtype=np.int64).T.copy()
+        # Tokens that can make one of a lower rank, which then comes first.
+        parts = np.stack([self.keys >> 32, self.keys & 0xFFFFFFFF])
+        self.early = set(parts[parts > self.made].tolist())
+
+    def _make(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair makes, or -1; negative signs make none."""
+        keys = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[found] == keys, self.made[found], -1)
 
     def encode(self, words: list[bytes]) -> list[np.ndarray]:
         """The token ids of each word; no word may be empty."""
         if not words:
             return []
-        data = np.frombuffer(b"\0".join(words) + b"\0", dtype=np.uint8).astype(np.int64)
+        data = np.frombuffer(b"\0".join(words) + b"\0", dtype=np.uint8)
         ends = np.cumsum([len(word) + 1 for word in words]) - 1
-        signs = self.single[data]
-        signs[ends] = -1
-        pairs = np.append(self.double[data[:-1] * 256 + data[1:]], -1)
-        pairs[ends] = pairs[ends - 1] = -1
-        # The inverted index: from each token that can be made to the places of its pairs.
-        found = np.flatnonzero(pairs >= 0)
-        found = found[np.argsort(pairs[found], kind="stable")]
-        tokens, starts = np.unique(pairs[found], return_index=True)
-        places = dict(zip(tokens.tolist(), (part.tolist() for part in np.split(found, starts[1:]))))
-        waiting = list(places)
-        heapq.heapify(waiting)
-        ids = signs.tolist()
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        made, make = self.made.get, self._make
+        ids = self.single[data]
+        ids[ends] = -1
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        pairs = np.append(self._make(ids[:-1], ids[1:]), -1)
+        places: dict[int, list[np.ndarray]] = {}
+        waiting: list[int] = []
+
+        def index(at: np.ndarray) -> None:
+            """Note under each token where pairs that make it begin."""
+            at = at[pairs[at] >= 0]
+            at = at[np.argsort(pairs[at], kind="stable")]
+            tokens = pairs[at]
+            cuts = np.flatnonzero(tokens[1:] != tokens[:-1]) + 1
+            for token, part in zip(tokens[np.append(0, cuts)].tolist() if len(at) else (), np.split(at, cuts)):
+                if token not in places:
+                    places[token] = []
+                    heapq.heappush(waiting, token)
+                places[token].append(part)
+
+        index(np.arange(len(ids)))
         while waiting:
             token = heapq.heappop(waiting)
-            found = sorted(places.pop(token, ()))
-            for k, at in enumerate(found):
-                left, right_at = ids[at], after[at]
-                if left < 0 or (right := ids[right_at]) < 0:
-                    continue  # an earlier merge took one of the two
-                now = made(left << 32 | right)
-                if (make(left, right) if now is None else now) != token:
-                    continue
-                ids[at], ids[right_at] = token, -2
-                after[at] = next_at = after[right_at]
-                before[next_at] = at
-                sooner = False
-                if (first := before[at]) >= 0 and (left := ids[first]) >= 0:
-                    new = made(left << 32 | token)
-                    new = make(left, token) if new is None else new
-                    if new >= 0:
-                        if new in places:
-                            places[new].append(first)
-                        else:
-                            places[new] = [first]
-                            heapq.heappush(waiting, new)
-                        sooner = new < token
-                if (right := ids[next_at]) >= 0:
-                    new = made(token << 32 | right)
-                    new = make(token, right) if new is None else new
-                    if new >= 0:
-                        if new in places:
-                            places[new].append(at)
-                        else:
-                            places[new] = [at]
-                            heapq.heappush(waiting, new)
-                        sooner |= new < token
-                if sooner and k + 1 < len(found):  # the new pair comes before what is left of this token
-                    places.setdefault(token, []).extend(found[k + 1 :])
+            found = places.pop(token)
+            at = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
+            at = at[pairs[at] == token]
+            if len(at) > 1 and token in self.early:  # only the first place in each word, the others later
+                first = np.append(True, np.diff(np.searchsorted(ends, at)) > 0)
+                if not first.all():
+                    places[token] = [at[~first]]
                     heapq.heappush(waiting, token)
-                    break
-        signs = np.array(ids, dtype=np.int32)
-        kept = np.cumsum(signs >= 0)
-        return np.split(signs[signs >= 0], kept[ends[:-1]])
+                    at = at[first]
+            elif len(at) > 1 and (joined := at[1:] == after[at[:-1]]).any():  # of overlapping pairs every second
+                number = np.arange(len(at))
+                start = np.maximum.accumulate(np.where(np.append(False, joined), 0, number))
+                at = at[(number - start) % 2 == 0]
+            second = after[at]
+            ids[at], ids[second], pairs[second] = token, -2, -1
+            after[at] = further = after[second]
+            before[further] = at
+            touched = np.concatenate([before[at], at])
+            touched = touched[touched >= 0]
+            pairs[touched] = self._make(ids[touched], ids[after[touched]])
+            index(touched)
+        kept = np.cumsum(ids >= 0)
+        return np.split(ids[ids >= 0].astype(np.int32), kept[ends[:-1]])
 
 
 @functools.cache
@@ -120,11 +115,13 @@ def _replay(path: str) -> MergeReplay:
 
 @functools.cache
 def _piece_table(path: str) -> PieceTable:
-    words = PieceTable(
-        lambda new: [x.tobytes() for x in _replay(path).encode([w.encode() for w in new])],
-        split=_SPLIT.findall, limit=100_000, mark="",
-    )
-    return PieceTable(lambda pieces: [b"".join(found) for found in words.of(list(map(piece_text, pieces)))], limit=200_000)
+    def encode(pieces: list[str]) -> list[bytes]:
+        split = [_SPLIT.findall(piece_text(piece)) for piece in pieces]
+        words = list(set().union(*split))
+        ids = dict(zip(words, (x.tobytes() for x in _replay(path).encode([word.encode() for word in words]))))
+        return [b"".join([ids[word] for word in part]) for part in split]
+
+    return PieceTable(encode, limit=200_000)
 
 
 def encode_texts(
