@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,13 +21,13 @@ from tallyflow.llm.batches import id_type, map_texts
 # A comment, another declaration, or a tag with its attributes.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|"
-    r"<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>[^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+)>",
+    r"<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^=>]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)>",
     re.S,
 )
-# Without one of these words no attribute can hide an element.
-_MAY_HIDE = re.compile(r"hidden|none", re.I)
+# Without one of these words no attribute matters to what is shown.
+_MAY_MATTER = re.compile(r"hidden|none|visible|colspan", re.I)
 # A name and, if there is one, its value: in double quotes, in single quotes or bare.
-_ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"']\S*+)))?")
+_ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(\S*+)))?")
 # Parts of a style that may hold a semicolon or colon of their own.
 _STYLE_ASIDES = re.compile(r"/\*.*?(?:\*/|\Z)|\"[^\"]*+\"|'[^']*+'|\([^()]*+\)", re.S)
 
@@ -57,54 +58,79 @@ HEAD_PARTS = frozenset("base link meta title script style template noscript nofr
 
 # A column is padded to its widest cell, but not beyond this.
 WIDEST_PADDING = 40
+MOST_COLUMNS = 1000
 
+# A line that the page itself leaves empty. Empty text is the space between blocks, of which one line is enough.
+_EMPTY = "\0"
 
-def _hides(attributes: str) -> bool:
-    """Whether a tag's attributes keep its element from being shown."""
-    if not _MAY_HIDE.search(attributes):
-        return False
+
+def _attributes(text: str) -> dict[str, str]:
+    """A tag's attributes, if any of them may matter."""
     values: dict[str, str] = {}
-    for name, *value in _ATTRIBUTE.findall(attributes):
-        values.setdefault(name.lower(), "".join(value))
-    if "hidden" in values:
-        return True
+    if _MAY_MATTER.search(text):
+        for name, *value in _ATTRIBUTE.findall(text):
+            values.setdefault(name.lower(), "".join(value))
+    return values
+
+
+def _shown(values: dict[str, str]) -> tuple[bool, str | None]:
+    """Whether attributes take an element from the page, and the visibility they give to it and what is in it."""
     style = _STYLE_ASIDES.sub(" ", html.unescape(values.get("style", ""))).lower()
     # The last rule for a property holds, but important ones come before all others.
     rules = [rule.partition(":") for rule in sorted(style.split(";"), key=lambda rule: "!" in rule)]
     holds = {name.strip(): value.partition("!")[0].strip() for name, _, value in rules if value.strip()}
-    return holds.get("display") == "none" or holds.get("visibility") == "hidden"
+    return "hidden" in values or holds.get("display") == "none", holds.get("visibility")
 
 
 class _Element:
     """An open element. Inline elements write into the lines of the block around them."""
 
-    __slots__ = ("tag", "hidden", "kept", "block", "lines", "inline", "rows", "items")
+    __slots__ = ("tag", "hidden", "invisible", "kept", "block", "lines", "inline", "rows", "items", "columns")
 
-    def __init__(self, tag: str, around: _Element | None, hidden: bool) -> None:
+    def __init__(self, tag: str, around: _Element | None, attributes: str = "") -> None:
         self.tag = tag
-        self.hidden = hidden or around is not None and around.hidden
+        values = _attributes(attributes)
+        hidden, visibility = _shown(values) if values else (False, None)
+        self.hidden = hidden or tag in HIDDEN or around is not None and around.hidden
+        self.invisible = visibility == "hidden" if visibility else around is not None and around.invisible
         self.kept = tag == "pre" or around is not None and around.kept
         self.block = self if around is None or tag in BLOCKS else around.block
         self.lines: list[str] = []
         self.inline: list[str] = []
-        self.rows: list[list[str]] = []
+        self.rows: list[list[tuple[str, int]]] = []
         self.items = 0
+        span = values.get("colspan", "").strip()
+        self.columns = min(max(int(span), 1), MOST_COLUMNS) if re.fullmatch("[0-9]{1,9}", span) else 1
 
-    def end_line(self) -> None:
+    def end_line(self, broken: bool = False) -> None:
+        """End the current line; a line break also ends an empty one."""
         text = "".join(self.inline)
         if self.kept:
-            self.lines += text.strip("\n").split("\n") if text.strip() else []
+            self.lines += [line or _EMPTY for line in text.removeprefix("\n").removesuffix("\n").split("\n")] if text or broken else []
         elif text := " ".join(text.split()):
             self.lines.append(text)
+        elif broken:
+            self.lines.append(_EMPTY)
         self.inline = []
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    widths = [0] * max(map(len, rows))
+def _aligned(rows: list[list[tuple[str, int]]]) -> list[str]:
+    """Table rows of cells and the columns they span, padded to columns."""
+    widths = [0] * max(sum(span for _, span in row) for row in rows)
+    for row in rows:
+        column = 0
+        for cell, span in row:
+            if span == 1:
+                widths[column] = max(widths[column], min(len(cell), WIDEST_PADDING))
+            column += span
+    lines = []
     for row in rows:
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], min(len(cell), WIDEST_PADDING))
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+        column, parts = 0, []
+        for cell, span in row:
+            parts.append(cell.ljust(sum(widths[column : column + span]) + 2 * (span - 1)))
+            column += span
+        lines.append("  ".join(parts).rstrip())
+    return lines
 
 
 def _close(element: _Element, around: _Element) -> None:
@@ -114,7 +140,7 @@ def _close(element: _Element, around: _Element) -> None:
     element.end_line()
     tag, outer = element.tag, around.block
     if tag in _CELLS:
-        outer.rows.append([" ".join(x for x in element.lines if x)])
+        outer.rows.append([(" ".join(x for x in element.lines if x not in ("", _EMPTY)), element.columns)])
         return
     if tag == "tr":
         outer.rows.append([cell for row in element.rows for cell in row])
@@ -125,45 +151,50 @@ def _close(element: _Element, around: _Element) -> None:
         outer.lines += element.lines
         return
     outer.end_line()
-    lines = element.lines + (_aligned(element.rows) if element.rows else [])
-    if tag == "li" and lines:
-        outer.items += 1
-        mark = f"{outer.items}. " if outer.tag == "ol" else "- "
-        lines = [mark + lines[0], *("  " + x if x else x for x in lines[1:])]
-    if lines:
-        outer.lines += ["", *lines, ""] if tag in SPACED else lines
+    lines = element.lines + _aligned(element.rows) if element.rows else element.lines
+    if tag == "li":
+        while lines and not lines[-1]:
+            lines.pop()
+        lines = lines[next((k for k, line in enumerate(lines) if line), 0) :]
+        if lines:
+            outer.items += 1
+            mark = f"{outer.items}. " if outer.tag == "ol" else "- "
+            lines = [mark + lines[0].strip(_EMPTY), *("  " + x if x and x != _EMPTY else x for x in lines[1:])]
+    if lines and tag in SPACED:
+        outer.lines += ["", *lines, ""]
+    elif outer.lines:
+        outer.lines += lines
+    else:
+        outer.lines = lines
 
 
 class _Open:
-    """The open elements, outermost first, and how many there are of each tag."""
+    """The open elements, outermost first, and the places of each tag among them."""
 
     def __init__(self) -> None:
-        self.stack = [_Element("", None, False)]
-        self.counts: dict[str, int] = {}
+        self.stack = [_Element("", None)]
+        self.places: dict[str, list[int]] = {}
 
     def push(self, element: _Element) -> None:
+        self.places.setdefault(element.tag, []).append(len(self.stack))
         self.stack.append(element)
-        self.counts[element.tag] = self.counts.get(element.tag, 0) + 1
 
     def pop(self) -> None:
         element = self.stack.pop()
-        self.counts[element.tag] -= 1
+        self.places[element.tag].pop()
         _close(element, self.stack[-1])
 
     def end(self, tags: frozenset[str], limits: frozenset[str], innermost: bool = False) -> None:
         """Close an open element of the kinds in ``tags`` this side of a limit, with all inside it."""
-        if not any(self.counts.get(tag) for tag in tags):
+        opened = [places for tag in tags if (places := self.places.get(tag))]
+        if not opened:
             return
-        place = None
-        for k in range(len(self.stack) - 1, 0, -1):
-            if self.stack[k].tag in tags:
-                place = k
-                if innermost:
-                    break
-            elif self.stack[k].tag in limits:
-                break
-        while place is not None and len(self.stack) > place:
-            self.pop()
+        limit = max((places[-1] for tag in limits - tags if (places := self.places.get(tag))), default=0)
+        inside = [places for places in opened if places[-1] > limit]
+        if inside:
+            place = max(places[-1] for places in inside) if innermost else min(places[bisect_right(places, limit)] for places in inside)
+            while len(self.stack) > place:
+                self.pop()
 
 
 def page_text(page: str) -> str:
@@ -174,11 +205,12 @@ def page_text(page: str) -> str:
     def text(part: str) -> None:
         if stack[-1].tag == "head" and part.strip():
             elements.pop()
-        if part and not stack[-1].hidden:
+        if part and not stack[-1].hidden and not stack[-1].invisible:
             stack[-1].block.inline.append(html.unescape(part) if "&" in part else part)
 
-    at = 0
-    while found := _MARKUP.search(page, at):
+    # The last sign ends whatever tag the page leaves open, so no tag is looked for twice.
+    at, closed = 0, page + ">"
+    while found := _MARKUP.search(closed, at):
         text(page[at : found.start()])
         at = found.end()
         if not (tag := (found["tag"] or "").lower()):
@@ -194,10 +226,10 @@ def page_text(page: str) -> str:
             elements.end(*IMPLIED_ENDS[tag])
         if tag in ("br", "hr"):
             if not stack[-1].hidden:
-                stack[-1].block.end_line()
+                stack[-1].block.end_line(broken=tag == "br")
         if tag in VOID:
             continue
-        element = _Element(tag, stack[-1], tag in HIDDEN or _hides(found["attributes"]))
+        element = _Element(tag, stack[-1], found["attributes"])
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             elements.push(element)
@@ -212,7 +244,8 @@ def page_text(page: str) -> str:
     root = stack[0]
     root.end_line()
     lines = root.lines + (_aligned(root.rows) if root.rows else [])
-    return re.sub(r"\n{3,}", "\n\n", "\n".join(lines)).strip("\n")
+    spaced = [line for k, line in enumerate(lines) if line or k and lines[k - 1]]
+    return "\n".join(spaced).replace(_EMPTY, "").strip("\n")
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

@@ -9,7 +9,6 @@ lies about as near to two codewords is marked as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +25,6 @@ UNKNOWN = "und"
 # A text whose best codeword leads by less than this share is ambiguous.
 LEAST_LEAD = 0.1
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def codewords(languages: int) -> np.ndarray:
     """A row of +1 and -1 per language; any two rows differ in at least half of the bits, less one.
@@ -155,7 +152,7 @@ def identify_languages(
     def work(ids: pa.Array, texts: list[str | None]) -> Iterator[pa.RecordBatch]:
         found = shared.value
         languages, scores, ambiguous = [UNKNOWN] * len(texts), [0.0] * len(texts), [False] * len(texts)
-        lettered = [k for k, text in enumerate(texts) if text and _LETTER.search(text)] if found else []
+        lettered = [k for k, text in enumerate(texts) if text and any(map(str.isalpha, text))] if found else []
         if lettered:
             best, share, lead = found.decode([texts[k] for k in lettered])
             for k, b, s, gap in zip(lettered, best, share, lead):

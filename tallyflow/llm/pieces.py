@@ -55,7 +55,8 @@ class PieceTable:
     ``encode`` takes a list of distinct pieces and returns a value for each;
     values can be added up, as a piece's tokens are those of its word and of
     the comma or full stop behind it, which ``mark`` precedes when it stands
-    alone. When the table holds ``limit`` pieces, a
+    alone. This holds behind ASCII letters and digits only: others may turn
+    into signs when a tokenizer normalises them. When the table holds ``limit`` pieces, a
     new one is begun and the full one is kept beside it until the next change,
     so pieces in use survive. This decides the time taken, never a result.
     """
@@ -80,7 +81,7 @@ class PieceTable:
     def _learn(self, pieces: set[str]) -> None:
         known = self.known
         new = self._recall(pieces)
-        marked = [x for x in new if x[-1] in ",." and x[-2:-1].isalnum() and len(x) <= LONGEST_KEPT]
+        marked = [x for x in new if x[-1] in ",." and x[-2:-1].isalnum() and x[-2].isascii() and len(x) <= LONGEST_KEPT]
         parts = {part for x in marked for part in (x[:-1], self.mark + x[-1])}.union(new).difference(marked)
         asked = self._recall(parts.difference(known))
         known.update(zip(asked, self.encode(asked)))

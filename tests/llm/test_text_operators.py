@@ -9,6 +9,7 @@ import base64
 import json
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ from tallyflow.llm.pieces import PieceTable, piece_text, tokenizer_file
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "Hello, world.  Two  spaces\n\n and\ttabs.", "it's we'll THEY'VE 1234 5.6",
     "x" * 5000, "é́ café 你好 \U0001f600!", "<|endoftext|> in text<|endoftext|>", "a\x1cb \x85 c  d",
-    "aaaa aaaaaaa aaa", "the the the the " * 300, "dup", "dup", "word. word, word", "ǅ ß İstanbul",
+    "aaaa aaaaaaa aaa", "the the the the " * 300, "dup", "dup", "word. word, word", "ǅ ß İstanbul", "ADRESİ, adresi, İ. ½, ²,",
 ]
 
 
@@ -55,6 +56,14 @@ def test_packing_covers_each_token_once_in_binary_lengths(odd):
     assert len({row.sequence_id for row in rows}) == len(rows)
 
 
+def test_only_letters_have_a_language(spark):
+    texts = ["² ½ ① Ⅷ 12 _", "², a"] + ["ka lo mi"] * 5
+    docs = spark.createDataFrame([(k, text, "x" if k > 1 else None) for k, text in enumerate(texts)], "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs)).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == ["und"] + ["x"] * 6
+    assert language_id.identify_languages(docs.where("doc_id < 0"), language_id.fit_languages(docs.where("doc_id < 0"))).collect() == []
+
+
 def test_token_counts_equal_the_library(odd):
     got = {row.doc_id: row for row in token_counts.count_tokens(odd, limit=100).collect()}
     for k, ids in enumerate(library_ids("word_bpe_49k.json", ODD_TEXTS)):
@@ -64,6 +73,7 @@ def test_token_counts_equal_the_library(odd):
 def test_frequent_words_come_from_all_documents(spark):
     docs = spark.range(4000).selectExpr("concat('w', id, ' w', id) AS text")
     assert set(token_counts.frequent_lengths(docs, "word_bpe_49k.json")) == {f"w{k}" for k in range(4000)}
+    assert token_counts.frequent_lengths(docs.where("text IS NULL"), "word_bpe_49k.json") == {}
 
 
 def test_merge_replay_equals_the_library_and_decodes_back(spark, odd):
@@ -257,6 +267,26 @@ def test_page_text_keeps_the_layout():
     )
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<ul><li><p>one</p><p>two</p><li><p>three</ul>", "- one\n\n  two\n- three"),
+    ("<a title=don't href=x>link</a> it's", "link it's"), ("<p>a<br><br>b<br></p>c", "a\n\nb\n\nc"),
+    ("<pre>\na\n\n\n  b\n</pre>", "a\n\n\n  b"), ("<pre>a<br><br>b</pre>", "a\n\nb"),
+    ("<table><tr><td colspan=2>wide heading<td>x<tr><td>a<td>b<td>c</table>", "wide heading  x\na  b  c"),
+    ("<table><tr><td>aaaa<td>b<td>c<tr><td colspan='2'>ab<td>d</table>", "aaaa  b  c\nab       d"),
+    ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p></div>", "yes"),
+    ("<div hidden>no<p style='visibility: visible'>no</p></div>yes", "yes"), ("a<b", "a"), ("x < y and <!-- never closed", "x < y and"),
+])
+def test_common_layouts(page, text):
+    assert html_text.page_text(page) == text
+
+
+@pytest.mark.parametrize("page", ["<div>" * 8000 + "<p>x" * 8000, "<a " * 50_000, "<a x='" * 50_001, "<p><b>" * 20_000, "<li>x<ul>" * 300])
+def test_time_grows_with_the_page_alone(page):
+    start = time.process_time()
+    html_text.page_text(page)
+    assert time.process_time() - start < 3
+
+
 @pytest.mark.parametrize("page", ["<", "</p></div>", "<table><td>x", "<div>" * 20000 + "x", "<a href='x>y", "<!--", "&#xffffffff;", "<script>"])
 def test_broken_pages_do_not_fail(page):
     assert isinstance(html_text.page_text(page), str)
