@@ -1,8 +1,8 @@
 """Token counts of texts by a two-tier lookup.
 
 The first tier is a small table of the lengths, in tokens, of the words that are
-most frequent in all documents. Each task adds up its own words before any are
-shuffled, and the table is broadcast. Words it lacks are encoded by the worker
+most frequent in all documents. Each task sums up its words in a sketch of fixed
+size; only sketches are shuffled and merged. The table is broadcast. Words it lacks are encoded by the worker
 that meets them and remembered there. Which words the first tier holds decides
 only how much is encoded again, so counts do not depend on it.
 """
@@ -24,7 +24,11 @@ from tallyflow.llm.pieces import LONGEST_KEPT, PieceTable, tokenizer_file
 # The tokenizer drops white space, so every space and newline ends a word.
 _WORDS = re.compile(r"[^ \n]+")
 
-FREQUENT_WORDS = 50_000
+FREQUENT_WORDS = 10_000
+# Words that a sketch keeps apart; what it counts beyond them is approximate.
+SKETCHED_WORDS = 20_000
+# Sketches of so many groups of tasks are merged at the same time.
+SKETCH_GROUPS = 64
 CONTEXT_TOKENS = 2048
 
 
@@ -49,19 +53,18 @@ def frequent_lengths(
     docs: DataFrame, tokenizer: str, tokenizer_dir: str | None = None, text_column: str = "text",
     words: int = FREQUENT_WORDS,
 ) -> dict[str, int]:
-    """Token lengths of the ``words`` most frequent short words in all documents.
+    """Token lengths of about the ``words`` most frequent short words in all documents.
 
     The table holds at most ``words`` entries of 48 characters.
     """
     found = (
-        docs.select(F.explode(F.split(F.col(f"`{text_column}`"), "[ \n]+")).alias("word"))
+        docs.select(F.explode(F.split(F.col(f"`{text_column}`"), "[ \n]+")).alias("word"), F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("tasks"))
         .where(F.length("word").between(1, LONGEST_KEPT))
-        .groupBy("word").count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), "word")
-        .limit(words)
+        .groupBy("tasks").agg(F.expr(f"approx_top_k_accumulate(word, {SKETCHED_WORDS})").alias("sketch"))
+        .groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {SKETCHED_WORDS})").alias("sketch"))
+        .select(F.expr(f"approx_top_k_estimate(sketch, {words})").alias("words"))
     )
-    listed = [row["word"] for row in found.select("word").collect()]
+    listed = [word["item"] for row in found.collect() for word in row["words"]]
     return dict(zip(listed, _lengths(tokenizer_file(tokenizer, tokenizer_dir), listed)))
 
 
