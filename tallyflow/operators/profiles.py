@@ -204,6 +204,63 @@ def forecast_site_volume(flow: DataFrame, start: int, days: int = 31) -> DataFra
     return joined.select("site_id", "epoch_s", F.greatest(expected, F.lit(0.0)).alias("forecast"))
 
 
+def forecast_error_report(flow: DataFrame, start: int, days: int = 31) -> DataFrame:
+    """How far the forecast for the ``days`` from ``start`` was from what was counted since, per site.
+
+    The plain guess to compare it with is the site's earlier mean volume in
+    the same slot, or in any slot if it has none there.
+
+    Columns: site_id, intervals, counted, forecast, abs_error, relative_error
+    (null if nothing was counted), plain_error, beats_plain.
+    """
+    history, second = flow.filter(F.col("epoch_s") < start), F.pmod("epoch_s", F.lit(SECONDS_PER_DAY)).alias("second")
+    in_slot = history.groupBy("site_id", second).agg(F.avg("volume").alias("slot_mean"))
+    any_time = history.groupBy("site_id").agg(F.avg("volume").alias("site_mean"))
+    since = flow.filter(F.col("epoch_s").between(start, start + days * SECONDS_PER_DAY - 1)).select("site_id", "epoch_s", second, "volume")
+    compared = (
+        since.join(forecast_site_volume(flow, start, days), ["site_id", "epoch_s"])
+        .join(any_time, "site_id").join(in_slot, ["site_id", "second"], "left")
+    )
+    plain = F.coalesce("slot_mean", "site_mean")
+    errors = compared.groupBy("site_id").agg(
+        F.count("*").alias("intervals"), F.sum("volume").alias("counted"), F.sum("forecast").alias("forecast"),
+        F.sum(F.abs(F.col("volume") - F.col("forecast"))).alias("abs_error"), F.sum(F.abs(F.col("volume") - plain)).alias("plain_error"),
+    )
+    return errors.select(
+        "site_id", "intervals", "counted", "forecast", "abs_error",
+        F.when(F.col("counted") > 0, F.col("abs_error") / F.col("counted")).alias("relative_error"),
+        "plain_error", (F.col("abs_error") < F.col("plain_error")).alias("beats_plain"),
+    )
+
+
+def unusual_days(flow: DataFrame) -> DataFrame:
+    """How far each site's traffic on each day was from that of its other days of the same weekday.
+
+    A volume is compared with the site's mean in the same slot on the other
+    dates. ``relative_volume`` is the day's amount against the usual one,
+    ``deviation`` the share of traffic that came at other times or not at all,
+    and ``times_median`` compares it with the site's other days.
+
+    Columns: site_id, date, intervals, relative_volume, deviation, times_median.
+    """
+    slot = ["site_id", "weekday", "second"]
+    dated = flow.select(
+        "site_id", event_date("epoch_s").alias("date"), F.weekday(event_date("epoch_s")).alias("weekday"),
+        F.pmod("epoch_s", F.lit(SECONDS_PER_DAY)).alias("second"), "volume",
+    )
+    sums = dated.groupBy(*slot).agg(F.sum("volume").alias("sum"), F.count("*").alias("dates")).filter("dates > 1")
+    others = (F.col("sum") - F.col("volume")) / (F.col("dates") - 1)
+    days = dated.join(sums, slot).withColumn("usual", others).groupBy("site_id", "date").agg(
+        F.count("*").alias("intervals"), F.sum("volume").alias("volume"), F.sum("usual").alias("usual"),
+        F.sum(F.abs(F.col("volume") - F.col("usual"))).alias("apart"),
+    ).filter("usual > 0").withColumn("deviation", F.col("apart") / F.col("usual"))
+    middle = F.median("deviation").over(Window.partitionBy("site_id"))
+    return days.withColumn("middle", middle).select(
+        "site_id", "date", "intervals", (F.col("volume") / F.col("usual")).alias("relative_volume"), "deviation",
+        F.when(F.col("middle") != 0, F.col("deviation") / F.col("middle")).alias("times_median"),
+    )
+
+
 def group_sites_by_profile(flow: DataFrame, k: int = 4) -> DataFrame:
     """Sites grouped by the shape of their average day, to tell commuter routes from leisure routes.
 

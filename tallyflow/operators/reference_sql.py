@@ -499,3 +499,38 @@ next AS (SELECT *, lead(epoch_s) OVER (PARTITION BY channel_id ORDER BY epoch_s)
 SELECT channel_id, epoch_s AS silent_since, resumed_at FROM next
 WHERE coalesce(resumed_at, (SELECT max(epoch_s) FROM readings)) - epoch_s > 21600
 """
+
+AVERAGE_DAILY_TRAFFIC = f"""
+WITH {_TOTALS},
+span AS (SELECT channel_id, min(epoch_s) AS first, max(epoch_s) AS last FROM totals GROUP BY channel_id),
+series AS (SELECT channel_id, unnest(generate_series(first, last, 900)) AS epoch_s FROM span),
+filled AS (
+    SELECT s.channel_id, s.epoch_s, t.total IS NULL AS estimated, coalesce(t.total,
+           (SELECT avg(u.total) FROM totals u WHERE u.channel_id = s.channel_id AND (u.epoch_s - s.epoch_s) % 604800 = 0),
+           (SELECT avg(u.total) FROM totals u WHERE u.channel_id = s.channel_id AND (u.epoch_s - s.epoch_s) % 86400 = 0)) AS total
+    FROM series s LEFT JOIN totals t ON t.channel_id = s.channel_id AND t.epoch_s = s.epoch_s
+),
+days AS (
+    SELECT channel_id, CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS day, sum(total) AS traffic, count(*) AS rows,
+           count(*) FILTER (estimated) AS estimated
+    FROM filled WHERE total IS NOT NULL GROUP BY ALL HAVING count(*) = 96
+)
+SELECT channel_id, strftime(day, '%Y-%m') AS month, count(*) AS days, avg(traffic) AS daily_mean,
+       avg(traffic) FILTER (isodow(day) <= 5) AS workday_mean, sum(estimated) / sum(rows) AS estimated_share
+FROM days GROUP BY ALL
+"""
+
+UNUSUAL_DAYS = f"""
+WITH {_FLOW},
+dated AS (SELECT site_id, epoch_s, volume, CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS date FROM flow),
+compared AS (
+    SELECT a.site_id, a.date, a.epoch_s, a.volume, avg(b.volume) AS usual
+    FROM dated a JOIN dated b ON a.site_id = b.site_id AND a.date != b.date AND (a.epoch_s - b.epoch_s) % 604800 = 0
+    GROUP BY ALL
+),
+days AS (
+    SELECT site_id, date, count(*) AS intervals, sum(volume) / sum(usual) AS relative_volume, sum(abs(volume - usual)) / sum(usual) AS deviation
+    FROM compared GROUP BY site_id, date HAVING sum(usual) > 0
+)
+SELECT *, deviation / nullif(median(deviation) OVER (PARTITION BY site_id), 0) AS times_median FROM days
+"""

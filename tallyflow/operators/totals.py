@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.presets import SLOTS_PER_DAY
 from tallyflow.functions.labels import SECONDS_PER_DAY, day_number, with_labels
 
 INTERVAL_SECONDS = 900
@@ -66,3 +67,23 @@ def fill_interval_gaps(counts: DataFrame) -> DataFrame:
         "channel_id", "epoch_s", F.coalesce(F.col("total").cast("double"), estimate).alias("total"),
         F.col("total").isNull().alias("filled"),
     )
+
+
+def average_daily_traffic(filled: DataFrame) -> DataFrame:
+    """Mean traffic of each channel's complete days per month, from :func:`fill_interval_gaps`.
+
+    A day is complete if each of its 96 quarter hours has a total, counted or
+    estimated. ``estimated_share`` tells how many of them are estimates.
+
+    Columns: channel_id, month, days, daily_mean, workday_mean (null without a Monday to Friday), estimated_share.
+    """
+    days = filled.filter("total IS NOT NULL").groupBy("channel_id", day_number("epoch_s").alias("day")).agg(
+        F.sum("total").alias("traffic"), F.count("*").alias("rows"), F.count_if("filled").alias("estimated")
+    ).filter(F.col("rows") >= SLOTS_PER_DAY)
+    date = F.date_from_unix_date("day")
+    months = days.groupBy("channel_id", F.date_format(date, "yyyy-MM").alias("month"))
+    return months.agg(
+        F.count("*").alias("days"), F.avg("traffic").alias("daily_mean"),
+        F.avg(F.when(F.weekday(date) < 5, F.col("traffic"))).alias("workday_mean"),
+        (F.sum("estimated") / F.sum("rows")).alias("estimated_share"),
+    )

@@ -179,6 +179,16 @@ def forecast_site_volume(spark: SparkSession, tables: str, start: int = 14489280
     return profiles.forecast_site_volume(flow_of(spark, tables), start)
 
 
+def forecast_error_report(spark: SparkSession, tables: str, start: int = 1448928000) -> DataFrame:
+    """How far the forecast of the month from ``start`` was from what was counted, per site."""
+    return profiles.forecast_error_report(reliable_checkpoint(flow_of(spark, tables)), start)
+
+
+def unusual_days(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each site's traffic on each day was from its other days of that weekday."""
+    return profiles.unusual_days(reliable_checkpoint(flow_of(spark, tables)))
+
+
 def group_sites_by_profile(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
     """Sites grouped by the shape of their average day."""
     return profiles.group_sites_by_profile(flow_of(spark, tables), k)
@@ -227,6 +237,11 @@ def fill_interval_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return totals.fill_interval_gaps(readings(spark, tables))
 
 
+def average_daily_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean traffic of each channel's complete days per month, gaps estimated."""
+    return totals.average_daily_traffic(fill_interval_gaps(spark, tables))
+
+
 def peak_intensity(spark: SparkSession, tables: str) -> DataFrame:
     """Each channel's busiest intervals, saved as ``maximum``."""
     result = peaks.peak_intensity(readings(spark, tables))

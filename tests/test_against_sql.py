@@ -23,6 +23,8 @@ CASES = {
     "list_slots": (jobs.list_slots, op_sql.LIST_SLOTS),
     "flow_with_valid_records": (jobs.flow_with_valid_records, op_sql.FLOW_WITH_VALID_RECORDS),
     "nearest_counters": (jobs.nearest_counters, op_sql.NEAREST_COUNTERS),
+    "average_daily_traffic": (jobs.average_daily_traffic, op_sql.AVERAGE_DAILY_TRAFFIC),
+    "unusual_days": (jobs.unusual_days, op_sql.UNUSUAL_DAYS),
     "one_sided_intervals": (jobs.one_sided_intervals, op_sql.ONE_SIDED_INTERVALS),
     "daily_site_volume": (jobs.daily_site_volume, op_sql.DAILY_SITE_VOLUME),
     "site_direction_imbalance": (jobs.site_direction_imbalance, op_sql.SITE_DIRECTION_IMBALANCE),

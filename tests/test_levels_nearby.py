@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tallyflow import schemas
-from tallyflow.operators import levels, nearby, totals
+from tallyflow.operators import levels, nearby, profiles, totals
 
 SITES = "channel_id string, street string, site_id string, direction string, x_rd int, y_rd int"
 
@@ -81,3 +81,23 @@ def test_series_starts_with_the_first_reading_and_keeps_odd_times(spark):
     found = {r.epoch_s: (r.total, r.filled) for r in totals.fill_interval_gaps(spark.createDataFrame(rows, schemas.COUNTS)).collect()}
     assert {t: v for t, v in found.items() if not v[1]} == {600: (5, False), 1500: (7, False), 3300: (9, False), 2000: (4, False), 600 + 7 * 86400: (3, False)}
     assert len(found) == 7 * 96 + 2 and found[1500 + 6 * 86400] == (7.0, True) and found[2400] == (None, True)
+
+
+def test_forecast_errors_are_those_of_the_forecast(spark):
+    rng, start = random.Random(3), 28 * 86400
+    flow = {(site, day * 86400 + hour * 3600): rng.randint(0, 50) for site in "ab" for day in range(35) for hour in (8, 9, 17) if rng.random() < 0.9}
+    flow[("new", start + 900)], flow[("old", 0)] = 7, 7  # one without history, one without a later count
+    flow[("a", start + 900)] = 40  # a slot without history
+    rows = spark.createDataFrame([(site, t, n) for (site, t), n in flow.items()], "site_id string, epoch_s long, volume long")
+    expected = {(r.site_id, r.epoch_s): r.forecast for r in profiles.forecast_site_volume(rows, start).collect()}
+    found = {r.site_id: r for r in profiles.forecast_error_report(rows, start).collect()}
+    assert set(found) == {"a", "b"}
+    for site, row in found.items():
+        since = {t: n for (s, t), n in flow.items() if s == site and t >= start}
+        before = {t: n for (s, t), n in flow.items() if s == site and t < start}
+        plain = {t: [n for u, n in before.items() if (t - u) % 86400 == 0] or list(before.values()) for t in since}
+        assert (row.intervals, row.counted) == (len(since), sum(since.values()))
+        assert row.forecast == pytest.approx(sum(expected[site, t] for t in since))
+        assert row.abs_error == pytest.approx(sum(abs(n - expected[site, t]) for t, n in since.items()))
+        assert row.plain_error == pytest.approx(sum(abs(n - sum(plain[t]) / len(plain[t])) for t, n in since.items()))
+        assert row.relative_error == pytest.approx(row.abs_error / row.counted) and row.beats_plain == (row.abs_error < row.plain_error)
