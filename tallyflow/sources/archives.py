@@ -42,9 +42,9 @@ UNPACKED = T.StructType(
 BATCH_LINES = 10_000
 
 
-def _member_encodings(archive: zipfile.ZipFile) -> dict[str, str]:
-    """Each member's text encoding; reading them all to the end also checks their checksums."""
-    found = {}
+def _member_encodings(archive: zipfile.ZipFile) -> list[str]:
+    """Each member's text encoding, in order, as names may repeat; reading them all to the end also checks their checksums."""
+    found = []
     for info in archive.infolist():
         decoder, encoding = codecs.getincrementaldecoder("utf-8")(), "utf-8"
         with archive.open(info) as stream:
@@ -57,7 +57,7 @@ def _member_encodings(archive: zipfile.ZipFile) -> dict[str, str]:
                         encoding = "latin-1"
                 if not chunk:
                     break
-        found[info.filename] = encoding
+        found.append(encoding)
     return found
 
 
@@ -71,12 +71,12 @@ def _archive_rows(name: str, content: bytes) -> Iterator[tuple]:
         yield name, None, 0, f"{type(exc).__name__}: {exc}"
         return
     yield name, None, 0, None
-    for info in archive.infolist():
+    for info, encoding in zip(archive.infolist(), encodings):
         if info.is_dir():
             continue
         with archive.open(info) as stream:
             for number, raw in enumerate(stream, start=1):
-                yield name, info.filename, number, raw.removesuffix(b"\n").decode(encodings[info.filename])
+                yield name, info.filename, number, raw.removesuffix(b"\n").decode(encoding)
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

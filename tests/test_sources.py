@@ -243,3 +243,13 @@ def test_month_read_prunes_other_months(spark, scratch):
     assert july.count() == 4
     plan = july._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2015-07" in plan
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_members_of_one_name_keep_their_own_encodings(spark):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for text in ("caf\u00e9\n".encode("latin-1"), "caf\u00e9\n".encode()):
+            archive.writestr("a_T.csv", text)
+    fetched = spark.createDataFrame([("twice", bytearray(packed.getvalue()))], "archive string, content binary")
+    assert [row.line for row in unpack_archives(fetched).collect()] == ["caf\u00e9"] * 2
