@@ -534,3 +534,32 @@ days AS (
 )
 SELECT *, deviation / nullif(median(deviation) OVER (PARTITION BY site_id), 0) AS times_median FROM days
 """
+
+
+# Median and 90th percentile volume per site from September to November 2015.
+VOLUME_QUANTILES_FOR_PERIOD = f"""
+WITH {_FLOW}, chosen AS (
+    SELECT site_id, volume FROM flow WHERE epoch_s >= 1441065600 AND epoch_s < 1448928000
+)
+SELECT site_id, count(*) AS rows, quantile_disc(volume, 0.5) AS p50, quantile_disc(volume, 0.9) AS p90
+FROM chosen GROUP BY site_id
+"""
+
+# The lag at which the inflow of two sites at most 3,000 metres apart correlates best.
+SITE_TRAVEL_LAGS = f"""
+WITH {_FLOW}, placed AS (
+    SELECT site_id, CAST(x_rd AS DOUBLE) AS x, CAST(y_rd AS DOUBLE) AS y
+    FROM sites WHERE channel_id = site_id || '-1' AND x_rd IS NOT NULL AND y_rd IS NOT NULL
+), lagged AS (
+    SELECT a.site_id, b.site_id AS neighbour_id, CAST(lags.lag AS INTEGER) AS lag,
+           corr(f.inflow, g.inflow) AS correlation, count(*) AS intervals
+    FROM placed a JOIN placed b ON a.site_id < b.site_id AND (a.x - b.x) ** 2 + (a.y - b.y) ** 2 <= 9000000
+    CROSS JOIN range(-4, 5) lags(lag)
+    JOIN flow f ON f.site_id = a.site_id
+    JOIN flow g ON g.site_id = b.site_id AND g.epoch_s = f.epoch_s + 900 * lags.lag
+    GROUP BY ALL
+    HAVING count(*) >= 96 AND min(f.inflow) < max(f.inflow) AND min(g.inflow) < max(g.inflow)
+)
+SELECT * FROM lagged
+QUALIFY row_number() OVER (PARTITION BY site_id, neighbour_id ORDER BY round(correlation, 12) DESC, abs(lag), lag) = 1
+"""

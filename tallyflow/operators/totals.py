@@ -36,6 +36,15 @@ def positive_totals(totals: DataFrame) -> DataFrame:
     return totals.filter(F.col("total") > 0)
 
 
+def quarter_hours(span: DataFrame, key: str) -> DataFrame:
+    """Every 900 seconds from ``first`` to ``last`` of each row. Columns: key, epoch_s."""
+    # Days first, so that no row makes its whole series at once.
+    day, step = F.lit(SECONDS_PER_DAY).cast("long"), F.lit(INTERVAL_SECONDS).cast("long")
+    days = span.withColumn("start", F.explode(F.sequence("first", "last", day)))
+    series = days.withColumn("epoch_s", F.explode(F.sequence(F.col("start"), F.col("start") + day - step, step)))
+    return series.filter("epoch_s <= last").select(key, "epoch_s")
+
+
 def fill_interval_gaps(counts: DataFrame) -> DataFrame:
     """Each channel's whole series of quarter hours, missing totals estimated.
 
@@ -48,12 +57,8 @@ def fill_interval_gaps(counts: DataFrame) -> DataFrame:
     totals = interval_totals(counts, labels=False)
     second = F.pmod("epoch_s", F.lit(SECONDS_PER_DAY))
     weekday = F.pmod(day_number("epoch_s"), F.lit(7))
-    # Days first, so that no task makes a channel's whole series at once.
     span = totals.groupBy("channel_id").agg(F.min("epoch_s").alias("first"), F.max("epoch_s").alias("last"))
-    day, step = F.lit(SECONDS_PER_DAY).cast("long"), F.lit(INTERVAL_SECONDS).cast("long")
-    days = span.withColumn("start", F.explode(F.sequence("first", "last", day)))
-    series = days.withColumn("epoch_s", F.explode(F.sequence(F.col("start"), F.col("start") + day - step, step)))
-    series = series.filter("epoch_s <= last").select("channel_id", "epoch_s")
+    series = quarter_hours(span, "channel_id")
     usual = totals.groupBy("channel_id", weekday.alias("weekday"), second.alias("second")).agg(
         F.sum("total").alias("sum"), F.count("*").alias("rows")
     )

@@ -13,7 +13,7 @@ and the rejects are read from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow import presets, schemas
@@ -155,3 +155,36 @@ def bad_site_lines(deliveries: DataFrame, root: str) -> DataFrame:
     store.write_rejects(short.withColumn("reason", F.lit("short_row")), root)
     found = short.withColumn("file_id", F.col("archive").cast("long")).drop("archive").join(names, "file_id")
     return found.select("file_id", "archive", "member", "line_no", F.size("fields").alias("fields"), "line")
+
+
+def delivery_changes(deliveries: DataFrame) -> DataFrame:
+    """What each sound delivery changes against the latest earlier sound one of the same archive.
+
+    Counts are summed per channel, time and category within a delivery; lines
+    that do not parse are left out. A row is a sum that differs or that
+    only one of the two deliveries has. A first delivery gives no rows.
+
+    Columns: file_id, archive, channel_id, epoch_s, category, before, after.
+    """
+    with Scratch(deliveries.sparkSession) as scratch:
+        unpacked = scratch.keep(unpack_with_outcomes(deliveries.select(F.col("file_id").cast("string").alias("archive"), "content")))
+        sound = unpacked.filter("member IS NULL AND line IS NULL").select(F.col("archive").cast("long").alias("file_id"))
+        in_order = Window.partitionBy("archive").orderBy("file_id")
+        ordered = deliveries.select("file_id", "archive").join(sound, "file_id").select(
+            "file_id", "archive", F.lag("file_id").over(in_order).alias("previous"), F.lead("file_id").over(in_order).alias("next")
+        )
+        again = reliable_checkpoint(ordered.filter("previous IS NOT NULL OR next IS NOT NULL"))
+        compared = again.select(F.col("file_id").cast("string").alias("archive"))
+        lines = unpacked.filter("member IS NOT NULL").join(broadcast_if_small(compared), "archive", "left_semi")
+        counts = parse_count_lines(with_line_ids(lines)).filter("reason IS NULL")
+        combination = ["channel_id", "epoch_s", "category"]
+        sums = counts.groupBy(F.col("archive").cast("long").alias("file_id"), *combination).agg(F.sum("intensity").alias("sum"))
+        # Each sum is the later side of its own delivery and the earlier side of the next one.
+        sides = sums.join(broadcast_if_small(again), "file_id").select(*combination, "archive", "sum", F.inline(F.array(
+            F.struct(F.when(F.col("previous").isNotNull(), F.col("file_id")).alias("later"), F.lit(True).alias("is_after")),
+            F.struct(F.col("next").alias("later"), F.lit(False).alias("is_after")),
+        ))).filter("later IS NOT NULL")
+        changes = sides.groupBy(F.col("later").alias("file_id"), "archive", *combination).agg(
+            F.sum(F.when(~F.col("is_after"), F.col("sum"))).alias("before"), F.sum(F.when(F.col("is_after"), F.col("sum"))).alias("after")
+        )
+        return reliable_checkpoint(changes.filter("NOT before <=> after"))

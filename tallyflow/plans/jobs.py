@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow import presets, schemas
 from tallyflow.operators import (
-    balance, dimension, flow, levels, markers, nearby, peaks, profiles, quality, rush, totals,
+    balance, dimension, flow, levels, markers, nearby, outages, peaks, profiles, quality, rush, summaries, totals, travel,
 )
 from tallyflow.sources import counts as count_lines
 from tallyflow.sources import archives, delimited, sites as site_lines
@@ -189,6 +189,34 @@ def unusual_days(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.unusual_days(reliable_checkpoint(flow_of(spark, tables)))
 
 
+def volume_quantiles_for_period(
+    spark: SparkSession, tables: str, first_day: str = "2015-09-01", last_day: str = "2015-11-30"
+) -> DataFrame:
+    """Each site's median and 90th percentile volume over a span of days, from summaries saved as ``volumes_by_day``.
+
+    Other spans need no new summaries: :func:`saved_volume_quantiles` answers them.
+    """
+    summaries.write_summaries(flow_of(spark, tables), result_path(spark, presets.RESULT_DAY_VOLUMES))
+    return saved_volume_quantiles(spark, first_day, last_day)
+
+
+def saved_volume_quantiles(spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
+    """Each site's median and 90th percentile volume over a span of days, from the saved summaries alone."""
+    path = result_path(spark, presets.RESULT_DAY_VOLUMES)
+    return summaries.volume_quantiles(summaries.read_summaries(spark, path, first_day, last_day))
+
+
+def site_travel_lags(spark: SparkSession, tables: str) -> DataFrame:
+    """By how many quarter hours inbound traffic at one site follows that at a neighbour."""
+    return travel.site_travel_lags(flow_of(spark, tables), dimension_of(spark, tables))
+
+
+def fill_gaps_from_other_sites(spark: SparkSession, tables: str) -> DataFrame:
+    """What each site would have counted in every quarter hour, judged without its counter of that date."""
+    flows = reliable_checkpoint(flow_of(spark, tables))
+    return outages.expected_from_other_sites(flows, dimension_of(spark, tables))
+
+
 def group_sites_by_profile(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
     """Sites grouped by the shape of their average day."""
     return profiles.group_sites_by_profile(flow_of(spark, tables), k)
@@ -419,6 +447,11 @@ def ingest_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.ingest_deliveries(read_input(spark, tables, "archive_files"), store_root(spark))
 
 
+def delivery_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What each re-delivered archive changes against the copy before it."""
+    return ingest.delivery_changes(read_input(spark, tables, "archive_files"))
+
+
 def quarantine_bad_site_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Site-file lines of the delivered archives that a load cannot use."""
     return ingest.bad_site_lines(read_input(spark, tables, "archive_files"), store_root(spark))

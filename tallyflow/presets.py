@@ -78,6 +78,7 @@ RESULT_RUSH = "point_rush"
 RESULT_FLOW = "flow"
 RESULT_OVERALL_BALANCE = "overallbudget"
 RESULT_DAILY_BALANCE = "budget"
+RESULT_DAY_VOLUMES = "volumes_by_day"
 
 # Slots in a full day on the 15-minute grid.
 SLOTS_PER_DAY = 96

@@ -22,6 +22,8 @@ CASES = {
     "site_busiest_slot": (jobs.site_busiest_slot, op_sql.SITE_BUSIEST_SLOT),
     "list_slots": (jobs.list_slots, op_sql.LIST_SLOTS),
     "flow_with_valid_records": (jobs.flow_with_valid_records, op_sql.FLOW_WITH_VALID_RECORDS),
+    "volume_quantiles_for_period": (jobs.volume_quantiles_for_period, op_sql.VOLUME_QUANTILES_FOR_PERIOD),
+    "site_travel_lags": (jobs.site_travel_lags, op_sql.SITE_TRAVEL_LAGS),
     "nearest_counters": (jobs.nearest_counters, op_sql.NEAREST_COUNTERS),
     "average_daily_traffic": (jobs.average_daily_traffic, op_sql.AVERAGE_DAILY_TRAFFIC),
     "unusual_days": (jobs.unusual_days, op_sql.UNUSUAL_DAYS),
