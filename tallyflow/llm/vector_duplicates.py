@@ -3,7 +3,9 @@
 In each table a vector's bucket is the pattern of signs of its projections on
 random directions. Vectors that point almost the same way mostly share their
 pattern, and with enough tables they share one of them nearly always. Inside a
-bucket all cosines are computed exactly, in double precision.
+bucket short sketches of further signs tell which vectors may have a partner
+there. Only those vectors are fetched, and all their cosines are computed
+exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ MISSED = 1e-4
 # Rows of an average bucket, and the most that one side of a comparison holds.
 BUCKET_ROWS = 128
 BLOCK_ROWS = 2048
+BUCKET = ["table", "size", "pattern"]
+# Signs by which rows of a bucket are compared before their vectors are fetched.
+SKETCH_SIGNS = 128
 
 
 def table_layout(rows: int, cosine: float = LEAST_COSINE) -> tuple[int, int]:
@@ -41,8 +46,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def _buckets(classes: DataFrame, bits: int, tables: int, kind: str, seed: int = 8) -> DataFrame:
-    """Each vector once per table, with its patterns in all tables."""
+def most_differing_signs(cosine: float) -> int:
+    """How many of the sketch's signs may differ for a pair at the least cosine, but for one pair in a million."""
+    differs = math.acos(cosine) / math.pi
+    more = 1.0
+    for count in range(SKETCH_SIGNS + 1):
+        more -= math.comb(SKETCH_SIGNS, count) * differs**count * (1 - differs) ** (SKETCH_SIGNS - count)
+        if more <= MISSED / 100:
+            return count
+    return SKETCH_SIGNS
+
+
+def _signs(classes: DataFrame, bits: int, tables: int, kind: str, seed: int = 8) -> DataFrame:
+    """Each vector's patterns in all tables, and a sketch of further signs in two whole numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,24 +67,62 @@ def _buckets(classes: DataFrame, bits: int, tables: int, kind: str, seed: int =
                 sizes = part.column(1).value_lengths().to_numpy()
                 values = part.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
                 ends = np.cumsum(sizes)
-                patterns = np.zeros((part.num_rows, tables), dtype=np.uint32)
+                patterns = np.zeros((part.num_rows, tables), dtype=np.int32)
+                sketches = np.zeros((part.num_rows, SKETCH_SIGNS // 64), dtype=np.int64)
                 for size in np.unique(sizes):  # vectors of different lengths never share a pattern's directions
                     rows = np.flatnonzero(sizes == size)
                     matrix = values[(ends[rows] - size)[:, None] + np.arange(size)]
-                    directions = np.random.default_rng([seed, size]).standard_normal((size, tables * bits))
-                    signs = (matrix @ directions > 0).reshape(len(rows), tables, bits)
-                    patterns[rows] = signs @ (1 << np.arange(bits, dtype=np.uint32))
-                data = [values[end - size : end].tobytes() for end, size in zip(ends, sizes)]
-                for table in range(tables):
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0), part.column(2), pa.array(data, pa.binary()), pa.array(sizes, pa.int32()),
-                         pa.array([p.tobytes() for p in patterns], pa.binary()),
-                         pa.array([table] * part.num_rows, pa.int32()), pa.array(patterns[:, table].astype(np.int64))],
-                        names=["id", "copies", "data", "size", "patterns", "table", "pattern"],
-                    )
-
-    schema = f"id {kind}, copies long, data binary, size int, patterns binary, table int, pattern long"
-    return classes.select("id", "vector", "copies").mapInArrow(run, schema)
+                    directions = np.random.default_rng([seed, size]).standard_normal((size, tables * bits + SKETCH_SIGNS))
+                    signs = matrix @ directions > 0
+                    patterns[rows] = signs[:, : tables * bits].reshape(len(rows), tables, bits) @ (1 << np.arange(bits, dtype=np.int32))
+                    sketches[rows] = np.packbits(signs[:, tables * bits :], axis=1).view(np.int64)
+                offsets = pa.array(np.arange(part.num_rows + 1) * tables, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(patterns.ravel())),
+                     pa.array(sketches[:, 0]), pa.array(sketches[:, 1])],
+                    names=["id", "size", "patterns", "low", "high"],
+                )
+
+    return classes.select("id", "vector").mapInArrow(run, f"id {kind}, size int, patterns array<int>, low long, high long")
+
+
+def _in_blocks(buckets: DataFrame) -> DataFrame:
+    """Rows of buckets that hold more than one, laid out so that any two of a bucket meet.
+
+    A large bucket is cut into blocks. Each pair of its blocks, ``one`` and
+    ``two``, is a group of its own; ``side`` tells which of them a row is in.
+    """
+    sizes = buckets.groupBy(BUCKET).count().where("count > 1")
+    placed = buckets.join(sizes.select(*BUCKET, F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")), BUCKET)
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return met.select(
+        *buckets.columns, F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"),
+    )
+
+
+def _likely(most: int):
+    """Keeps the rows of two blocks whose sketch differs from another's in at most ``most`` signs."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        low, high = (table[name].to_numpy().view(np.uint64) for name in ("low", "high"))  # bits of signed numbers count otherwise
+        side = table["side"].to_numpy()
+        within = table["one"][0].as_py() == table["two"][0].as_py()
+        one = np.flatnonzero(side == 0)
+        against = one if within else np.flatnonzero(side == 1)
+        likely = np.zeros(len(side), dtype=bool)
+        for start in range(0, len(one), 256):
+            rows = one[start : start + 256]
+            apart = np.bitwise_count(low[rows][:, None] ^ low[against]) + np.bitwise_count(high[rows][:, None] ^ high[against])
+            close = apart <= most
+            if within:
+                close[np.arange(len(rows)), np.arange(start, start + len(rows))] = False
+            likely[rows] |= close.any(axis=1)
+            likely[against] |= close.any(axis=0)
+        return table.select(["id", *BUCKET]).filter(pa.array(likely))
+
+    return compare
 
 
 def _linked_blocks(cosine: float):
@@ -78,8 +132,7 @@ def _linked_blocks(cosine: float):
         table = table.combine_chunks()
         ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
         side = table["side"].to_numpy()
-        vectors = np.frombuffer(b"".join(table["data"].to_pylist())).reshape(len(ids), -1)
-        patterns = np.frombuffer(b"".join(table["patterns"].to_pylist()), dtype=np.uint32).reshape(len(ids), -1)
+        vectors, patterns = (table[name].combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for name in ("vector", "patterns"))
         norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         one, two = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         links, least = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
@@ -141,17 +194,16 @@ def near_duplicate_vectors(
         _usable(rows).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
     bits, tables = table_layout(classes.count(), cosine)
-    buckets = _buckets(classes, bits, tables, kind)
-    bucket = ["table", "size", "pattern"]
-    sizes = buckets.groupBy(bucket).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK_ROWS))
-    placed = buckets.join(sizes.drop("count"), bucket).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    sides = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "id", "copies", "data", "patterns", *bucket,
-        F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"),
+    signs = reliable_checkpoint(_signs(classes, bits, tables, kind))
+    buckets = signs.select("id", "size", "low", "high", F.posexplode("patterns").alias("table", "pattern"))
+    blocks = [*BUCKET, "one", "two"]
+    likely = _in_blocks(buckets).groupBy(*blocks).applyInArrow(
+        _likely(most_differing_signs(cosine)), f"id {kind}, table int, size int, pattern int"
     )
+    likely = reliable_checkpoint(likely.distinct())
+    fetched = likely.join(signs.select("id", "patterns"), "id").join(classes, "id")
     found = reliable_checkpoint(
-        sides.groupBy(*bucket, "one", "two").applyInArrow(_linked_blocks(cosine), f"id {kind}, links long, least {kind}")
+        _in_blocks(fetched).groupBy(*blocks).applyInArrow(_linked_blocks(cosine), f"id {kind}, links long, least {kind}")
     )
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

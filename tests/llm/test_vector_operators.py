@@ -59,3 +59,19 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch, block):
     assert [got[k].n_links for k in range(120)] == linked.sum(axis=1).tolist()
     assert [got[k].component_id for k in range(120)] == group.tolist()
     assert all(got[k].n_links == 0 and got[k].kept for k in (900, 901, 902, 903, None))
+
+
+def test_pairs_just_above_the_least_cosine_are_found(spark):
+    """Planted pairs at cosines from 0.951 to 0.999 among vectors that point anywhere."""
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(rng.standard_normal((1500, 64)))
+    across = rng.standard_normal((1500, 64))
+    across = unit(across - (across * one).sum(axis=1, keepdims=True) * one)
+    cosine = rng.uniform(0.951, 0.999, (1500, 1))
+    two = (cosine * one + np.sqrt(1 - cosine**2) * across) * rng.uniform(0.1, 9, (1500, 1))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(np.concatenate([one, two, unit(rng.standard_normal((1000, 64)))]))], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert sum(got[k] == got[k + 1500] == (1, k) for k in range(1500)) >= 1498
+    assert all(got[k] == (0, k) for k in range(3000, 4000))
+    assert near_duplicate_vectors(table.limit(0)).collect() == []
