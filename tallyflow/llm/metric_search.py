@@ -2,16 +2,17 @@
 
 One more component makes all stored vectors equally long, so that the highest
 inner product is the least distance and the triangle inequality applies. The
-index is an M-tree of two levels: vectors belong to the nearest of a set of
-routing vectors, and each such region is cut into pages by their distance to it,
-the parent distance. A page keeps its routing vector and its least and
-greatest parent distance, the covering radius.
-
-Queries that are near each other travel in blocks. The root page, a bounded
-sample of vectors, gives each query a first bound on the distances that can
-still matter. A block reads only the pages that reach within that bound,
-nearest first, and of their members it computes only those whose parent
-distance allows a better result. The bound shrinks as results come in.
+vectors are dealt over shelves of bounded size, each an M-tree of two levels:
+vectors belong to the nearest of a set of routing vectors, and each such region
+is cut into pages by their distance to it, the parent distance. A page keeps its
+routing vector and its least and greatest parent distance, the covering radius.
+
+Vectors stay on their shelf and queries travel to it, in blocks of queries that
+are near each other. The root page, a bounded sample of vectors, gives each
+query a first bound on the distances that can still matter. A block reads only
+the pages that reach within that bound, nearest first, and of their members it
+computes only those whose parent distance allows a better result. The bound
+shrinks as results come in. The best of all shelves are merged at the end.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ from tallyflow.llm.batches import id_type
 from tallyflow.session import reliable_checkpoint
 
 NEIGHBOURS = 20
-# Routing vectors, pages of each, and vectors of the root page; they decide the time taken, never a result.
+# Routing vectors, vectors of a page and of the root page; they decide the time taken, never a result.
 REGIONS = 16
-PAGES = 8
+PAGE_ROWS = 1024
 ROOT_ROWS = 2048
-# Queries that travel together, and stored vectors that one task reads for them.
+# Queries that read pages together, and queries that one copy of a shelf serves.
 BLOCK_QUERIES = 1024
-TASK_ROWS = 500_000
+SHELF_QUERIES = 200_000
+# The most that a shelf's vectors take, and the number of shelves that a smaller table is dealt over.
+SHELF_BYTES = 64 << 20
+SHELVES = 64
+SHELF_ROWS = 8192
 
 
 def _lengthened(matrix: np.ndarray, longest: int) -> np.ndarray:
@@ -85,7 +90,7 @@ class _Block:
 
     def reach(self) -> np.ndarray:
         """Per query the distance beyond which no vector can be among its results."""
-        return np.sqrt(np.maximum(self.squares - 2 * self.bounds, 0)) + 1e-6
+        return np.sqrt(np.maximum(self.squares - 2 * self.bounds, 0)) + 1e-6 * np.sqrt(self.squares)  # more than rounding can add
 
     def read(self, region: int, ids: np.ndarray, members: np.ndarray, parents: np.ndarray) -> None:
         """Take in some members of a region's page."""
@@ -104,6 +109,26 @@ class _Block:
                     self.bounds[row] = max(self.bounds[row], score[best[-1]])
 
 
+class _Shelf:
+    """Vectors in order of region and parent distance, cut into pages."""
+
+    def __init__(self, ids: np.ndarray, members: np.ndarray, regions: np.ndarray, parents: np.ndarray) -> None:
+        self.ids, self.members, self.parents = ids, members, parents
+        edges = np.flatnonzero(np.diff(regions)) + 1
+        starts = [at for a, b in zip([0, *edges], [*edges, len(ids)]) for at in range(a, b, PAGE_ROWS)]
+        self.starts, self.ends = np.array(starts), np.array([*starts[1:], len(ids)])
+        self.regions, self.low, self.high = regions[self.starts], parents[self.starts], parents[self.ends - 1]
+
+    def answer(self, block: _Block) -> None:
+        """Let a block of queries read the pages that may hold better results, nearest first."""
+        to_pages = block.to_routes[:, self.regions]
+        gaps = np.maximum(np.maximum(to_pages - self.high, self.low - to_pages), 0)
+        for page in np.argsort(gaps.min(axis=0), kind="stable"):
+            if (gaps[:, page] <= block.reach()).any():
+                own = slice(self.starts[page], self.ends[page])
+                block.read(self.regions[page], self.ids[own], self.members[own], self.parents[own])
+
+
 def highest_inner_products(
     queries: DataFrame, vectors: DataFrame, count: int = NEIGHBOURS, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
@@ -130,100 +155,72 @@ def highest_inner_products(
     root_ids, root_vectors = root["id"].to_numpy(), _matrix(root["data"])
     routing = _lengthened(root_vectors[:REGIONS], longest)
 
+    shelves = max(min(SHELVES, -(-rows // SHELF_ROWS)), -(-rows * root_vectors.shape[1] * 8 // SHELF_BYTES))
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each stored vector's region and parent distance."""
         for batch in batches:
             if batch.num_rows:
                 away = _distances(_lengthened(_matrix(batch.column(1)), longest), routing)
                 region = away.argmin(axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(region), pa.array(away[np.arange(len(away)), region])],
-                    names=["id", "data", "region", "away"],
+                    [batch.column(0), batch.column(1), pa.array(region), pa.array(away[np.arange(len(away)), region])], names=names
                 )
 
-    members = packed.select("id", "data").mapInArrow(place, f"id {kind}, data binary, region long, away double")
-    cuts = {row["region"]: row["cuts"] for row in members.groupBy("region").agg(
-        F.percentile_approx("away", [k / PAGES for k in range(1, PAGES)], 200).alias("cuts")).collect()}
-    cut = F.coalesce(*[F.when(F.col("region") == region, F.array(*map(F.lit, at))) for region, at in cuts.items()])
-    members = reliable_checkpoint(members.withColumn("page", F.size(F.filter(cut, lambda x: x < F.col("away")))))
-    pages = members.groupBy("region", "page").agg(F.min("away").alias("low"), F.max("away").alias("high")).toArrow()
-    regions, low, high = (pages[name].to_numpy() for name in ("region", "low", "high"))
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query's first bound, and how near every page may come to it."""
+        """Each query's nearest region, and its first bound."""
         for whole in batches:
             for start in range(0, whole.num_rows, BLOCK_QUERIES):
                 batch = whole.slice(start, BLOCK_QUERIES)
                 ids, matrix = batch.column(0).to_numpy(), _matrix(batch.column(1))
                 scores = np.where(root_ids == ids[:, None], -np.inf, matrix @ root_vectors.T)
                 known = np.sort(scores, axis=1)[:, -count] if scores.shape[1] >= count else np.full(len(ids), -np.inf)
-                block = _Block(ids, matrix, known, routing, longest, count)
-                to_pages = block.to_routes[:, regions]
-                gaps = np.maximum(np.maximum(to_pages - high, low - to_pages), 0)
-                gaps[gaps > block.reach()[:, None]] = np.inf
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(known), pa.array(block.to_routes.argmin(axis=1)), pa.array(gaps.tolist())],
-                    names=["id", "data", "bound", "home", "gaps"],
-                )
+                home = _distances(np.column_stack([matrix, np.zeros(len(matrix))]), routing).argmin(axis=1)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(home), pa.array(known)], names=names)
 
-    asked = _packed(usable(queries), kind).select("id", "data").mapInArrow(
-        ask, f"id {kind}, data binary, bound double, home long, gaps array<double>"
-    )
-    parts = asked.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("parts"))
-    tasks = -(-rows // TASK_ROWS)
-    blocks = reliable_checkpoint(
-        asked.join(parts, "home").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts")
-    )
-    numbers = vectors.sparkSession.createDataFrame(
-        list(enumerate(zip(regions.tolist(), pages["page"].to_pylist()))), "number int, at struct<region: long, page: int>"
-    )
-    wanted = (
-        blocks.select("home", "part", F.posexplode("gaps").alias("number", "gap")).where("gap < double('inf')")
-        .groupBy("home", "part", "number").agg(F.min("gap").alias("gap")).join(F.broadcast(numbers), "number")
-        .select("home", "part", "gap", "at.region", "at.page")
-    )
-    visits = members.join(wanted, ["region", "page"]).select(
-        "home", "part", F.pmod(F.xxhash64("id"), F.lit(tasks)).alias("task"), "gap", "region", "id", "data", "away"
-    )
-    travelling = blocks.select(
-        "home", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))).alias("task"),
-        F.lit(-1.0).alias("gap"), F.lit(-1).cast("long").alias("region"), "id", "data", F.col("bound").alias("away"),
-    )
+    names, placed = ["id", "data", "region", "value"], f"id {kind}, data binary, region long, value double"
+    asked = reliable_checkpoint(_packed(usable(queries), kind).select("id", "data").mapInArrow(ask, placed))
+    copies = max(1, -(-asked.count() // SHELF_QUERIES))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows arrive by block, its queries first, then the members of its pages, nearest page first."""
-        now, block, queries_ = None, None, []
-
-        def results(block: _Block) -> pa.RecordBatch:
-            sizes = [len(id_) for _, id_ in block.found]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(block.ids, sizes)), pa.array(np.concatenate([x for _, x in block.found])),
-                 pa.array(np.concatenate([x for x, _ in block.found]).astype(np.int64))],
-                names=["query_id", "id", "score"],
-            )
+    def dealt(table: DataFrame, own: str, own_count: int, other: str, other_count: int, asks: bool) -> DataFrame:
+        """Rows at one place of their own side and at every place of the other."""
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other)
+        spread = table.select("*", F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int").alias(own), everywhere)
+        return spread.select("shelf", "copy", F.lit(asks).alias("asks"), "region", "value", "id", "data")
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows arrive by copy of a shelf: its vectors in order, then the queries, near ones together."""
+        now, shelf, held = None, None, []
         for batch in batches:
-            keys = np.stack([batch.column(k).to_numpy() for k in (0, 1, 2, 4)] + [batch.column(3).to_numpy()], axis=1)
+            keys = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3)], axis=1)
             edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            for start, end in zip([0, *edges], [*edges, len(keys)]):
+            for start, end in zip([0, *edges], [*edges, len(keys)] if len(keys) else []):
                 part = batch.slice(start, end - start)
-                ids, matrix, away = part.column(5).to_numpy(), _matrix(part.column(6)), part.column(7).to_numpy()
-                home, region, gap = tuple(keys[start, :3]), int(keys[start, 3]), keys[start, 4]
-                if home != now:
-                    if block:
-                        yield results(block)
-                    now, block, queries_ = home, None, []
-                if region < 0:
-                    queries_.append((ids, matrix, away))
+                region, value, ids = (part.column(k).to_numpy() for k in (3, 4, 5))
+                if tuple(keys[start, :2]) != now:
+                    now, shelf, held = tuple(keys[start, :2]), None, []
+                if not keys[start, 2]:
+                    held.append((ids, _matrix(part.column(6)), region, value))
                     continue
-                if block is None:
-                    block = _Block(*(np.concatenate(x) for x in zip(*queries_)), routing, longest, count)
-                if gap <= block.reach().max():
-                    block.read(region, ids, matrix, away)
-        if block:
-            yield results(block)
-
-    together = visits.union(travelling).repartition("home", "part", "task").sortWithinPartitions("home", "part", "task", "gap", "region")
-    found = together.mapInArrow(search, f"query_id {kind}, id {kind}, score long")
+                if held:
+                    shelf, held = _Shelf(*(np.concatenate(x) for x in zip(*held))), []
+                if shelf is None:
+                    continue
+                for at in range(0, len(ids), BLOCK_QUERIES):
+                    some = slice(at, at + BLOCK_QUERIES)
+                    block = _Block(ids[some], _matrix(part.column(6)[some]), value[some].copy(), routing, longest, count)
+                    shelf.answer(block)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(block.ids, [len(x) for _, x in block.found])), pa.array(np.concatenate([x for _, x in block.found])),
+                         pa.array(np.concatenate([x for x, _ in block.found]).astype(np.int64))],
+                        names=["query_id", "id", "score"],
+                    )
+
+    stored = dealt(packed.select("id", "data").mapInArrow(place, placed), "shelf", shelves, "copy", copies, False)
+    together = stored.union(dealt(asked, "copy", copies, "shelf", shelves, True)).repartition("shelf", "copy")
+    found = together.sortWithinPartitions("shelf", "copy", "asks", "region", "value").mapInArrow(
+        search, f"query_id {kind}, id {kind}, score long"
+    )
     place_ = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", place_).where(F.col("rank") <= count).select(
         "query_id", "rank", F.col("id").alias(id_column), "score"

@@ -19,7 +19,11 @@ def test_components_of_paths_stars_and_cycles(spark):
     assert got == want
 
 
-def test_search_is_exact_with_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("sizes", [{}, dict(SHELF_ROWS=40, SHELF_QUERIES=9, BLOCK_QUERIES=4, ROOT_ROWS=30)])
+def test_search_is_exact_with_ties_and_odd_rows(spark, monkeypatch, sizes):
+    """With small sizes there are several shelves and copies of them."""
+    for name, value in sizes.items():
+        monkeypatch.setattr(f"tallyflow.llm.metric_search.{name}", value)
     rng = np.random.default_rng(4)
     vectors = rng.integers(-3, 4, (300, 5))
     vectors[50:60] = vectors[0]
