@@ -59,6 +59,11 @@ def site_intervals(
     )
 
 
+def both_directions(intervals: DataFrame) -> DataFrame:
+    """The site intervals that have rows for both directions."""
+    return intervals.filter((F.col("in_rows") > 0) & (F.col("out_rows") > 0))
+
+
 def flow_measures(pairs: DataFrame) -> DataFrame:
     """Net flow and volume of paired inflow and outflow."""
     return pairs.withColumns(
@@ -78,9 +83,7 @@ def site_flow(
 
     Columns: site_id, date_text, slot, epoch_s, inflow, outflow, net_flow, volume.
     """
-    both = site_intervals(counts, sites, broadcast_rows).filter(
-        (F.col("in_rows") > 0) & (F.col("out_rows") > 0)
-    )
+    both = both_directions(site_intervals(counts, sites, broadcast_rows))
     return with_labels(flow_measures(both)).select(*FLOW_COLUMNS)
 
 

@@ -8,6 +8,9 @@ with dynamic partition overwrite, so a partition is never read and overwritten
 by the same job. Updates that carry absolute values make a merge idempotent:
 running it again after a failure gives the same table. The scratch copies are
 gone when the merge's caller is done.
+
+Sums are kept in such tables too: :func:`add_into` adds what a batch brings to
+what is stored, so no job has to hold all sums in memory between batches.
 """
 
 from __future__ import annotations
@@ -91,3 +94,37 @@ def merge_into(
         merged = scratch.keep(kept.unionByName(updates.select(*existing.columns)))
     write_partitions(merged, path, *partition_cols)
     return updates
+
+
+def add_into(
+    spark: SparkSession, path: str, added: DataFrame, keys: Sequence[str], partition_cols: Sequence[str],
+    batch_id: int, scratch: Scratch,
+) -> DataFrame:
+    """Add the sums of a numbered batch to those stored under the same ``keys``.
+
+    Every column of ``added`` besides ``keys`` and ``partition_cols`` is a sum.
+    A stored row also keeps its sums from before the last batch that rewrote
+    it, so the latest batch can run again after a failure and still counts
+    once. Batches must be numbered upwards over the life of the table.
+    Returns ``added`` as copied to ``scratch``.
+    """
+    added = scratch.keep(added)
+    if added.isEmpty():
+        return added
+    groups = [*keys, *partition_cols]
+    sums = [c for c in added.columns if c not in groups]
+    rows = added.select(*groups, *sums, *(F.lit(None).cast("long").alias(f"{c}_before") for c in sums))
+    existing = read_table(spark, path)
+    if existing is not None:
+        again = F.col("batch") == int(batch_id)
+        before = [F.when(again, F.col(f"{c}_before")).otherwise(F.col(c)).alias(f"{c}_before") for c in sums]
+        current = in_partitions(existing, added.select(*partition_cols))
+        rows = rows.unionByName(current.select(*groups, *(F.lit(None).cast("long").alias(c) for c in sums), *before))
+    totals = rows.groupBy(*groups).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in groups))
+    merged = totals.select(
+        *groups, *(F.coalesce(F.col(c) + F.col(f"{c}_before"), c, f"{c}_before").alias(c) for c in sums),
+        *(f"{c}_before" for c in sums), F.lit(int(batch_id)).cast("long").alias("batch"),
+    )
+    # The new files take the place of the old ones only once all of them are written.
+    write_partitions(merged, path, *partition_cols)
+    return added

@@ -1,15 +1,14 @@
 """Structured Streaming jobs that keep stored results current while rows arrive.
 
-Every job reads a stream, keeps what it must remember in Spark's state store
-or in its own stored tables, and writes through ``foreachBatch`` merges that
-replace rows with absolute values. Progress is recorded in the job's
-checkpoint folder, so a stopped job resumes where it left off; a batch that
-runs again after a failure rewrites the same rows, so nothing is lost or
-counted twice.
-
-No watermark is set: a row that arrives late still counts, which means the
-state of the aggregations grows with the number of distinct keys, the same
-size as the stored result.
+Every job reads a stream, keeps what it must remember in its own stored
+tables, and merges each batch into them through ``foreachBatch``. Progress is
+recorded in the job's checkpoint folder, so a stopped job resumes where it
+left off; a batch that runs again after a failure leaves the same rows, so
+nothing is lost or counted twice. Tables and checkpoint belong together: to
+start over, give a job new folders for both.
+
+A row that arrives late still counts, however late. Nothing is held in memory
+between batches, so the tables may outgrow it.
 """
 
 from __future__ import annotations
@@ -22,16 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow import presets, schemas
 from tallyflow.functions.labels import day_number, month_label, with_labels
 from tallyflow.operators.balance import network_totals, overall_balance
-from tallyflow.operators.flow import FLOW_COLUMNS, channel_directions, flow_measures
+from tallyflow.operators.flow import FLOW_COLUMNS, both_directions, flow_measures, site_intervals
 from tallyflow.operators.peaks import peak_rows
 from tallyflow.operators.rush import (
     RUSH_COLUMNS, channel_period_sums, period_filter, period_totals, rush_averages_from_sums,
 )
-from tallyflow.operators.totals import positive_totals
+from tallyflow.operators.totals import interval_totals, positive_totals
 from tallyflow.plans.tables import (
-    DEFAULT_BUCKETS, channel_bucket, in_partitions, merge_into, read_table, write_partitions,
+    DEFAULT_BUCKETS, add_into, channel_bucket, in_partitions, merge_into, read_table, write_partitions,
 )
-from tallyflow.session import DEFAULT_BROADCAST_ROWS, Scratch, broadcast_if_small, reliable_checkpoint
+from tallyflow.session import DEFAULT_BROADCAST_ROWS, Scratch, reliable_checkpoint
 from tallyflow.sources.counts import good_rows, parse_count_lines, rejected_lines
 from tallyflow.sources.delimited import member_headers, select_members
 from tallyflow.sources.store import read_current, replace_table, slot_in_use
@@ -72,12 +71,10 @@ class _StreamJob:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
-    output_mode = "update"
-
     def start(self, stream: DataFrame, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
         """Start the job on ``stream``; with ``available_now`` it stops once the input is read."""
         writer = (
-            self._plan(stream).writeStream.outputMode(self.output_mode)
+            self._plan(stream).writeStream.outputMode("append")
             .foreachBatch(self._apply)
             .option("checkpointLocation", self.checkpoint)
         )
@@ -103,29 +100,30 @@ class IntervalTotalsStream(_StreamJob):
         return f"{self.root}/totals"
 
     def _plan(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy("channel_id", "epoch_s").agg(F.sum("intensity").alias("total"))
+        return stream.select("channel_id", "epoch_s", "intensity")
 
-    def _merge_totals(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
-        updates = with_labels(batch).select(*TOTAL_COLUMNS).withColumns(
+    def _merge_totals(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        added = interval_totals(batch, labels=False).withColumns(
             {"month": month_label("epoch_s"), "bucket": channel_bucket("channel_id", self.buckets)}
         )
-        return merge_into(self.spark, self.totals_path, updates, ["channel_id", "epoch_s"], PARTITIONS, scratch)
+        return add_into(self.spark, self.totals_path, added, ["channel_id", "epoch_s"], PARTITIONS, batch_id, scratch)
 
     def _touched_totals(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The channel months that a batch touches, and all their stored totals."""
         touched = updates.select("channel_id", *PARTITIONS).distinct()
         stored = in_partitions(self.spark.read.parquet(self.totals_path), updates.select(*PARTITIONS))
-        return touched, stored.join(touched.select("channel_id", "month"), ["channel_id", "month"], "left_semi")
+        totals = stored.select("channel_id", "epoch_s", "total", *PARTITIONS)
+        return touched, totals.join(touched.select("channel_id", "month"), ["channel_id", "month"], "left_semi")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            self._merge_totals(batch, scratch)
+            self._merge_totals(batch, batch_id, scratch)
 
     def read(self) -> DataFrame:
         table = read_table(self.spark, self.totals_path)
         if table is None:
             return self.spark.createDataFrame([], schemas.TOTALS)
-        return table.select(*TOTAL_COLUMNS)
+        return with_labels(table).select(*TOTAL_COLUMNS)
 
 
 class PeakIntensityStream(IntervalTotalsStream):
@@ -142,12 +140,12 @@ class PeakIntensityStream(IntervalTotalsStream):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            updates = self._merge_totals(batch, scratch)
+            updates = self._merge_totals(batch, batch_id, scratch)
             if updates.isEmpty():
                 return
             touched, totals = self._touched_totals(updates)
             peaks = peak_rows(positive_totals(totals), ("channel_id", "month")).drop("bucket")
-            rows = touched.join(peaks, ["channel_id", "month"], "left").select(*PEAK_COLUMNS, *PARTITIONS)
+            rows = with_labels(touched.join(peaks, ["channel_id", "month"], "left")).select(*PEAK_COLUMNS, *PARTITIONS)
             merge_into(self.spark, self.peaks_path, rows, ["channel_id", "month"], PARTITIONS, scratch)
 
     def read(self) -> DataFrame:
@@ -161,7 +159,7 @@ class PeakIntensityStream(IntervalTotalsStream):
 class RushAveragesStream(IntervalTotalsStream):
     """The four rush means per site, kept current as count rows arrive (late rows included).
 
-    Only rows of the rush slots enter the state. Their interval totals are
+    Only rows of the rush slots are kept. Their interval totals are
     merged as in :class:`IntervalTotalsStream`; every channel month a batch
     touches gets its per-period sums and interval counts recomputed from its
     stored totals. The site means are read from those sums, a table of two
@@ -182,11 +180,11 @@ class RushAveragesStream(IntervalTotalsStream):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            updates = self._merge_totals(batch, scratch)
+            updates = self._merge_totals(batch, batch_id, scratch)
             if updates.isEmpty():
                 return
             _, totals = self._touched_totals(updates)
-            rows = totals.select("channel_id", "epoch_s", "slot", F.col("total").alias("intensity"))
+            rows = with_labels(totals).select("channel_id", "epoch_s", "slot", F.col("total").alias("intensity"))
             named = period_totals(rows, self.morning, self.evening).withColumn("month", month_label("epoch_s"))
             sums = channel_period_sums(named, "month").withColumn("bucket", channel_bucket("channel_id", self.buckets))
             merge_into(self.spark, self.sums_path, sums, ["channel_id", "month"], PARTITIONS, scratch)
@@ -199,43 +197,38 @@ class RushAveragesStream(IntervalTotalsStream):
 
 
 class SiteFlowStream(_StreamJob):
-    """Per-site flow, kept current as count rows arrive, joined to the static dimension."""
+    """Per-site flow, kept current as count rows arrive, joined to the static dimension.
+
+    The flow table also holds the intervals of which only one direction has
+    arrived yet; they are left out when it is read.
+    """
 
     def __init__(self, spark, root, checkpoint, sites: DataFrame,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
         super().__init__(spark, root, checkpoint)
-        self.dims = broadcast_if_small(reliable_checkpoint(channel_directions(sites)), broadcast_rows)
+        self.sites = reliable_checkpoint(sites)
+        self.broadcast_rows = broadcast_rows
 
     @property
     def flow_path(self) -> str:
         return f"{self.root}/flow"
 
     def _plan(self, stream: DataFrame) -> DataFrame:
-        joined = stream.select("channel_id", "epoch_s", "intensity").join(self.dims, "channel_id")
-        is_in, is_out = F.col("direction") == 1, F.col("direction") == 2
-        return joined.groupBy("site_id", "epoch_s").agg(
-            F.sum(F.when(is_in, F.col("intensity"))).alias("inflow"),
-            F.sum(F.when(is_out, F.col("intensity"))).alias("outflow"),
-            F.count_if(is_in).alias("in_rows"),
-            F.count_if(is_out).alias("out_rows"),
-        )
+        return stream.select("channel_id", "epoch_s", "intensity")
 
-    def _merge_flow(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
-        both = batch.filter((F.col("in_rows") > 0) & (F.col("out_rows") > 0))
-        flow = with_labels(flow_measures(both)).select(*FLOW_COLUMNS).withColumn(
-            "month", month_label("epoch_s")
-        )
-        return merge_into(self.spark, self.flow_path, flow, ["site_id", "epoch_s"], ["month"], scratch)
+    def _merge_flow(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        added = site_intervals(batch, self.sites, self.broadcast_rows).withColumn("month", month_label("epoch_s"))
+        return add_into(self.spark, self.flow_path, added, ["site_id", "epoch_s"], ["month"], batch_id, scratch)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            self._merge_flow(batch, scratch)
+            self._merge_flow(batch, batch_id, scratch)
 
     def read(self) -> DataFrame:
         table = read_table(self.spark, self.flow_path)
         if table is None:
             return self.spark.createDataFrame([], schemas.FLOW)
-        return table.select(*FLOW_COLUMNS)
+        return with_labels(flow_measures(both_directions(table))).select(*FLOW_COLUMNS)
 
 
 class NetworkBalanceStream(SiteFlowStream):
@@ -257,11 +250,11 @@ class NetworkBalanceStream(SiteFlowStream):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            updates = self._merge_flow(batch, scratch)
+            updates = self._merge_flow(batch, batch_id, scratch)
             if updates.isEmpty():
                 return
-            flow = in_partitions(self.spark.read.parquet(self.flow_path), updates.select("month"))
-            network = network_totals(flow).withColumn("month", month_label("epoch_s"))
+            stored = in_partitions(self.spark.read.parquet(self.flow_path), updates.select("month"))
+            network = network_totals(flow_measures(both_directions(stored))).withColumn("month", month_label("epoch_s"))
             write_partitions(network, self.network_path, "month")
         stored = self.spark.read.parquet(self.network_path).drop("month")
         replace_table(overall_balance(stored), self.balance_path)
@@ -291,8 +284,6 @@ class SilentCountersStream(_StreamJob):
     reading, and counts from when any other channel has passed its limit.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark, root, checkpoint, limit: int = 21_600, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root, checkpoint)
         self.limit, self.buckets = limit, buckets
@@ -344,8 +335,6 @@ class CountLinesStream(_StreamJob):
     of adding to it.
     """
 
-    output_mode = "append"
-
     @property
     def headers_path(self) -> str:
         return f"{self.root}/headers"

@@ -147,3 +147,20 @@ def test_late_corrections_undo_a_peak_and_leave_other_months_alone(spark, scratc
     assert [(r.channel_id, r.peak) for r in job.read().collect()] == [("2-1", 5)]
     assert files("2015-07") == kept and kept
     assert not glob.glob(f"{scratch}/checkpoints/**/scratch-*", recursive=True)
+
+
+def _assert_batch_counts_once(spark, scratch, cls, want, **extra):
+    """Rows are summed into tables, not into memory, and the last batch may run again."""
+    folder = os.path.join(scratch, "stream-again-" + cls.__name__)
+    job = cls(spark, f"{folder}/tables", f"{folder}/checkpoint", **extra)
+    counts = golden.counts(spark)
+    for _ in range(2):
+        counts.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        job.start(count_stream(spark, f"{folder}/landing")).awaitTermination()
+    assert not os.path.exists(f"{folder}/checkpoint/state")
+    job._apply(counts, 1)
+    assert same_rows(spark_rows(job.read()), spark_rows(want(counts.union(counts))))
+
+
+def test_interval_totals_stream_counts_a_repeated_batch_once(spark, scratch):
+    _assert_batch_counts_once(spark, scratch, IntervalTotalsStream, totals.interval_totals)
