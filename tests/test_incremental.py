@@ -164,3 +164,9 @@ def _assert_batch_counts_once(spark, scratch, cls, want, **extra):
 
 def test_interval_totals_stream_counts_a_repeated_batch_once(spark, scratch):
     _assert_batch_counts_once(spark, scratch, IntervalTotalsStream, totals.interval_totals)
+
+
+def test_network_balance_stream_counts_a_repeated_batch_once(spark, scratch):
+    sites = dimension.build_sites(golden.raw_sites(spark))
+    _assert_batch_counts_once(spark, scratch, NetworkBalanceStream, sites=sites, want=lambda counts: balance.overall_balance(
+        balance.network_totals(flow.site_flow(counts, sites))))
