@@ -170,3 +170,7 @@ def test_network_balance_stream_counts_a_repeated_batch_once(spark, scratch):
     sites = dimension.build_sites(golden.raw_sites(spark))
     _assert_batch_counts_once(spark, scratch, NetworkBalanceStream, sites=sites, want=lambda counts: balance.overall_balance(
         balance.network_totals(flow.site_flow(counts, sites))))
+
+
+def test_peak_intensity_stream_counts_a_repeated_batch_once(spark, scratch):
+    _assert_batch_counts_once(spark, scratch, PeakIntensityStream, peaks.peak_intensity)
