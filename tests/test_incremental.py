@@ -174,3 +174,8 @@ def test_network_balance_stream_counts_a_repeated_batch_once(spark, scratch):
 
 def test_peak_intensity_stream_counts_a_repeated_batch_once(spark, scratch):
     _assert_batch_counts_once(spark, scratch, PeakIntensityStream, peaks.peak_intensity)
+
+
+def test_site_flow_stream_counts_a_repeated_batch_once(spark, scratch):
+    sites = dimension.build_sites(golden.raw_sites(spark))
+    _assert_batch_counts_once(spark, scratch, SiteFlowStream, sites=sites, want=lambda counts: flow.site_flow(counts, sites))
