@@ -1,8 +1,10 @@
 """Stored tables: the counts fact table, the site dimension, rejects and named results.
 
-A stored table has two slots. A new version is written to the slot that is not
-in use, and readers take the slot that was completed last, so a write that
-fails midway leaves the old version in force. A DataFrame read from a table
+A stored table has slots. A new version is written to a slot that is neither
+in use nor being written by another job, and readers take the slot that was
+completed last, so a write that fails midway leaves the old version in force
+and jobs that replace a table at the same time don't disturb each other. Two
+slots serve as long as they don't. A DataFrame read from a table
 stays valid until the table has been replaced twice.
 
 The counts table is partitioned by calendar month (``yyyy-mm`` of the event
@@ -12,6 +14,11 @@ replace the table they are given; named results take any save mode.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +39,8 @@ def read_input(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-SLOTS = ("a", "b")
+SLOTS = tuple("abcdefgh")
+_claiming = threading.Lock()
 
 
 def _completed(spark: SparkSession, slot: str) -> int | None:
@@ -47,13 +55,37 @@ def slot_in_use(spark: SparkSession, path: str) -> str | None:
     return max(done)[1] if done else None
 
 
+@contextmanager
+def _free_slot(spark: SparkSession, path: str) -> Iterator[str]:
+    """A slot to write the next version to, marked as taken until the ``with`` block ends."""
+    with _claiming:
+        for name in SLOTS:
+            files, mark = hadoop_path(spark, f"{path}/_{name}.writing")
+            try:
+                files.create(mark, False).close()
+            except Py4JJavaError:
+                if files.exists(mark):
+                    continue
+                raise
+            # Asked only now: whoever held the slot before may just have completed it.
+            if slot_in_use(spark, path) != f"{path}/{name}":
+                break
+            files.delete(mark, False)
+        else:
+            raise RuntimeError(f"every slot of {path} is being written; marks of jobs that died can be deleted")
+    try:
+        yield f"{path}/{name}"
+    finally:
+        files.delete(mark, False)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new version of the table at ``path``; it comes into force once it is complete."""
-    used = slot_in_use(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{path}/{SLOTS[1] if used == f'{path}/{SLOTS[0]}' else SLOTS[0]}")
+    with _free_slot(df.sparkSession, path) as slot:
+        writer.parquet(slot)
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -81,3 +81,19 @@ def test_fault_report_aggregates_before_its_first_shuffle(inputs):
     plan = plan_text(quality.reading_fault_report(inputs[0]))
     below = plan[plan.rindex("Exchange hashpartitioning"):]  # the plan lists the scan last
     assert "HashAggregate" in below
+
+
+def test_jobs_may_replace_a_table_at_the_same_time(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tallyflow.sources.store import read_current, replace_table
+
+    path = f"{scratch}/replaced-at-once"
+
+    def replace(version: int) -> None:
+        replace_table(spark.range(200, numPartitions=20).selectExpr(f"{version} AS version"), path)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(replace, range(8)))
+    (row,) = read_current(spark, path).groupBy("version").count().collect()
+    assert row["count"] == 200
