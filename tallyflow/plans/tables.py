@@ -9,8 +9,10 @@ by the same job. Updates that carry absolute values make a merge idempotent:
 running it again after a failure gives the same table. The scratch copies are
 gone when the merge's caller is done.
 
-Sums are kept in such tables too: :func:`add_into` adds what a batch brings to
-what is stored, so no job has to hold all sums in memory between batches.
+Sums are stored in parts: :func:`add_into` writes what a batch brings as a part
+of its own, and :func:`read_sums` adds the parts up. So no job has to hold all
+sums in memory between batches, and a few late rows don't cause a whole month
+to be written again. Now and then the parts are folded into one.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tallyflow.session import Scratch, hadoop_path
 
 # Channels are spread over this many partitions in each month of a channel-keyed table.
 DEFAULT_BUCKETS = 8
+# Batches that a partition of sums takes before its parts are folded into one.
+MOST_PARTS = 16
 
 
 def channel_bucket(channel_id: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -70,7 +74,8 @@ def in_partitions(table: DataFrame, partitions: DataFrame) -> DataFrame:
     listed = [tuple(row) for row in partitions.distinct().collect()]
     if not listed:
         return table.limit(0)
-    return table.filter(F.struct(*names).isin([F.struct(*map(F.lit, row)) for row in listed]))
+    kinds = [table.schema[name].dataType for name in names]
+    return table.filter(F.struct(*names).isin([F.struct(*(F.lit(v).cast(t).alias(n) for v, t, n in zip(row, kinds, names))) for row in listed]))
 
 
 def merge_into(
@@ -96,35 +101,57 @@ def merge_into(
     return updates
 
 
+def _unfolded(table: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """The rows of a table of sums that count: part 0, and the parts of batches later than those folded into it."""
+    folded = table.filter("part = 0").groupBy(*(F.col(c).alias(f"_{c}") for c in partition_cols)).agg(F.max("batch").alias("_folded"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_cols]
+    marked = table.join(F.broadcast(folded), same, "left")  # one row per partition
+    return marked.filter("part = 0 OR _folded IS NULL OR batch > _folded").select(*table.columns)
+
+
+def _summed(rows: DataFrame, partition_cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    groups = [*keys, *partition_cols]
+    return rows.groupBy(*groups).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in (*groups, "part", "batch")))
+
+
+def read_sums(
+    spark: SparkSession, path: str, keys: Sequence[str], partition_cols: Sequence[str], partitions: DataFrame | None = None,
+) -> DataFrame | None:
+    """The sums stored by :func:`add_into`, one row per key; only those of ``partitions`` when given."""
+    table = read_table(spark, path)
+    if table is None:
+        return None
+    if partitions is not None:
+        table = in_partitions(table, partitions)
+    return _summed(_unfolded(table, partition_cols), partition_cols, keys)
+
+
 def add_into(
     spark: SparkSession, path: str, added: DataFrame, keys: Sequence[str], partition_cols: Sequence[str],
-    batch_id: int, scratch: Scratch,
+    batch_id: int, scratch: Scratch, parts: int = MOST_PARTS,
 ) -> DataFrame:
     """Add the sums of a numbered batch to those stored under the same ``keys``.
 
     Every column of ``added`` besides ``keys`` and ``partition_cols`` is a sum.
-    A stored row also keeps its sums from before the last batch that rewrote
-    it, so the latest batch can run again after a failure and still counts
-    once. Batches must be numbered upwards over the life of the table.
-    Returns ``added`` as copied to ``scratch``.
+    A batch takes one of ``parts`` places in each partition it touches. Where
+    an earlier batch still holds that place, all earlier ones are first
+    folded into part 0, which remembers the last of them. So a stored row is
+    written again once in ``parts`` batches, and the latest batch can run
+    again after a failure and still counts once. Batches must be numbered
+    upwards over the life of the table. Returns ``added`` as copied to ``scratch``.
     """
     added = scratch.keep(added)
     if added.isEmpty():
         return added
-    groups = [*keys, *partition_cols]
-    sums = [c for c in added.columns if c not in groups]
-    rows = added.select(*groups, *sums, *(F.lit(None).cast("long").alias(f"{c}_before") for c in sums))
+    place, batch = int(batch_id) % parts + 1, F.lit(int(batch_id)).cast("long")
     existing = read_table(spark, path)
     if existing is not None:
-        again = F.col("batch") == int(batch_id)
-        before = [F.when(again, F.col(f"{c}_before")).otherwise(F.col(c)).alias(f"{c}_before") for c in sums]
-        current = in_partitions(existing, added.select(*partition_cols))
-        rows = rows.unionByName(current.select(*groups, *(F.lit(None).cast("long").alias(c) for c in sums), *before))
-    totals = rows.groupBy(*groups).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in groups))
-    merged = totals.select(
-        *groups, *(F.coalesce(F.col(c) + F.col(f"{c}_before"), c, f"{c}_before").alias(c) for c in sums),
-        *(f"{c}_before" for c in sums), F.lit(int(batch_id)).cast("long").alias("batch"),
-    )
-    # The new files take the place of the old ones only once all of them are written.
-    write_partitions(merged, path, *partition_cols)
+        earlier = in_partitions(existing, added.select(*partition_cols)).filter(F.col("batch") < batch)
+        full = _unfolded(earlier.filter(F.col("part").isin(0, place)), partition_cols).filter(F.col("part") == place)
+        full = full.select(*partition_cols).distinct()
+        if not full.isEmpty():
+            whole = _summed(_unfolded(in_partitions(earlier, full), partition_cols), partition_cols, keys)
+            # The new files take the place of the old ones only once all of them are written.
+            write_partitions(whole.withColumns({"batch": batch - 1, "part": F.lit(0)}), path, *partition_cols, "part")
+    write_partitions(added.withColumns({"batch": batch, "part": F.lit(place)}), path, *partition_cols, "part")
     return added

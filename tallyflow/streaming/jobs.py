@@ -28,7 +28,8 @@ from tallyflow.operators.rush import (
 )
 from tallyflow.operators.totals import interval_totals, positive_totals
 from tallyflow.plans.tables import (
-    DEFAULT_BUCKETS, add_into, channel_bucket, in_partitions, merge_into, read_table, write_partitions,
+    DEFAULT_BUCKETS, add_into, channel_bucket, in_partitions, merge_into, read_sums, read_table,
+    write_partitions,
 )
 from tallyflow.session import DEFAULT_BROADCAST_ROWS, Scratch, reliable_checkpoint
 from tallyflow.sources.counts import good_rows, parse_count_lines, rejected_lines
@@ -88,7 +89,7 @@ class _StreamJob:
 class IntervalTotalsStream(_StreamJob):
     """Interval totals per channel, kept current as count rows arrive (late rows included).
 
-    Stored by month and channel bucket, so a batch rewrites only the months it holds rows of.
+    Stored by month and channel bucket, so a batch writes only to the months it holds rows of.
     """
 
     def __init__(self, spark, root, checkpoint, buckets: int = DEFAULT_BUCKETS):
@@ -108,11 +109,13 @@ class IntervalTotalsStream(_StreamJob):
         )
         return add_into(self.spark, self.totals_path, added, ["channel_id", "epoch_s"], PARTITIONS, batch_id, scratch)
 
+    def _stored_totals(self, partitions: DataFrame | None = None) -> DataFrame | None:
+        return read_sums(self.spark, self.totals_path, ["channel_id", "epoch_s"], PARTITIONS, partitions)
+
     def _touched_totals(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The channel months that a batch touches, and all their stored totals."""
         touched = updates.select("channel_id", *PARTITIONS).distinct()
-        stored = in_partitions(self.spark.read.parquet(self.totals_path), updates.select(*PARTITIONS))
-        totals = stored.select("channel_id", "epoch_s", "total", *PARTITIONS)
+        totals = self._stored_totals(updates.select(*PARTITIONS))
         return touched, totals.join(touched.select("channel_id", "month"), ["channel_id", "month"], "left_semi")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -120,7 +123,7 @@ class IntervalTotalsStream(_StreamJob):
             self._merge_totals(batch, batch_id, scratch)
 
     def read(self) -> DataFrame:
-        table = read_table(self.spark, self.totals_path)
+        table = self._stored_totals()
         if table is None:
             return self.spark.createDataFrame([], schemas.TOTALS)
         return with_labels(table).select(*TOTAL_COLUMNS)
@@ -216,6 +219,9 @@ class SiteFlowStream(_StreamJob):
     def _plan(self, stream: DataFrame) -> DataFrame:
         return stream.select("channel_id", "epoch_s", "intensity")
 
+    def _stored_flow(self, months: DataFrame | None = None) -> DataFrame | None:
+        return read_sums(self.spark, self.flow_path, ["site_id", "epoch_s"], ["month"], months)
+
     def _merge_flow(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
         added = site_intervals(batch, self.sites, self.broadcast_rows).withColumn("month", month_label("epoch_s"))
         return add_into(self.spark, self.flow_path, added, ["site_id", "epoch_s"], ["month"], batch_id, scratch)
@@ -225,7 +231,7 @@ class SiteFlowStream(_StreamJob):
             self._merge_flow(batch, batch_id, scratch)
 
     def read(self) -> DataFrame:
-        table = read_table(self.spark, self.flow_path)
+        table = self._stored_flow()
         if table is None:
             return self.spark.createDataFrame([], schemas.FLOW)
         return with_labels(flow_measures(both_directions(table))).select(*FLOW_COLUMNS)
@@ -253,7 +259,7 @@ class NetworkBalanceStream(SiteFlowStream):
             updates = self._merge_flow(batch, batch_id, scratch)
             if updates.isEmpty():
                 return
-            stored = in_partitions(self.spark.read.parquet(self.flow_path), updates.select("month"))
+            stored = self._stored_flow(updates.select("month"))
             network = network_totals(flow_measures(both_directions(stored))).withColumn("month", month_label("epoch_s"))
             write_partitions(network, self.network_path, "month")
         stored = self.spark.read.parquet(self.network_path).drop("month")

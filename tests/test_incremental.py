@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow.operators import balance, dimension, flow, peaks, rush, totals
+from tallyflow.plans.tables import add_into, read_sums
 from tallyflow.plans.incremental import SiteDimension, SiteFlowTable, apply_site_files
 from tallyflow.streaming.jobs import (
     CountLinesStream, IntervalTotalsStream, NetworkBalanceStream, PeakIntensityStream,
     RushAveragesStream, SilentCountersStream, SiteFlowStream, count_stream, line_stream,
 )
+from tallyflow.session import Scratch
 from tallyflow.sources.counts import good_rows, parse_count_lines
 from tests import golden
 from tests.helpers import same_rows, spark_rows
@@ -179,3 +181,33 @@ def test_peak_intensity_stream_counts_a_repeated_batch_once(spark, scratch):
 def test_site_flow_stream_counts_a_repeated_batch_once(spark, scratch):
     sites = dimension.build_sites(golden.raw_sites(spark))
     _assert_batch_counts_once(spark, scratch, SiteFlowStream, sites=sites, want=lambda counts: flow.site_flow(counts, sites))
+
+
+def test_sums_in_parts_are_folded_and_a_repeated_batch_counts_once(spark, scratch):
+    path = os.path.join(scratch, "sums-in-parts")
+    want = {}
+    for batch_id, month in enumerate(["a", "a", "b", None, "a", None, "a", None]):
+        added = spark.createDataFrame([(1, month, 10**batch_id), (batch_id, month, 0)], "k int, month string, n long").groupBy("k", "month").sum("n")
+        for _ in range(2):
+            with Scratch(spark) as copies:
+                add_into(spark, path, added.toDF("k", "month", "n"), ["k"], ["month"], batch_id, copies, parts=2)
+        want[month] = want.get(month, 0) + 10**batch_id
+        found = read_sums(spark, path, ["k"], ["month"]).filter("k = 1").collect()
+        assert {r.month: r.n for r in found} == want and len(found) == len(want)
+
+
+def _assert_late_rows_leave_stored_sums_alone(spark, scratch, cls, table, want, **extra):
+    """A late batch adds its own sums to a month; what the month held is not written again."""
+    folder = os.path.join(scratch, "stream-late-" + cls.__name__)
+    job = cls(spark, f"{folder}/tables", f"{folder}/checkpoint", **extra)
+    counts = golden.counts(spark)
+    job._apply(counts, 0)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/tables/{table}/**/*.parquet", recursive=True)}
+    job._apply(counts, 1)
+    assert before and before.items() <= {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/tables/{table}/**/*.parquet", recursive=True)}.items()
+    assert same_rows(spark_rows(job.read()), spark_rows(want(counts.union(counts))))
+
+
+def test_site_flow_stream_adds_late_rows_without_a_rewrite(spark, scratch):
+    sites = dimension.build_sites(golden.raw_sites(spark))
+    _assert_late_rows_leave_stored_sums_alone(spark, scratch, SiteFlowStream, "flow", sites=sites, want=lambda counts: flow.site_flow(counts, sites))
