@@ -211,3 +211,7 @@ def _assert_late_rows_leave_stored_sums_alone(spark, scratch, cls, table, want,
 def test_site_flow_stream_adds_late_rows_without_a_rewrite(spark, scratch):
     sites = dimension.build_sites(golden.raw_sites(spark))
     _assert_late_rows_leave_stored_sums_alone(spark, scratch, SiteFlowStream, "flow", sites=sites, want=lambda counts: flow.site_flow(counts, sites))
+
+
+def test_peak_intensity_stream_adds_late_rows_without_a_rewrite(spark, scratch):
+    _assert_late_rows_leave_stored_sums_alone(spark, scratch, PeakIntensityStream, "totals", peaks.peak_intensity)
