@@ -215,3 +215,9 @@ def test_site_flow_stream_adds_late_rows_without_a_rewrite(spark, scratch):
 
 def test_peak_intensity_stream_adds_late_rows_without_a_rewrite(spark, scratch):
     _assert_late_rows_leave_stored_sums_alone(spark, scratch, PeakIntensityStream, "totals", peaks.peak_intensity)
+
+
+def test_network_balance_stream_adds_late_rows_without_a_rewrite(spark, scratch):
+    sites = dimension.build_sites(golden.raw_sites(spark))
+    _assert_late_rows_leave_stored_sums_alone(spark, scratch, NetworkBalanceStream, "flow", sites=sites, want=lambda counts: balance.overall_balance(
+        balance.network_totals(flow.site_flow(counts, sites))))
