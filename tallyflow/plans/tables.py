@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallyflow.session import Scratch, hadoop_path
+from tallyflow.session import Scratch, broadcast_if_small, hadoop_path
 
 # Channels are spread over this many partitions in each month of a channel-keyed table.
 DEFAULT_BUCKETS = 8
@@ -114,16 +114,28 @@ def _summed(rows: DataFrame, partition_cols: Sequence[str], keys: Sequence[str])
     return rows.groupBy(*groups).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in (*groups, "part", "batch")))
 
 
-def read_sums(
-    spark: SparkSession, path: str, keys: Sequence[str], partition_cols: Sequence[str], partitions: DataFrame | None = None,
-) -> DataFrame | None:
-    """The sums stored by :func:`add_into`, one row per key; only those of ``partitions`` when given."""
+def stored_parts(spark: SparkSession, path: str, partition_cols: Sequence[str], groups: DataFrame | None = None) -> DataFrame | None:
+    """The stored parts that count, not yet added up; only those of ``groups`` when given.
+
+    ``groups`` has one row for each group of keys that is wanted, with all of
+    ``partition_cols`` and any of the keys. It is applied before anything is
+    added up, so the other groups cost no more than being read.
+    """
     table = read_table(spark, path)
     if table is None:
         return None
-    if partitions is not None:
-        table = in_partitions(table, partitions)
-    return _summed(_unfolded(table, partition_cols), partition_cols, keys)
+    if groups is None:
+        return _unfolded(table, partition_cols)
+    parts = _unfolded(in_partitions(table, groups.select(*partition_cols)), partition_cols)
+    return parts.join(broadcast_if_small(groups), groups.columns, "left_semi")
+
+
+def read_sums(
+    spark: SparkSession, path: str, keys: Sequence[str], partition_cols: Sequence[str], groups: DataFrame | None = None,
+) -> DataFrame | None:
+    """The sums stored by :func:`add_into`, one row per key; only those of ``groups`` when given (see :func:`stored_parts`)."""
+    parts = stored_parts(spark, path, partition_cols, groups)
+    return None if parts is None else _summed(parts, partition_cols, keys)
 
 
 def add_into(
@@ -138,20 +150,22 @@ def add_into(
     folded into part 0, which remembers the last of them. So a stored row is
     written again once in ``parts`` batches, and the latest batch can run
     again after a failure and still counts once. Batches must be numbered
-    upwards over the life of the table. Returns ``added`` as copied to ``scratch``.
+    upwards over the life of the table. Returns the rows of ``added`` as stored.
     """
-    added = scratch.keep(added)
-    if added.isEmpty():
-        return added
     place, batch = int(batch_id) % parts + 1, F.lit(int(batch_id)).cast("long")
     existing = read_table(spark, path)
     if existing is not None:
-        earlier = in_partitions(existing, added.select(*partition_cols)).filter(F.col("batch") < batch)
+        earlier = existing.filter(F.col("batch") < batch)
         full = _unfolded(earlier.filter(F.col("part").isin(0, place)), partition_cols).filter(F.col("part") == place)
         full = full.select(*partition_cols).distinct()
         if not full.isEmpty():
+            added = scratch.keep(added)
+            full = scratch.keep(in_partitions(full, added.select(*partition_cols)))
             whole = _summed(_unfolded(in_partitions(earlier, full), partition_cols), partition_cols, keys)
             # The new files take the place of the old ones only once all of them are written.
             write_partitions(whole.withColumns({"batch": batch - 1, "part": F.lit(0)}), path, *partition_cols, "part")
     write_partitions(added.withColumns({"batch": batch, "part": F.lit(place)}), path, *partition_cols, "part")
-    return added
+    stored = read_table(spark, path)
+    if stored is None:
+        return added.limit(0)
+    return stored.filter((F.col("part") == place) & (F.col("batch") == batch)).select(*added.columns)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow import presets, schemas
 from tallyflow.functions.labels import day_number, month_label, with_labels
-from tallyflow.operators.balance import network_totals, overall_balance
+from tallyflow.operators.balance import overall_balance
 from tallyflow.operators.flow import FLOW_COLUMNS, both_directions, flow_measures, site_intervals
 from tallyflow.operators.peaks import peak_rows
 from tallyflow.operators.rush import (
@@ -29,7 +29,7 @@ from tallyflow.operators.rush import (
 from tallyflow.operators.totals import interval_totals, positive_totals
 from tallyflow.plans.tables import (
     DEFAULT_BUCKETS, add_into, channel_bucket, in_partitions, merge_into, read_sums, read_table,
-    write_partitions,
+    stored_parts, write_partitions,
 )
 from tallyflow.session import DEFAULT_BROADCAST_ROWS, Scratch, reliable_checkpoint
 from tallyflow.sources.counts import good_rows, parse_count_lines, rejected_lines
@@ -219,8 +219,8 @@ class SiteFlowStream(_StreamJob):
     def _plan(self, stream: DataFrame) -> DataFrame:
         return stream.select("channel_id", "epoch_s", "intensity")
 
-    def _stored_flow(self, months: DataFrame | None = None) -> DataFrame | None:
-        return read_sums(self.spark, self.flow_path, ["site_id", "epoch_s"], ["month"], months)
+    def _stored_flow(self) -> DataFrame | None:
+        return read_sums(self.spark, self.flow_path, ["site_id", "epoch_s"], ["month"])
 
     def _merge_flow(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
         added = site_intervals(batch, self.sites, self.broadcast_rows).withColumn("month", month_label("epoch_s"))
@@ -240,10 +240,11 @@ class SiteFlowStream(_StreamJob):
 class NetworkBalanceStream(SiteFlowStream):
     """The network's running overall balance, kept current as count rows arrive.
 
-    A late row changes the balance of every later interval, so after each
-    batch the per-interval network totals of the touched months are
-    recomputed from the stored flow and the running balance is rebuilt from
-    the network table, which has one row per interval.
+    The stored network totals are sums too: a batch adds what it changes in
+    the flow of the site months it touches, and the other sites are not read
+    again. A late row changes the balance of every later interval, so the
+    running balance is rebuilt after each batch from the network totals,
+    which have one row per interval.
     """
 
     @property
@@ -254,16 +255,35 @@ class NetworkBalanceStream(SiteFlowStream):
     def balance_path(self) -> str:
         return f"{self.root}/balance"
 
+    def _changes(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """What a stored batch changed in the network totals. Columns: epoch_s, month, net_flow, volume, sites."""
+        parts = stored_parts(self.spark, self.flow_path, ["month"], touched).filter(F.col("batch") <= int(batch_id))
+        earlier = F.col("batch") < int(batch_id)
+        sides = ("inflow", "outflow", "in_rows", "out_rows")
+        both = parts.groupBy("site_id", "epoch_s", "month").agg(
+            F.struct(*(F.sum(c).alias(c) for c in sides)).alias("now"),
+            F.struct(*(F.sum(F.when(earlier, F.col(c))).alias(c) for c in sides)).alias("before"),
+            F.max(~earlier).alias("changed"),
+        ).filter("changed")
+        states = both.select("epoch_s", "month", F.inline(F.array(
+            F.struct(F.lit(1).alias("sign"), "now.*"), F.struct(F.lit(-1).alias("sign"), "before.*"),
+        )))
+        return flow_measures(both_directions(states)).groupBy("epoch_s", "month").agg(
+            F.sum(F.col("sign") * F.col("net_flow")).alias("net_flow"), F.sum(F.col("sign") * F.col("volume")).alias("volume"),
+            F.sum("sign").alias("sites"),
+        )
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             updates = self._merge_flow(batch, batch_id, scratch)
             if updates.isEmpty():
                 return
-            stored = self._stored_flow(updates.select("month"))
-            network = network_totals(flow_measures(both_directions(stored))).withColumn("month", month_label("epoch_s"))
-            write_partitions(network, self.network_path, "month")
-        stored = self.spark.read.parquet(self.network_path).drop("month")
-        replace_table(overall_balance(stored), self.balance_path)
+            touched = scratch.keep(updates.select("site_id", "month").distinct())
+            add_into(self.spark, self.network_path, self._changes(touched, batch_id), ["epoch_s"], ["month"], batch_id, scratch)
+        network = read_sums(self.spark, self.network_path, ["epoch_s"], ["month"])
+        if network is not None:
+            # An interval is part of the network while any site has both of its directions.
+            replace_table(overall_balance(with_labels(network.filter("sites > 0"))), self.balance_path)
 
     def read(self) -> DataFrame:
         if slot_in_use(self.spark, self.balance_path) is None:

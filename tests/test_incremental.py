@@ -196,6 +196,16 @@ def test_sums_in_parts_are_folded_and_a_repeated_batch_counts_once(spark, scratc
         assert {r.month: r.n for r in found} == want and len(found) == len(want)
 
 
+def test_only_the_groups_asked_for_are_added_up(spark, scratch):
+    path = os.path.join(scratch, "sums-of-groups")
+    for batch_id in range(2):
+        added = spark.createDataFrame([("a", 1, "x", 5), ("b", 1, "x", 7), ("a", 2, "y", 9)], "k string, t int, month string, n long")
+        with Scratch(spark) as copies:
+            add_into(spark, path, added, ["k", "t"], ["month"], batch_id, copies)
+    wanted = spark.createDataFrame([("a", "x")], "k string, month string")
+    assert [(r.k, r.t, r.n) for r in read_sums(spark, path, ["k", "t"], ["month"], wanted).collect()] == [("a", 1, 10)]
+
+
 def _assert_late_rows_leave_stored_sums_alone(spark, scratch, cls, table, want, **extra):
     """A late batch adds its own sums to a month; what the month held is not written again."""
     folder = os.path.join(scratch, "stream-late-" + cls.__name__)
@@ -221,3 +231,9 @@ def test_network_balance_stream_adds_late_rows_without_a_rewrite(spark, scratch)
     sites = dimension.build_sites(golden.raw_sites(spark))
     _assert_late_rows_leave_stored_sums_alone(spark, scratch, NetworkBalanceStream, "flow", sites=sites, want=lambda counts: balance.overall_balance(
         balance.network_totals(flow.site_flow(counts, sites))))
+
+
+def test_network_balance_stream_adds_to_its_network_totals(spark, scratch):
+    sites = dimension.build_sites(golden.raw_sites(spark))
+    _assert_late_rows_leave_stored_sums_alone(spark, os.path.join(scratch, "totals"), NetworkBalanceStream, "network", sites=sites, want=lambda counts: balance.overall_balance(
+        balance.network_totals(flow.site_flow(counts, sites))))
