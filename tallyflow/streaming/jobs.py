@@ -109,14 +109,13 @@ class IntervalTotalsStream(_StreamJob):
         )
         return add_into(self.spark, self.totals_path, added, ["channel_id", "epoch_s"], PARTITIONS, batch_id, scratch)
 
-    def _stored_totals(self, partitions: DataFrame | None = None) -> DataFrame | None:
-        return read_sums(self.spark, self.totals_path, ["channel_id", "epoch_s"], PARTITIONS, partitions)
+    def _stored_totals(self, groups: DataFrame | None = None) -> DataFrame | None:
+        return read_sums(self.spark, self.totals_path, ["channel_id", "epoch_s"], PARTITIONS, groups)
 
-    def _touched_totals(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _touched_totals(self, updates: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The channel months that a batch touches, and all their stored totals."""
-        touched = updates.select("channel_id", *PARTITIONS).distinct()
-        totals = self._stored_totals(updates.select(*PARTITIONS))
-        return touched, totals.join(touched.select("channel_id", "month"), ["channel_id", "month"], "left_semi")
+        touched = scratch.keep(updates.select("channel_id", *PARTITIONS).distinct())
+        return touched, self._stored_totals(touched)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
@@ -146,8 +145,8 @@ class PeakIntensityStream(IntervalTotalsStream):
             updates = self._merge_totals(batch, batch_id, scratch)
             if updates.isEmpty():
                 return
-            touched, totals = self._touched_totals(updates)
-            peaks = peak_rows(positive_totals(totals), ("channel_id", "month")).drop("bucket")
+            touched, totals = self._touched_totals(updates, scratch)
+            peaks = peak_rows(scratch.keep(positive_totals(totals)), ("channel_id", "month")).drop("bucket")
             rows = with_labels(touched.join(peaks, ["channel_id", "month"], "left")).select(*PEAK_COLUMNS, *PARTITIONS)
             merge_into(self.spark, self.peaks_path, rows, ["channel_id", "month"], PARTITIONS, scratch)
 
@@ -186,7 +185,7 @@ class RushAveragesStream(IntervalTotalsStream):
             updates = self._merge_totals(batch, batch_id, scratch)
             if updates.isEmpty():
                 return
-            _, totals = self._touched_totals(updates)
+            _, totals = self._touched_totals(updates, scratch)
             rows = with_labels(totals).select("channel_id", "epoch_s", "slot", F.col("total").alias("intensity"))
             named = period_totals(rows, self.morning, self.evening).withColumn("month", month_label("epoch_s"))
             sums = channel_period_sums(named, "month").withColumn("bucket", channel_bucket("channel_id", self.buckets))
