@@ -53,6 +53,22 @@ def test_travel_lags_equal_trying_every_lag(spark):
     assert travel.site_travel_lags(flow.limit(0), placed(spark, **at)).collect() == []
 
 
+def test_travel_lags_do_not_depend_on_blocks_or_on_the_size_of_counts(spark, monkeypatch):
+    """Sites of one cell and the next in blocks of two; sums of the larger counts' squares are beyond what a double holds exactly."""
+    monkeypatch.setattr(travel, "BLOCK_SITES", 2, raising=False)
+    rng = random.Random(8)
+    at = {site: (x, 0) for site, x in dict(z=100, y=200, x=300, w=400, v=3100, b=3200, a=3300).items()}
+    for scale in (1, 1_000_001):
+        series = {site: {t * 900: scale * rng.randint(0, 60) for t in range(2900, 3300) if rng.random() < 0.9} for site in at}
+        flow = spark.createDataFrame([(s, t, n, n) for s, rows in series.items() for t, n in rows.items()], FLOW)
+        found = travel.site_travel_lags(flow, placed(spark, **at))
+        got = {(r.site_id, r.neighbour_id): (round(r.correlation, 9), -abs(r.lag), -r.lag, r.intervals) for r in found.collect()}
+        near = [(one, two) for one in at for two in at if one < two and abs(at[one][0] - at[two][0]) <= 3000]
+        assert got == {(one, two): best_lag(series[one], series[two]) for one, two in near}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "arrays_zip" not in plan  # no row for each count of each pair
+
+
 def invented_flow(rng):
     """Three sites near each other and one without a position, busier on some dates; ``once`` counted on one day only."""
     rows = {}
