@@ -18,6 +18,8 @@ from tallyflow.operators.dimension import located_only
 from tallyflow.session import broadcast_if_small, reliable_checkpoint
 
 CELL_METRES = 1000
+# Sites that one task sorts by distance, counted once for every cell they may be near to.
+TASK_ROWS = 1_000_000
 
 
 def site_positions(sites: DataFrame) -> DataFrame:
@@ -46,10 +48,14 @@ def _candidates(cells: DataFrame, sites: DataFrame, k: int, width: float) -> Dat
     laid = sites.select("*", levels).withColumns({"column": F.expr("shiftright(cx, level)"), "row": F.expr("shiftright(cy, level)")}).drop("cx", "cy")
     laid = reliable_checkpoint(laid)
     place = ["level", "column", "row"]
-    held = _around(cells.select("*", levels), 1).join(laid.groupBy(*place).count(), place)
+    counts = laid.groupBy(*place).count()
+    held = _around(cells.select("*", levels), 1).join(counts, place)
     enough = held.groupBy("cx", "cy", "level").agg(F.sum("count").alias("sites")).filter((F.col("sites") >= k) | (F.col("level") == top))
-    chosen = enough.groupBy("cx", "cy").agg(F.min("level").alias("level"))
-    found = _around(chosen, 3).join(laid, place)
+    chosen = reliable_checkpoint(enough.groupBy("cx", "cy").agg(F.min("level").alias("level")))
+    # A cell takes few bytes but may meet every site, so cells are dealt out by the sites they meet.
+    met = _around(chosen, 3).join(counts, place).agg(F.sum("count")).first()[0] or 0
+    dealt = chosen.repartition(math.ceil(met / TASK_ROWS) or 1, "cx", "cy")
+    found = _around(dealt, 3).join(broadcast_if_small(laid), place)
     # A point is at most half a diagonal from its cell's centre, and so is each way to a site.
     away = _distance((F.col("cx") + 0.5) * width, (F.col("cy") + 0.5) * width)
     whole = Window.partitionBy("cx", "cy").orderBy("away").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -76,6 +76,15 @@ def test_nearest_sites_equal_measuring_all_of_them(spark, k, count):
     assert sorted(map(tuple, found)) == want
 
 
+def test_cells_are_dealt_out_by_the_sites_they_meet(spark, monkeypatch):
+    """Far from all sites, each of 400 cells meets all of them: 8,000 rows to sort, 500 a task."""
+    monkeypatch.setattr(nearby, "TASK_ROWS", 500, raising=False)
+    cells = spark.createDataFrame([(300 + i % 20, 300 + i // 20) for i in range(400)], "cx long, cy long")
+    sites = spark.createDataFrame([(f"{s}", 10.0 * s, 0.0, 0, 0) for s in range(20)], "site_id string, x double, y double, cx long, cy long")
+    near = nearby._candidates(cells, sites, 3, 1000)
+    assert near.rdd.getNumPartitions() >= 16 and near.select("cx", "cy").distinct().count() == 400
+
+
 def test_series_starts_with_the_first_reading_and_keeps_odd_times(spark):
     rows = [("1-1", "", "", "bike", n, t) for n, t in [(5, 600), (7, 600 + 900), (9, 600 + 2700), (4, 2000), (3, 600 + 7 * 86400)]]
     found = {r.epoch_s: (r.total, r.filled) for r in totals.fill_interval_gaps(spark.createDataFrame(rows, schemas.COUNTS)).collect()}
