@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.labels import SECONDS_PER_DAY, day_number, event_date
 from tallyflow.operators.nearby import site_positions
 from tallyflow.operators.totals import quarter_hours
-from tallyflow.session import broadcast_if_small, reliable_checkpoint
+from tallyflow.session import broadcast_if_small, reliable_checkpoint, stored_copy
 
 AREA_METRES = 25_000
 # Vehicles that a date must differ by before it counts as busy or quiet: few sites say little.
@@ -47,7 +47,9 @@ def expected_from_other_sites(flow: DataFrame, sites: DataFrame, area_metres: fl
     second = F.pmod("epoch_s", F.lit(SECONDS_PER_DAY)).alias("second")
     weekend = F.dayofweek(event_date("epoch_s")).isin(1, 7).alias("weekend")
     keys = ["site_id", "epoch_s", day_number("epoch_s").alias("day"), second, weekend]
-    counted = reliable_checkpoint(flow.filter("volume IS NOT NULL").select(*keys, "volume"))
+    # Stored once, by column: what follows from the time is worked out again, which costs less than keeping it.
+    flow = stored_copy(flow.select("site_id", "epoch_s", "volume"))
+    counted = flow.filter("volume IS NOT NULL").select(*keys, "volume")
 
     def sums(name: str, *by: str, of: DataFrame = counted) -> DataFrame:
         return of.groupBy(*by).agg(F.sum("volume").alias(name), F.count("*").alias(f"{name}_rows"))

@@ -213,8 +213,7 @@ def site_travel_lags(spark: SparkSession, tables: str) -> DataFrame:
 
 def fill_gaps_from_other_sites(spark: SparkSession, tables: str) -> DataFrame:
     """What each site would have counted in every quarter hour, judged without its counter of that date."""
-    flows = reliable_checkpoint(flow_of(spark, tables))
-    return outages.expected_from_other_sites(flows, dimension_of(spark, tables))
+    return outages.expected_from_other_sites(flow_of(spark, tables), dimension_of(spark, tables))
 
 
 def group_sites_by_profile(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:

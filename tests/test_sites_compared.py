@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import random
 import statistics
 import zipfile
@@ -87,6 +88,17 @@ def expected(spark, rows, sites):
     return {(r.site_id, r.epoch_s): (r.volume, r.expected) for r in outages.expected_from_other_sites(flow, sites).collect()}
 
 
+def test_flow_is_kept_once_and_by_column(spark, scratch):
+    """A row of the flow takes over 40 bytes each time that it is kept whole."""
+    def kept():
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(f"{scratch}/checkpoints") for f in files)
+
+    rows, before = 200_000, kept()
+    flow = spark.range(rows).selectExpr("'a' AS site_id", "id * 900 AS epoch_s", "id % 7 AS inflow", "id % 7 AS volume")
+    outages.expected_from_other_sites(flow, placed(spark, a=(1, 1)))
+    assert 0 < kept() - before < 20 * rows
+
+
 def test_expected_volumes_ignore_the_sites_own_date_and_follow_the_others(spark):
     rows = invented_flow(random.Random(2))
     sites = placed(spark, a=(100, 100), b=(200, 200), c=(300, 300), once=(400, 400))
